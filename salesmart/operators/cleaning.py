@@ -166,3 +166,124 @@ def clean_targets(raw_targets: DataFrame) -> DataFrame:
 def clean_reps(raw_reps: DataFrame) -> DataFrame:
     """Trimmed reps; repeated ids and exact copies stay."""
     return trim_all(raw_reps.select("rep_id", "rep_name", "region"), ["rep_id", "rep_name", "region"])
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered under their
+# names. It states the silver rules independently of the DataFrame code above
+# and is used by the tests to check it. ``SILVER_CTES`` defines clean_sales,
+# clean_customers, clean_products, clean_returns, clean_targets and
+# clean_reps as common table expressions.
+def _sql_int(x: str) -> str:
+    return f"CASE WHEN regexp_matches({x}, '^[+-]?[0-9]+$') THEN TRY_CAST({x} AS INTEGER) END"
+
+
+def _sql_dec(x: str, p: int, s: int) -> str:
+    return (f"CASE WHEN regexp_matches({x}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$') "
+            f"THEN TRY_CAST({x} AS DECIMAL({p},{s})) END")
+
+
+def _sql_date(x: str) -> str:
+    return (f"CASE WHEN regexp_matches({x}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+            f"THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END")
+
+
+def _sql_nulls_first(cols: list[str]) -> str:
+    return ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
+
+
+def _sql_tier(d: str) -> str:
+    return (f"CASE WHEN {d} IS NULL OR {d} < 0 OR {d} > 1 THEN NULL WHEN {d} = 0 THEN 'No Discount' "
+            f"WHEN {d} <= 0.05 THEN '1-5%' WHEN {d} <= 0.10 THEN '6-10%' WHEN {d} <= 0.15 THEN '11-15%' "
+            f"WHEN {d} <= 0.20 THEN '16-20%' ELSE '20%+' END")
+
+
+SILVER_CTES = f"""
+WITH s_trim AS (
+  SELECT {", ".join(f"trim({c}) AS {c}" for c in SALES_TEXT)}, landed_at FROM raw_sales
+), s_one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id
+                                 ORDER BY landed_at DESC, {_sql_nulls_first(SALES_TEXT)}) AS rn
+    FROM s_trim
+    WHERE {_sql_int("quantity")} > 0 AND {_sql_dec("total_amount", 15, 2)} > 0
+      AND coalesce(customer_id, '') <> '' AND coalesce(product_id, '') <> '')
+  WHERE rn = 1
+), s_typed AS (
+  SELECT order_id, {_sql_date("order_date")} AS order_date, {_sql_date("ship_date")} AS ship_date,
+         customer_id, product_id, rep_id, channel, payment_method,
+         {_sql_int("quantity")} AS quantity, {_sql_dec("unit_price", 10, 2)} AS unit_price,
+         {_sql_dec("discount_pct", 5, 2)} AS discount_pct, {_sql_dec("total_amount", 15, 2)} AS total_amount,
+         {_sql_dec("cost_amount", 15, 2)} AS cost_amount, {_sql_dec("profit", 15, 2)} AS profit
+  FROM s_one
+), clean_sales AS (
+  SELECT *, CAST(ship_date - order_date AS INTEGER) AS shipping_days,
+         CAST(round(total_amount - coalesce(discount_pct, 0) * total_amount, 2) AS DECIMAL(15,2)) AS net_amount,
+         discount_pct > 0 AS has_discount, {_sql_tier("discount_pct")} AS discount_tier,
+         CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month
+  FROM s_typed
+), c_trim AS (
+  SELECT trim(customer_id) AS customer_id,
+         array_to_string(list_transform(string_split(trim(customer_name), ' '),
+                                        lambda w: upper(w[1]) || lower(w[2:])), ' ') AS customer_name,
+         trim(segment) AS segment, trim(region) AS region, trim(country) AS country
+  FROM raw_customers WHERE coalesce(trim(customer_id), '') <> ''
+), clean_customers AS (
+  SELECT customer_id, customer_name, segment, region, country,
+         CASE region WHEN 'North America' THEN 1 WHEN 'Europe' THEN 2 WHEN 'Asia Pacific' THEN 3
+                     WHEN 'Latin America' THEN 4 WHEN 'Middle East & Africa' THEN 5 ELSE 6 END AS region_sort
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+          ORDER BY {_sql_nulls_first(["customer_name", "segment", "region", "country"])}) AS rn FROM c_trim)
+  WHERE rn = 1
+), p_typed AS (
+  SELECT trim(product_id) AS product_id, trim(product_name) AS product_name, trim(category) AS category,
+         trim(sub_category) AS sub_category, {_sql_dec("trim(unit_price)", 10, 2)} AS unit_price,
+         {_sql_dec("trim(unit_cost)", 10, 2)} AS unit_cost
+  FROM raw_products
+), clean_products AS (
+  SELECT product_id, product_name, category, sub_category, unit_price, unit_cost,
+         CASE WHEN unit_cost IS NOT NULL THEN
+           CAST(round(CAST(unit_price - unit_cost AS DECIMAL(38,10)) / unit_price, 4) AS DOUBLE) END AS profit_margin,
+         CASE WHEN unit_price >= 1000 THEN 'Premium' WHEN unit_price >= 500 THEN 'Mid-Range'
+              WHEN unit_price >= 100 THEN 'Standard' ELSE 'Budget' END AS price_tier
+  FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY
+          {_sql_nulls_first(["product_name", "category", "sub_category", "unit_price", "unit_cost"])}) AS rn
+        FROM p_typed WHERE coalesce(product_id, '') <> '' AND unit_price > 0)
+  WHERE rn = 1
+), r_typed AS (
+  SELECT trim(return_id) AS return_id, trim(original_order_id) AS original_order_id,
+         {_sql_date("trim(return_date)")} AS return_date, trim(product_id) AS product_id,
+         {_sql_int("trim(quantity)")} AS quantity, trim(reason) AS reason,
+         {_sql_dec("trim(refund_amount)", 15, 2)} AS refund_amount
+  FROM raw_returns
+), clean_returns AS (
+  SELECT * EXCLUDE (rn), CASE WHEN reason IN ('Defective', 'Quality Issue') THEN 'Quality'
+                             WHEN reason = 'Damaged in Shipping' THEN 'Shipping'
+                             ELSE 'Customer Decision' END AS return_category
+  FROM (SELECT *, row_number() OVER (PARTITION BY return_id ORDER BY
+          {_sql_nulls_first(["original_order_id", "return_date", "product_id", "quantity", "reason", "refund_amount"])}) AS rn
+        FROM r_typed WHERE coalesce(return_id, '') <> '' AND refund_amount > 0 AND quantity > 0)
+  WHERE rn = 1
+), clean_targets AS (
+  SELECT {_sql_int("trim(year)")} AS year, {_sql_int("trim(month)")} AS month, trim(region) AS region,
+         trim(category) AS category, {_sql_dec("trim(target_revenue)", 15, 2)} AS target_revenue,
+         {_sql_int("trim(target_orders)")} AS target_orders
+  FROM raw_targets
+), clean_reps AS (
+  SELECT trim(rep_id) AS rep_id, trim(rep_name) AS rep_name, trim(region) AS region FROM raw_reps
+), calendar AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date,
+         CAST(year(d) AS INTEGER) AS year, 'Q' || quarter(d) AS quarter, CAST(month(d) AS INTEGER) AS month,
+         strftime(d, '%B') AS month_name, strftime(d, '%A') AS day_of_week,
+         CASE WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+         'FY' || CASE WHEN month(d) >= 7 THEN year(d) ELSE year(d) - 1 END AS fiscal_year,
+         'FQ' || (((month(d) - 7 + 12) % 12) // 3 + 1) AS fiscal_quarter
+  FROM range(DATE '2023-01-01', DATE '2025-07-01', INTERVAL 1 DAY) AS t(d)
+)
+"""
+
+CLEAN_SALES_SQL = SILVER_CTES + "SELECT * FROM clean_sales"
+CLEAN_CUSTOMERS_SQL = SILVER_CTES + "SELECT * FROM clean_customers"
+CLEAN_PRODUCTS_SQL = SILVER_CTES + "SELECT * FROM clean_products"
+CLEAN_RETURNS_SQL = SILVER_CTES + "SELECT * FROM clean_returns"
+CLEAN_TARGETS_SQL = SILVER_CTES + "SELECT * FROM clean_targets"
+CLEAN_REPS_SQL = SILVER_CTES + "SELECT * FROM clean_reps"

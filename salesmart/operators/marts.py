@@ -233,3 +233,118 @@ def sales_since(sales: DataFrame, since: str = "2025-01-01") -> DataFrame:
     return (sales.where(F.col("order_date") >= F.lit(since).cast("date"))
             .select("order_id", "order_date", "customer_id", "product_id", "quantity",
                     "total_amount", "profit"))
+
+
+# Reference SQL (DuckDB dialect) for the marts, over the silver CTEs.
+from salesmart.operators.cleaning import SILVER_CTES  # noqa: E402
+
+_LINES_RC = """lines_rc AS (
+  SELECT s.*, c.region, p.category FROM clean_sales s
+  JOIN clean_customers c USING (customer_id) JOIN clean_products p USING (product_id))"""
+
+SALES_DENORMALIZED_SQL = SILVER_CTES + """
+SELECT s.order_id, s.order_date, s.ship_date, s.shipping_days, s.customer_id, c.customer_name, c.segment,
+       c.region, c.country, s.product_id, p.product_name, p.category, p.sub_category, s.rep_id,
+       r.rep_name AS sales_rep, s.channel, s.payment_method, s.quantity, s.unit_price, s.discount_pct,
+       s.total_amount, s.cost_amount, s.profit, d.year, d.quarter, d.month, d.month_name, d.fiscal_year,
+       d.fiscal_quarter
+FROM clean_sales s JOIN clean_customers c USING (customer_id) JOIN clean_products p USING (product_id)
+JOIN clean_reps r ON r.rep_id = s.rep_id JOIN calendar d ON d.full_date = s.order_date"""
+
+SALES_ENRICHED_LEFT_SQL = SILVER_CTES + """
+SELECT s.*, c.customer_name, c.segment, c.region, c.country, p.product_name, p.category, p.sub_category,
+       p.unit_cost, p.unit_price AS unit_price_prod
+FROM clean_sales s LEFT JOIN clean_customers c USING (customer_id) LEFT JOIN clean_products p USING (product_id)"""
+
+RETURNS_ANALYSIS_SQL = SILVER_CTES + """
+SELECT r.return_id, r.original_order_id, r.return_date, p.product_name, p.category, p.sub_category,
+       r.quantity AS return_quantity, r.reason AS return_reason, r.refund_amount,
+       d.year AS return_year, d.month AS return_month
+FROM clean_returns r JOIN clean_products p USING (product_id) JOIN calendar d ON d.full_date = r.return_date"""
+
+GOLD_MONTHLY_SUMMARY_SQL = SILVER_CTES + ", " + _LINES_RC + """
+SELECT order_year AS year, order_month AS month, region, category,
+       count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, sum(total_amount) AS total_revenue,
+       sum(cost_amount) AS total_cost, round(sum(profit), 2) AS total_profit,
+       round(avg(discount_pct), 4) AS avg_discount
+FROM lines_rc GROUP BY ALL"""
+
+MONTHLY_SUMMARY_VIEW_SQL = SILVER_CTES + ", " + _LINES_RC + """
+SELECT d.year, d.month, d.month_name, d.quarter, region, category,
+       count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_id) AS unique_customers,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity, sum(total_amount) AS total_revenue,
+       sum(cost_amount) AS total_cost, sum(profit) AS total_profit,
+       avg(CAST(discount_pct AS DOUBLE)) AS avg_discount,
+       CAST(sum(total_amount) AS DOUBLE) / count(DISTINCT order_id) AS avg_order_value
+FROM lines_rc l JOIN calendar d ON d.full_date = l.order_date GROUP BY ALL"""
+
+MONTHLY_REVENUE_RANKED_SQL = SILVER_CTES + """
+SELECT order_year AS year, order_month AS month, c.region, p.category, count(*) AS line_count,
+       sum(total_amount) AS revenue, sum(profit) AS profit, avg(CAST(discount_pct AS DOUBLE)) AS avg_discount
+FROM clean_sales s LEFT JOIN clean_customers c USING (customer_id) LEFT JOIN clean_products p USING (product_id)
+GROUP BY ALL"""
+
+CURATED_MONTHLY_SUMMARY_SQL = SILVER_CTES + ", " + _LINES_RC + """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month, region, category,
+       count(DISTINCT order_id) AS order_count, sum(total_amount) AS revenue, sum(profit) AS profit
+FROM lines_rc GROUP BY ALL"""
+
+TARGET_VS_ACTUAL_SQL = SILVER_CTES + ", " + _LINES_RC + """, actuals AS (
+  SELECT order_year AS year, order_month AS month, region, category,
+         sum(total_amount) AS actual_revenue, count(DISTINCT order_id) AS actual_orders
+  FROM lines_rc GROUP BY ALL)
+SELECT t.year, t.month, t.region, t.category, t.target_revenue, t.target_orders,
+       coalesce(a.actual_revenue, 0) AS actual_revenue, coalesce(a.actual_orders, 0) AS actual_orders,
+       coalesce(a.actual_revenue, 0) - t.target_revenue AS revenue_variance,
+       CASE WHEN t.target_revenue IS NULL OR t.target_revenue <= 0 THEN 0.0
+            ELSE CAST(coalesce(a.actual_revenue, 0) AS DOUBLE) / CAST(t.target_revenue AS DOUBLE) * 100 END
+         AS achievement_pct
+FROM clean_targets t LEFT JOIN actuals a
+  ON a.year = t.year AND a.month = t.month AND a.region = t.region AND a.category = t.category"""
+
+RECOMPUTE_LINE_AMOUNTS_SQL = SILVER_CTES + """
+SELECT order_id, total_amount, cost_amount, total_amount - cost_amount AS profit FROM (
+  SELECT s.order_id,
+         round(s.quantity * p.unit_price * (1 - coalesce(s.discount_pct, 0)), 2) AS total_amount,
+         round(s.quantity * p.unit_cost, 2) AS cost_amount
+  FROM clean_sales s JOIN clean_products p USING (product_id))"""
+
+DISCOUNT_EFFECTIVENESS_SQL = SILVER_CTES + """
+SELECT discount_tier, count(*) AS line_count, round(avg(total_amount), 2) AS avg_revenue,
+       round(avg(profit), 2) AS avg_profit, round(sum(total_amount), 2) AS total_revenue
+FROM clean_sales WHERE discount_tier IS NOT NULL GROUP BY ALL"""
+
+REGION_CATEGORY_CROSSTAB_SQL = SILVER_CTES + ", " + _LINES_RC + """
+SELECT region,
+       coalesce(sum(total_amount) FILTER (WHERE category = 'Electronics'), 0) AS electronics,
+       coalesce(sum(total_amount) FILTER (WHERE category = 'Furniture'), 0) AS furniture,
+       coalesce(sum(total_amount) FILTER (WHERE category = 'Office Supplies'), 0) AS office_supplies,
+       coalesce(sum(total_amount) FILTER (WHERE category = 'Clothing'), 0) AS clothing,
+       coalesce(sum(total_amount) FILTER (WHERE category = 'Food & Beverage'), 0) AS food_beverage
+FROM lines_rc GROUP BY region"""
+
+MONTHLY_REGION_TREND_SQL = SILVER_CTES + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start,
+       sum(total_amount) FILTER (WHERE region = 'North America') AS north_america,
+       sum(total_amount) FILTER (WHERE region = 'Europe') AS europe,
+       sum(total_amount) FILTER (WHERE region = 'Asia Pacific') AS asia_pacific,
+       sum(total_amount) FILTER (WHERE region = 'Latin America') AS latin_america,
+       sum(total_amount) FILTER (WHERE region = 'Middle East & Africa') AS middle_east_africa
+FROM clean_sales s LEFT JOIN clean_customers c USING (customer_id)
+WHERE order_date IS NOT NULL GROUP BY 1"""
+
+_DAILY = """, daily AS (
+  SELECT order_date, sum(total_amount) AS revenue FROM clean_sales WHERE order_date IS NOT NULL GROUP BY 1
+), series AS (
+  SELECT CAST(d AS DATE) AS order_date, coalesce(daily.revenue, 0) AS revenue
+  FROM (SELECT min(order_date) AS lo, max(order_date) AS hi FROM daily) b,
+       range(b.lo, b.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) AS t(d)
+  LEFT JOIN daily ON daily.order_date = CAST(t.d AS DATE))"""
+
+DAILY_REVENUE_SERIES_SQL = SILVER_CTES + _DAILY + " SELECT * FROM series"
+
+DAILY_REVENUE_SUMMARY_SQL = SILVER_CTES + _DAILY + """
+SELECT min(order_date) AS first_date, max(order_date) AS last_date,
+       avg(CAST(revenue AS DOUBLE)) AS mean_revenue, stddev_samp(CAST(revenue AS DOUBLE)) AS std_revenue
+FROM series"""

@@ -62,3 +62,29 @@ def customer_rfm(sales: DataFrame, customers: DataFrame, as_of: Column | None =
     return conform(out, "customer_id string, customer_name string, region string, recency_days int, "
                         "frequency bigint, monetary decimal(25,2), r_score int, f_score int, "
                         "m_score int, rfm_code string, rfm_segment string")
+
+
+# Reference SQL (DuckDB dialect): the same table with the engine's own NTILE.
+from salesmart.operators.cleaning import SILVER_CTES  # noqa: E402
+
+CUSTOMER_RFM_SQL = SILVER_CTES + """, metrics AS (
+  SELECT s.customer_id, date_diff('day', max(s.order_date), (SELECT max(order_date) FROM clean_sales))
+           AS recency_days,
+         count(DISTINCT s.order_id) AS frequency, sum(s.total_amount) AS monetary
+  FROM clean_sales s SEMI JOIN clean_customers c USING (customer_id)
+  WHERE s.order_date IS NOT NULL GROUP BY 1
+), scored AS (
+  SELECT *, ntile(5) OVER (ORDER BY recency_days DESC, customer_id) AS r_score,
+            ntile(5) OVER (ORDER BY frequency, customer_id) AS f_score,
+            ntile(5) OVER (ORDER BY monetary, customer_id) AS m_score
+  FROM metrics)
+SELECT s.customer_id, c.customer_name, c.region, CAST(recency_days AS INTEGER) AS recency_days, frequency,
+       monetary, CAST(r_score AS INTEGER) AS r_score, CAST(f_score AS INTEGER) AS f_score,
+       CAST(m_score AS INTEGER) AS m_score, r_score || f_score || m_score AS rfm_code,
+       CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'Champions'
+            WHEN r_score >= 3 AND f_score >= 3 THEN 'Loyal Customers'
+            WHEN r_score >= 4 AND f_score <= 2 THEN 'New Customers'
+            WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
+            WHEN r_score <= 2 AND f_score <= 2 THEN 'Lost'
+            ELSE 'Potential Loyalists' END AS rfm_segment
+FROM scored s JOIN clean_customers c USING (customer_id)"""
