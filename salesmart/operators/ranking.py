@@ -64,3 +64,32 @@ def global_ntile(df: DataFrame, order_by: list[Column], tiles: int, name: str) -
     return (positioned.crossJoin(F.broadcast(total))  # one-row frame
             .withColumn(name, ntile_from_position(F.col("_pos"), F.col("_total"), tiles))
             .drop("_pos", "_total"))
+
+
+def running_total_before(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                         weight: str, name: str, partitions: int | None = None) -> DataFrame:
+    """``name``: sum of ``weight`` over the rows before each row within its group.
+
+    Rows are range-partitioned on (group, order) and pinned by a checkpoint;
+    each partition sums locally and a small table of per-partition group
+    totals (about one row per partition and group boundary) supplies the
+    offsets, so no single task sees a whole group.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group_cols, *order_cols]
+    ranged = (df.repartitionByRange(n, *keys)
+                .withColumn("_part", F.spark_partition_id())
+                .checkpoint(eager=True))
+    before = Window.unboundedPreceding
+    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(
+        Window.partitionBy("_part", *group_cols).orderBy(*order_cols).rowsBetween(before, -1)),
+        F.lit(0)))
+    totals = ranged.groupBy("_part", *group_cols).agg(F.sum(weight).alias("_t"))
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(
+        Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(before, -1)), F.lit(0))
+    ).drop("_t")
+    return (local.join(F.broadcast(offsets), ["_part", *group_cols])
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_part", "_local", "_offset"))
