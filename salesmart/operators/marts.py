@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import conform
+from salesmart.operators.cleaning import SILVER_CTES
 
 SUMMARY_GRAIN = ["year", "month", "region", "category"]
 
@@ -236,7 +237,6 @@ def sales_since(sales: DataFrame, since: str = "2025-01-01") -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the marts, over the silver CTEs.
-from salesmart.operators.cleaning import SILVER_CTES  # noqa: E402
 
 _LINES_RC = """lines_rc AS (
   SELECT s.*, c.region, p.category FROM clean_sales s

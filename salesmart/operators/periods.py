@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import conform, div0
 from salesmart.operators.measures import line_revenue, margin_color, trend_color
 
-ZERO = F.lit(0).cast("decimal(38,6)")
+def zero():
+    return F.lit(0).cast("decimal(38,6)")
 
 
 def month_region_grid(sales: DataFrame, customers: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def month_region_grid(sales: DataFrame, customers: DataFrame, calendar: DataFram
                .agg(F.sum(line_revenue()).alias("revenue")))
     grid = months.crossJoin(regions)  # calendar months × regions: both bounded
     return (grid.join(revenue, ["year", "month", "region"], "left")
-            .withColumn("revenue", F.coalesce(F.col("revenue"), ZERO))
+            .withColumn("revenue", F.coalesce(F.col("revenue"), zero()))
             .withColumn("month_index", F.col("year") * 12 + F.col("month") - 1))
 
 
@@ -55,8 +56,8 @@ def revenue_prior_periods(sales: DataFrame, customers: DataFrame, calendar: Data
     j = (grid.join(_prior(grid, 12, "prev_year"), ["month_index", "region"], "left")
              .join(_prior(grid, 1, "prev_month"), ["month_index", "region"], "left"))
     rev = F.col("revenue")
-    prev_year = F.coalesce(F.col("prev_year"), ZERO)
-    prev_month = F.coalesce(F.col("prev_month"), ZERO)
+    prev_year = F.coalesce(F.col("prev_year"), zero())
+    prev_month = F.coalesce(F.col("prev_month"), zero())
     yoy = div0(rev - prev_year, prev_year)
     out = j.select(
         "year", "month", "region", "revenue", prev_year.alias("revenue_prev_year"),

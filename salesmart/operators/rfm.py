@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import conform
+from salesmart.operators.cleaning import SILVER_CTES
 from salesmart.operators.ranking import global_ntile
 
 # Segment rules, first match wins; r, f, m are quintile scores where 5 is best.
@@ -65,7 +66,6 @@ def customer_rfm(sales: DataFrame, customers: DataFrame, as_of: Column | None =
 
 
 # Reference SQL (DuckDB dialect): the same table with the engine's own NTILE.
-from salesmart.operators.cleaning import SILVER_CTES  # noqa: E402
 
 CUSTOMER_RFM_SQL = SILVER_CTES + """, metrics AS (
   SELECT s.customer_id, date_diff('day', max(s.order_date), (SELECT max(order_date) FROM clean_sales))
