@@ -53,3 +53,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make DataFrame.checkpoint() use the shared folder named by the session."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+
+
+def ship_package(spark: SparkSession, zip_dir: str) -> str:
+    """Zip this package into ``zip_dir`` and add it to every executor's Python path.
+
+    Needed when executors do not have the package installed; pandas UDFs and
+    stateful streaming functions run in executor Python workers.
+    """
+    import os
+    import zipfile
+
+    import salesmart
+
+    pkg_dir = os.path.dirname(os.path.abspath(salesmart.__file__))
+    target = os.path.join(zip_dir, "salesmart.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(target)
+    return target
