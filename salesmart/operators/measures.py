@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import conform, div0
+from salesmart.operators.cleaning import SILVER_CTES
 
 # Status of revenue against target: lower bounds of the achievement rate.
 ACHIEVEMENT_LEVELS = ((1.1, "★★★ Exceeding"), (1.0, "★★ On Target"), (0.85, "★ Below Target"))
@@ -250,3 +251,137 @@ def product_performance(sales: DataFrame, returns: DataFrame, products: DataFram
     return conform(out, "product_id string, product_name string, category string, units_sold bigint, "
                         "revenue decimal(25,2), units_returned bigint, refunds decimal(25,2), "
                         "return_rate double, profit_margin double, price_tier string")
+
+
+# Reference SQL (DuckDB dialect) for the measures, over the silver CTEs.
+_REV = "s.quantity * s.unit_price * (1 - s.discount_pct)"
+_DIV0 = "CASE WHEN ({b}) IS NULL OR ({b}) = 0 THEN 0.0 ELSE CAST({a} AS DOUBLE) / CAST({b} AS DOUBLE) END"
+
+
+def _div0(a: str, b: str) -> str:
+    return _DIV0.format(a=a, b=b)
+
+
+KPI_BY_MONTH_REGION_CATEGORY_SQL = SILVER_CTES + f"""
+SELECT order_year AS year, order_month AS month, c.region, p.category,
+       sum({_REV}) AS revenue, sum(s.quantity * p.unit_cost) AS cost,
+       sum({_REV}) - sum(s.quantity * p.unit_cost) AS gross_profit,
+       {_div0(f"sum({_REV}) - sum(s.quantity * p.unit_cost)", f"sum({_REV})")} AS gross_margin,
+       count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS quantity,
+       count(DISTINCT customer_id) AS customers,
+       {_div0(f"sum({_REV})", "count(DISTINCT order_id)")} AS avg_order_value,
+       {_div0(f"sum({_REV})", "count(DISTINCT customer_id)")} AS revenue_per_customer,
+       avg(CAST(discount_pct AS DOUBLE)) AS avg_discount,
+       sum(s.quantity * s.unit_price) AS revenue_without_discount,
+       sum(s.quantity * s.unit_price) - sum({_REV}) AS discount_impact
+FROM clean_sales s LEFT JOIN clean_customers c USING (customer_id) LEFT JOIN clean_products p USING (product_id)
+GROUP BY ALL"""
+
+NEW_CUSTOMERS_BY_MONTH_CATEGORY_SQL = SILVER_CTES + """, lines AS (
+  SELECT s.customer_id, s.order_date, p.category FROM clean_sales s LEFT JOIN clean_products p USING (product_id)
+  WHERE s.order_date IS NOT NULL AND s.customer_id IS NOT NULL
+), firsts AS (
+  SELECT customer_id, category, min(order_date) AS first_date FROM lines GROUP BY ALL
+), news AS (
+  SELECT CAST(year(first_date) AS INTEGER) AS year, CAST(month(first_date) AS INTEGER) AS month, category,
+         count(*) AS new_customers FROM firsts GROUP BY ALL
+), totals AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month, category,
+         count(DISTINCT customer_id) AS total_customers FROM lines GROUP BY ALL)
+SELECT n.year, n.month, n.category, n.new_customers, t.total_customers
+FROM news n JOIN totals t ON t.year = n.year AND t.month = n.month AND t.category IS NOT DISTINCT FROM n.category"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = SILVER_CTES + f""", per_customer AS (
+  SELECT order_year AS year, c.region, s.customer_id, sum({_REV}) AS rev
+  FROM clean_sales s LEFT JOIN clean_customers c USING (customer_id)
+  WHERE s.order_date IS NOT NULL GROUP BY ALL)
+SELECT year, region, count(rev) AS buying_customers, avg(CAST(rev AS DOUBLE)) AS lifetime_value,
+       sum(rev) AS revenue
+FROM per_customer GROUP BY ALL"""
+
+PRODUCT_REVENUE_RANK_SQL = SILVER_CTES + f""", per_name AS (
+  SELECT order_year AS year, p.product_name, sum({_REV}) AS revenue
+  FROM clean_sales s JOIN clean_products p USING (product_id) WHERE s.order_date IS NOT NULL GROUP BY ALL)
+SELECT year, product_name, revenue,
+       CAST(dense_rank() OVER (PARTITION BY year ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank,
+       max(revenue) OVER (PARTITION BY year) AS top_product_revenue
+FROM per_name"""
+
+CATEGORY_CONTRIBUTION_SQL = SILVER_CTES + f""", cells AS (
+  SELECT order_year AS year, c.region, p.category, sum({_REV}) AS revenue
+  FROM clean_sales s LEFT JOIN clean_customers c USING (customer_id) LEFT JOIN clean_products p USING (product_id)
+  WHERE s.order_date IS NOT NULL GROUP BY ALL)
+SELECT year, region, category, revenue,
+       {_div0("revenue", "sum(revenue) OVER (PARTITION BY year, region)")} AS contribution
+FROM cells"""
+
+CHANNEL_CONTRIBUTION_SQL = SILVER_CTES + f""", cells AS (
+  SELECT order_year AS year, order_month AS month, channel, sum({_REV}) AS revenue
+  FROM clean_sales s WHERE s.order_date IS NOT NULL GROUP BY ALL)
+SELECT year, month, channel, revenue,
+       {_div0("revenue", "sum(revenue) OVER (PARTITION BY year, month)")} AS contribution
+FROM cells"""
+
+RETURNS_BY_MONTH_SQL = SILVER_CTES + f""", r AS (
+  SELECT CAST(year(return_date) AS INTEGER) AS year, CAST(month(return_date) AS INTEGER) AS month,
+         count(*) AS total_returns, sum(refund_amount) AS total_refund
+  FROM clean_returns WHERE return_date IS NOT NULL GROUP BY ALL
+), o AS (
+  SELECT order_year AS year, order_month AS month, count(DISTINCT order_id) AS total_orders,
+         sum({_REV}) AS revenue
+  FROM clean_sales s WHERE order_date IS NOT NULL GROUP BY ALL)
+SELECT coalesce(r.year, o.year) AS year, coalesce(r.month, o.month) AS month,
+       coalesce(total_returns, 0) AS total_returns, coalesce(total_orders, 0) AS total_orders,
+       {_div0("coalesce(total_returns, 0)", "coalesce(total_orders, 0)")} AS return_rate,
+       coalesce(total_refund, 0) AS total_refund, coalesce(revenue, 0) AS revenue,
+       coalesce(revenue, 0) - coalesce(total_refund, 0) AS net_revenue
+FROM r FULL JOIN o ON r.year = o.year AND r.month = o.month"""
+
+TARGET_ACHIEVEMENT_STATUS_SQL = SILVER_CTES + f""", a AS (
+  SELECT order_year AS year, order_month AS month, c.region, p.category, sum({_REV}) AS revenue
+  FROM clean_sales s JOIN clean_customers c USING (customer_id) JOIN clean_products p USING (product_id)
+  GROUP BY ALL
+), t AS (
+  SELECT year, month, region, category, sum(target_revenue) AS target_revenue FROM clean_targets GROUP BY ALL
+), cells AS (
+  SELECT coalesce(a.year, t.year) AS year, coalesce(a.month, t.month) AS month,
+         coalesce(a.region, t.region) AS region, coalesce(a.category, t.category) AS category,
+         coalesce(a.revenue, 0) AS revenue, coalesce(t.target_revenue, 0) AS target_revenue
+  FROM (SELECT * FROM a WHERE year IS NOT NULL AND month IS NOT NULL AND region IS NOT NULL AND category IS NOT NULL) a
+  FULL JOIN (SELECT * FROM t WHERE year IS NOT NULL AND month IS NOT NULL AND region IS NOT NULL AND category IS NOT NULL) t
+    ON a.year = t.year AND a.month = t.month AND a.region = t.region AND a.category = t.category)
+SELECT year, month, region, category, revenue, target_revenue, revenue - target_revenue AS revenue_vs_target,
+       {_div0("revenue", "target_revenue")} AS achievement_rate,
+       {_div0("revenue", "target_revenue")} - 1 AS revenue_vs_target_pct,
+       CASE WHEN {_div0("revenue", "target_revenue")} >= 1.1 THEN '★★★ Exceeding'
+            WHEN {_div0("revenue", "target_revenue")} >= 1.0 THEN '★★ On Target'
+            WHEN {_div0("revenue", "target_revenue")} >= 0.85 THEN '★ Below Target'
+            ELSE '⚠ Critical' END AS indicator
+FROM cells"""
+
+TOP_CATEGORIES_SQL = SILVER_CTES + f"""
+SELECT category, revenue, CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, category ASC NULLS FIRST) AS INTEGER)
+       AS revenue_rank
+FROM (SELECT p.category, sum({_REV}) AS revenue FROM clean_sales s JOIN clean_products p USING (product_id)
+      GROUP BY ALL)
+QUALIFY revenue_rank <= 5"""
+
+REP_LEADERBOARD_SQL = SILVER_CTES + """, per_rep AS (
+  SELECT order_year AS year, r.rep_id, r.rep_name, r.region, sum(total_amount) AS revenue,
+         count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers
+  FROM clean_sales s JOIN (SELECT DISTINCT rep_id, rep_name, region FROM clean_reps) r USING (rep_id)
+  WHERE s.order_date IS NOT NULL AND s.rep_id IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY year, region ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS region_rank
+FROM per_rep"""
+
+PRODUCT_PERFORMANCE_SQL = SILVER_CTES + f"""
+SELECT p.product_id, p.product_name, p.category, coalesce(sold.units, 0) AS units_sold,
+       coalesce(sold.revenue, 0) AS revenue, coalesce(back.units, 0) AS units_returned,
+       coalesce(back.refunds, 0) AS refunds,
+       {_div0("coalesce(back.units, 0)", "coalesce(sold.units, 0)")} AS return_rate,
+       p.profit_margin, p.price_tier
+FROM clean_products p
+LEFT JOIN (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units, sum(total_amount) AS revenue
+           FROM clean_sales GROUP BY ALL) sold USING (product_id)
+LEFT JOIN (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units, sum(refund_amount) AS refunds
+           FROM clean_returns GROUP BY ALL) back USING (product_id)"""

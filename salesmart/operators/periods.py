@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import conform, div0
+from salesmart.operators.cleaning import SILVER_CTES
 from salesmart.operators.measures import line_revenue, margin_color, trend_color
 
 def zero():
@@ -136,3 +137,35 @@ def report_context_labels(sales: DataFrame, customers: DataFrame, products: Data
                    margin_color(F.col("m.margin")).alias("margin_color")))
     return conform(out, "year int, quarter string, region string, period_label string, "
                         "region_label string, margin_color string")
+
+
+# Reference SQL (DuckDB dialect) for the period measures, over the silver CTEs.
+_GRID = """, months AS (SELECT DISTINCT year, month FROM calendar),
+regions AS (SELECT DISTINCT region FROM clean_customers WHERE region IS NOT NULL),
+rev AS (
+  SELECT order_year AS year, order_month AS month, c.region,
+         sum(s.quantity * s.unit_price * (1 - s.discount_pct)) AS revenue
+  FROM clean_sales s JOIN clean_customers c USING (customer_id) WHERE c.region IS NOT NULL GROUP BY ALL),
+grid AS (
+  SELECT m.year, m.month, r.region, coalesce(rev.revenue, 0) AS revenue, m.year * 12 + m.month - 1 AS mi
+  FROM months m CROSS JOIN regions r
+  LEFT JOIN rev ON rev.year = m.year AND rev.month = m.month AND rev.region = r.region)"""
+
+REVENUE_TO_DATE_SQL = SILVER_CTES + _GRID + """
+SELECT year, month, region, revenue AS mtd,
+       sum(revenue) OVER (PARTITION BY region, year, (month - 1) // 3 ORDER BY month) AS qtd,
+       sum(revenue) OVER (PARTITION BY region, year ORDER BY month) AS ytd
+FROM grid"""
+
+REVENUE_ROLLING_MONTHS_SQL = SILVER_CTES + _GRID + """
+SELECT year, month, region,
+       sum(revenue) OVER (PARTITION BY region ORDER BY mi RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_3m,
+       sum(revenue) OVER (PARTITION BY region ORDER BY mi RANGE BETWEEN 11 PRECEDING AND CURRENT ROW) AS rolling_12m
+FROM grid"""
+
+REVENUE_MOVING_AVERAGE_SQL = SILVER_CTES + """, daily AS (
+  SELECT order_date, sum(quantity * unit_price * (1 - discount_pct)) AS daily_revenue FROM clean_sales GROUP BY 1)
+SELECT c.full_date, d.daily_revenue,
+       avg(CAST(d.daily_revenue AS DOUBLE)) OVER (ORDER BY c.full_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS ma_7,
+       avg(CAST(d.daily_revenue AS DOUBLE)) OVER (ORDER BY c.full_date RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW) AS ma_30
+FROM calendar c LEFT JOIN daily d ON d.order_date = c.full_date"""
