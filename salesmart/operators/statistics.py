@@ -28,16 +28,27 @@ def _matrix(pairs: DataFrame, variables: tuple[str, ...], diag: DataFrame) -> Da
                    "x string, y string, correlation double")
 
 
-def pearson_correlation(df: DataFrame, variables: tuple[str, ...] = SALES_MEASURES) -> DataFrame:
-    """Pearson matrix with pairwise deletion, in one aggregate pass.
+def _pairwise_corr(x: str, y: str) -> Column:
+    """Pearson coefficient over rows where both are non-null; null when undefined.
 
-    Spark's ``corr`` skips rows where either side is null and returns null for
-    fewer than two rows or zero variance; the diagonal is set to exactly 1.
+    Built from Spark's numerically stable central moments; the ratio is taken
+    only when both deviations are positive (``corr`` itself raises a division
+    error on a constant column under ANSI mode).
     """
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    xs, ys = F.when(both, F.col(x)), F.when(both, F.col(y))
+    sd = F.stddev_pop(xs) * F.stddev_pop(ys)
+    ratio = F.covar_pop(xs, ys) / sd
+    return F.when((F.count(xs) >= 2) & (sd > 0),
+                  F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
+
+
+def pearson_correlation(df: DataFrame, variables: tuple[str, ...] = SALES_MEASURES) -> DataFrame:
+    """Pearson matrix with pairwise deletion, all pairs in one aggregate pass; diagonal exactly 1."""
     vals = df.select(*[F.col(v).cast("double").alias(v) for v in variables])
     pairs = list(combinations(variables, 2))
-    aggs = [F.corr(a, b).alias(f"{a}|{b}") for a, b in pairs] + \
-           [F.corr(v, v).alias(f"{v}|{v}") for v in variables]
+    aggs = [_pairwise_corr(a, b).alias(f"{a}|{b}") for a, b in pairs] + \
+           [_pairwise_corr(v, v).alias(f"{v}|{v}") for v in variables]
     row = vals.agg(*aggs)
     stacked = row.select(F.explode(F.array(*[
         F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"`{a}|{b}`").alias("correlation"))
@@ -76,11 +87,12 @@ def spearman_correlation(df: DataFrame, variables: tuple[str, ...] = SALES_MEASU
     dx, dy, w = F.col("rx") - centre, F.col("ry") - centre, F.col("w")
     sums = j.groupBy("p").agg(F.first("n").alias("n"), F.sum(w * dx * dy).alias("sxy"),
                               F.sum(w * dx * dx).alias("sxx"), F.sum(w * dy * dy).alias("syy"))
+    ratio = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
     coef = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-                  F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+                  F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
     names = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y")) for a, b in pairs])
     off = sums.select(F.element_at(names, F.col("p") + 1).alias("xy"),
-                      F.least(F.greatest(coef, F.lit(-1.0)), F.lit(1.0)).alias("correlation")) \
+                      coef.alias("correlation")) \
               .select("xy.x", "xy.y", "correlation")
     # Pairs without any complete row still get a (null) cell.
     all_pairs = df.sparkSession.createDataFrame([(a, b) for a, b in pairs], "x string, y string")

@@ -68,10 +68,31 @@ def as_bag(rows) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-9)
+    return a == b
+
+
+def _pair_close(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Match rows that differ only by floating-point rounding."""
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        hit = next((i for i, other in enumerate(right)
+                    if len(other) == len(row) and all(_close(a, b) for a, b in zip(row, other))), None)
+        if hit is None:
+            unmatched.append(row)
+        else:
+            right.pop(hit)
+    return Counter(unmatched), Counter(right)
+
+
 def assert_same_rows(df, expected_rows):
     got = as_bag([tuple(r) for r in df.collect()])
     want = as_bag(expected_rows)
-    missing, extra = want - got, got - want
+    missing, extra = _pair_close(want - got, got - want)
     assert not missing and not extra, (
         f"{sum(missing.values())} missing e.g. {list(missing)[:3]}; "
         f"{sum(extra.values())} unexpected e.g. {list(extra)[:3]}")
