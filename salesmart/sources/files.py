@@ -15,7 +15,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_typed_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A declared schema over delimited text; values that do not fit become null."""
     return (spark.read.option("header", True).option("mode", "PERMISSIVE")
-            .schema(schema).csv(path))
+            .option("multiLine", True).schema(schema).csv(path))
 
 
 def read_inferred_csv(spark: SparkSession, path: str, date_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -26,7 +26,9 @@ def read_inferred_csv(spark: SparkSession, path: str, date_cols: tuple[str, ...]
 
 
 def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("overwrite").option("header", True)
+    """Delimited text with a header, values exactly as given (Spark trims by default when writing)."""
+    writer = (df.write.mode("overwrite").option("header", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -72,6 +74,9 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Register existing Parquet files as a catalog table, replacing an older definition."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    if spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = '# Partition Information'").count():
+        # Partition folders written before registration are added to the catalog.
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def overwrite_merging_schema(spark: SparkSession, df: DataFrame, path: str,
