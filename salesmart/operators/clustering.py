@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -41,21 +43,25 @@ def _vectors(features: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
 
 
+def _fit(vectors: DataFrame, k: int, seed: int, max_iter: int) -> tuple[float, int, KMeansModel]:
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0,
+                   featuresCol="features", predictionCol="cluster").fit(vectors)
+    return model.summary.trainingCost, seed, model
+
+
 def best_kmeans(vectors: DataFrame, k: int, seed: int = 42, restarts: int = 10,
-                max_iter: int = 100) -> KMeansModel:
+                max_iter: int = 100, parallel: int = 8) -> KMeansModel:
     """Fit ``restarts`` models (seeds ``seed``, ``seed + 1``, …) and keep the lowest cost.
 
     ``tol = 0`` runs Lloyd's iterations until no centre moves, so the result is
     a fixed point: every point is nearest to the mean of its own cluster.
+    Restarts are independent Spark jobs submitted from a few driver threads,
+    so small fits share the cluster instead of queueing; ties in cost go to
+    the lower seed, so the choice does not depend on completion order.
     """
-    best = None
-    for i in range(restarts):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0,
-                       featuresCol="features", predictionCol="cluster").fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, restarts))) as pool:
+        fits = list(pool.map(lambda i: _fit(vectors, k, seed + i, max_iter), range(restarts)))
+    return min(fits, key=lambda f: (f[0], f[1]))[2]
 
 
 def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, restarts: int = 10) -> DataFrame:
@@ -85,6 +91,8 @@ def elbow_curve(features: DataFrame, ks: range = range(2, 9), seed: int = 42,
                 restarts: int = 10) -> DataFrame:
     """Within-cluster sum of squares of the best of ``restarts`` fits for each k."""
     vectors = _vectors(features).select("features").cache()
-    rows = [(k, float(best_kmeans(vectors, k, seed, restarts).summary.trainingCost)) for k in ks]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        models = list(pool.map(lambda k: best_kmeans(vectors, k, seed, restarts), ks))
+    rows = [(k, float(m.summary.trainingCost)) for k, m in zip(ks, models)]
     vectors.unpersist()
     return features.sparkSession.createDataFrame(rows, "k int, wcss double")

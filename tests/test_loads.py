@@ -118,3 +118,16 @@ def test_merge_schema_overwrite_keeps_old_columns(spark, workdir):
     out = files.overwrite_merging_schema(spark, new, path, existing)
     assert out.columns == ["id", "old_col", "new_col"]
     assert [tuple(r) for r in out.collect()] == [(2, None, 3.5)]
+
+
+def test_marts_over_written_silver_equal_marts_over_raw(spark, workdir):
+    from salesmart.operators import marts
+    from salesmart.plans.lakehouse import SilverLakehouse
+    from tests.conftest import assert_same_rows
+    out = os.path.join(workdir, "lake")
+    load_jobs.run_medallion(spark, scale_dir("odd"), out).collect()
+    raw, silver = Lakehouse(spark, scale_dir("odd")), SilverLakehouse(spark, out)
+    for build in (lambda lh: marts.gold_monthly_summary(lh.sales, lh.customers, lh.products),
+                  lambda lh: marts.returns_analysis(lh.returns, lh.products, lh.calendar),
+                  lambda lh: marts.target_vs_actual(lh.targets, lh.sales, lh.customers, lh.products)):
+        assert_same_rows(build(silver), [tuple(r) for r in build(raw).collect()])
