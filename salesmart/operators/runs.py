@@ -81,3 +81,47 @@ def incident_html(run_ids: Column) -> Column:
     items = F.transform(run_ids, lambda r: F.concat(F.lit("<li>"), F.regexp_replace(
         F.regexp_replace(F.regexp_replace(r, "&", "&amp;"), "<", "&lt;"), ">", "&gt;"), F.lit("</li>")))
     return F.concat(F.lit("<ul>"), F.array_join(items, ""), F.lit("</ul>"))
+
+
+# Reference SQL (DuckDB dialect) for the run feeds, parsing the payload text independently.
+_ENTRIES = """entries AS (
+  SELECT p.poll_id, p.polled_at, e.* FROM (
+    SELECT poll_id, polled_at,
+           try_cast(json_extract(try_cast(payload AS JSON), '$.value') AS
+             STRUCT(runId VARCHAR, pipelineName VARCHAR, status VARCHAR, runStart VARCHAR, runEnd VARCHAR,
+                    durationInMs BIGINT, message VARCHAR)[]) AS v
+    FROM run_payloads) p, unnest(p.v) AS u(e)
+), parsed AS (
+  SELECT poll_id, polled_at, runId AS run_id, pipelineName AS pipeline_name, status,
+         coalesce(try_strptime(runStart, '%Y-%m-%dT%H:%M:%S.%gZ'), try_strptime(runStart, '%Y-%m-%dT%H:%M:%SZ'),
+                  try_strptime(runStart, '%Y-%m-%d %H:%M:%S.%g'), try_strptime(runStart, '%Y-%m-%d %H:%M:%S'))
+           AS run_start,
+         coalesce(try_strptime(runEnd, '%Y-%m-%dT%H:%M:%S.%gZ'), try_strptime(runEnd, '%Y-%m-%dT%H:%M:%SZ'),
+                  try_strptime(runEnd, '%Y-%m-%d %H:%M:%S.%g'), try_strptime(runEnd, '%Y-%m-%d %H:%M:%S'))
+           AS run_end,
+         durationInMs AS duration_ms, message
+  FROM entries)"""
+
+RUN_LOG_SQL = "WITH " + _ENTRIES + """
+SELECT poll_id, run_id, pipeline_name, status, run_start, run_end,
+       CAST(floor(duration_ms / 60000) AS BIGINT) AS duration_minutes
+FROM parsed WHERE status IS NULL OR status NOT IN ('Failed', 'Cancelled')"""
+
+RUN_HISTORY_LATEST_SQL = "WITH " + _ENTRIES + """
+SELECT run_id, e.pipeline_name, e.status, e.run_start, e.run_end, e.duration_ms, e.message, polls_seen
+FROM (SELECT run_id,
+             arg_max({'pipeline_name': pipeline_name, 'status': status, 'run_start': run_start,
+                      'run_end': run_end, 'duration_ms': duration_ms, 'message': message},
+                     (polled_at, poll_id)) AS e,
+             count(DISTINCT poll_id) AS polls_seen
+      FROM parsed GROUP BY run_id)"""
+
+RUN_FAILURE_MONITOR_SQL = "WITH " + _ENTRIES + """
+SELECT poll_id, polled_at, CAST(count(*) AS INTEGER) AS failed_count, list_sort(list(run_id)) AS run_ids,
+       'Pipeline Failure Alert — ' || strftime(polled_at, '%Y-%m-%d %H:%M:%S') AS title,
+       'High' AS priority, 'Open' AS status
+FROM parsed
+WHERE status IN ('Failed', 'Cancelled')
+  AND coalesce(run_end, run_start) > CAST(polled_at AS TIMESTAMP) - INTERVAL 30 MINUTE
+  AND coalesce(run_end, run_start) <= CAST(polled_at AS TIMESTAMP)
+GROUP BY poll_id, polled_at"""

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.cleaning import SILVER_CTES
+
 VISIBLE_LINE_COLUMNS = ["order_id", "order_date", "customer_id", "product_id", "quantity",
                         "total_amount"]
 
@@ -97,3 +99,34 @@ def visible_revenue_by_user(sales: DataFrame, customers: DataFrame, directory: D
         F.coalesce("visible_revenue", F.lit(0).cast("decimal(25,2)")).cast("decimal(25,2)")
          .alias("visible_revenue"))
     return out
+
+
+# Reference SQL (DuckDB dialect) for the security views, over the silver CTEs.
+RESTRICT_BY_REGION_ROLE_SQL = SILVER_CTES + """
+SELECT s.order_id, s.order_date, s.customer_id, s.product_id, s.quantity, s.total_amount, c.region
+FROM clean_sales s JOIN clean_customers c USING (customer_id) WHERE c.region = 'Europe'"""
+
+RESTRICT_BY_USER_GRANTS_SQL = SILVER_CTES + """, grants AS (
+  SELECT DISTINCT trim(g) AS region FROM staff_directory, unnest(regions) AS u(g)
+  WHERE lower(trim(email)) = 'persa.rena@corp.example' AND g IS NOT NULL AND trim(g) <> '')
+SELECT s.order_id, s.order_date, s.customer_id, s.product_id, s.quantity, s.total_amount, c.region
+FROM clean_sales s JOIN clean_customers c USING (customer_id) WHERE c.region IN (SELECT region FROM grants)"""
+
+RESTRICT_TO_REP_SQL = SILVER_CTES + """
+SELECT order_id, order_date, customer_id, product_id, rep_id, quantity, total_amount FROM clean_sales
+WHERE rep_id IN (SELECT rep_id FROM clean_reps WHERE rep_name = 'Gaga Çokilin')"""
+
+VISIBLE_REVENUE_BY_USER_SQL = SILVER_CTES + """, grants AS (
+  SELECT DISTINCT lower(trim(email)) AS k, trim(g) AS region FROM staff_directory, unnest(regions) AS u(g)
+  WHERE g IS NOT NULL AND trim(g) <> ''
+), per_region AS (
+  SELECT c.region, count(DISTINCT order_id) AS orders, sum(total_amount) AS revenue
+  FROM clean_sales s JOIN clean_customers c USING (customer_id) GROUP BY 1
+), per_user AS (
+  SELECT g.k, count(*) AS granted_regions, coalesce(sum(orders), 0) AS visible_orders,
+         coalesce(sum(revenue), 0) AS visible_revenue
+  FROM grants g LEFT JOIN per_region r ON r.region = g.region GROUP BY 1)
+SELECT d.email, CAST(coalesce(u.granted_regions, 0) AS INTEGER) AS granted_regions,
+       CAST(coalesce(u.visible_orders, 0) AS BIGINT) AS visible_orders,
+       CAST(coalesce(u.visible_revenue, 0) AS DECIMAL(25,2)) AS visible_revenue
+FROM staff_directory d LEFT JOIN per_user u ON u.k = lower(trim(d.email))"""
