@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import conform
+from salesmart.operators.cleaning import SILVER_CTES
 from salesmart.operators.rfm import as_of_frame
 
 FEATURES = ("recency_z", "frequency_z", "monetary_z")
@@ -96,3 +97,20 @@ def elbow_curve(features: DataFrame, ks: range = range(2, 9), seed: int = 42,
     rows = [(k, float(m.summary.trainingCost)) for k, m in zip(ks, models)]
     vectors.unpersist()
     return features.sparkSession.createDataFrame(rows, "k int, wcss double")
+
+
+# Reference SQL (DuckDB dialect) for the standardised features, over the silver CTEs.
+RFM_STANDARDIZED_SQL = SILVER_CTES + """, raw AS (
+  SELECT customer_id,
+         CAST(date_diff('day', max(order_date), (SELECT max(order_date) + 1 FROM clean_sales
+                                                 WHERE order_date IS NOT NULL)) AS INTEGER) AS recency,
+         count(DISTINCT order_id) AS frequency, sum(total_amount) AS monetary
+  FROM clean_sales WHERE order_date IS NOT NULL GROUP BY 1
+), m AS (
+  SELECT avg(recency) AS mr, stddev_pop(recency) AS sr, avg(frequency) AS mf, stddev_pop(frequency) AS sf,
+         avg(CAST(monetary AS DOUBLE)) AS mm, stddev_pop(CAST(monetary AS DOUBLE)) AS sm FROM raw)
+SELECT customer_id, recency, frequency, monetary,
+       CASE WHEN sr > 0 THEN (recency - mr) / sr ELSE 0.0 END AS recency_z,
+       CASE WHEN sf > 0 THEN (frequency - mf) / sf ELSE 0.0 END AS frequency_z,
+       CASE WHEN sm > 0 THEN (CAST(monetary AS DOUBLE) - mm) / sm ELSE 0.0 END AS monetary_z
+FROM raw, m"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.columns import conform
 from salesmart.operators.approvals import APPROVED, REJECTED
+from salesmart.operators.cleaning import SILVER_CTES
 
 REPORT_ROW_CAP = 5000
 REPORT_SUBJECT = "Weekly Sales Report - "
@@ -104,3 +105,13 @@ def report_message(summary: DataFrame, as_of: str, recipient: str | None) -> Dat
 
 def notification_outbox(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB dialect) for the weekly report rows, over the silver CTEs.
+
+WEEKLY_SALES_REPORT_SQL = SILVER_CTES + """
+SELECT s.order_id, c.customer_name, p.product_name AS product, s.quantity, s.unit_price, s.order_date, c.region,
+       s.quantity * s.unit_price AS amount
+FROM clean_sales s LEFT JOIN clean_customers c USING (customer_id) LEFT JOIN clean_products p USING (product_id)
+WHERE s.order_date >= DATE '2025-06-30' - INTERVAL 7 DAY
+ORDER BY s.order_date DESC, s.order_id LIMIT 5000"""

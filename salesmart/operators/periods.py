@@ -169,3 +169,45 @@ SELECT c.full_date, d.daily_revenue,
        avg(CAST(d.daily_revenue AS DOUBLE)) OVER (ORDER BY c.full_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS ma_7,
        avg(CAST(d.daily_revenue AS DOUBLE)) OVER (ORDER BY c.full_date RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW) AS ma_30
 FROM calendar c LEFT JOIN daily d ON d.order_date = c.full_date"""
+
+REVENUE_PRIOR_PERIODS_SQL = SILVER_CTES + _GRID + """, joined AS (
+  SELECT g.*, coalesce(py.revenue, 0) AS revenue_prev_year, coalesce(pm.revenue, 0) AS revenue_prev_month
+  FROM grid g LEFT JOIN grid py ON py.region = g.region AND py.mi = g.mi - 12
+  LEFT JOIN grid pm ON pm.region = g.region AND pm.mi = g.mi - 1
+), growth AS (
+  SELECT *, CASE WHEN revenue_prev_year = 0 THEN 0.0
+                 ELSE CAST(revenue - revenue_prev_year AS DOUBLE) / CAST(revenue_prev_year AS DOUBLE) END AS yoy_growth,
+            CASE WHEN revenue_prev_month = 0 THEN 0.0
+                 ELSE CAST(revenue - revenue_prev_month AS DOUBLE) / CAST(revenue_prev_month AS DOUBLE) END AS mom_growth
+  FROM joined)
+SELECT year, month, region, revenue, revenue_prev_year, yoy_growth,
+       format('{:.1f}', round(CAST(yoy_growth * 100 AS DECIMAL(38,10)), 1) + 0) || '%' AS yoy_growth_pct,
+       revenue_prev_month, mom_growth, CASE WHEN yoy_growth > 0 THEN '#2ECC71' ELSE '#E74C3C' END AS trend_color
+FROM growth"""
+
+REPORT_CONTEXT_LABELS_SQL = SILVER_CTES + """, quarters AS (
+  SELECT year, quarter, min(full_date) AS q_first, max(full_date) AS q_last FROM calendar GROUP BY ALL
+), regions AS (SELECT DISTINCT region FROM clean_customers WHERE region IS NOT NULL
+), lines AS (
+  SELECT d.year, d.quarter, c.region, s.quantity * s.unit_price * (1 - s.discount_pct) AS rev,
+         s.quantity * p.unit_cost AS cost
+  FROM clean_sales s LEFT JOIN clean_customers c USING (customer_id) LEFT JOIN clean_products p USING (product_id)
+  JOIN calendar d ON d.full_date = s.order_date
+), margins AS (
+  SELECT year, quarter, region, sum(rev) AS revenue, sum(cost) AS cost FROM lines GROUP BY ALL
+  UNION ALL
+  SELECT year, quarter, NULL AS region, sum(rev), sum(cost) FROM lines GROUP BY year, quarter
+), rows AS (
+  SELECT q.*, r.region FROM quarters q CROSS JOIN regions r
+  UNION ALL SELECT q.*, NULL FROM quarters q)
+SELECT r.year, r.quarter, r.region,
+       strftime(r.q_first, '%b %d, %Y') || ' - ' || strftime(r.q_last, '%b %d, %Y') AS period_label,
+       CASE WHEN r.region IS NOT NULL THEN r.region
+            WHEN (SELECT count(*) FROM regions) = 1 THEN (SELECT max(region) FROM regions)
+            ELSE 'All Regions' END AS region_label,
+       CASE WHEN m.revenue IS NULL OR m.revenue = 0 THEN '#E74C3C'
+            WHEN CAST(m.revenue - m.cost AS DOUBLE) / CAST(m.revenue AS DOUBLE) >= 0.4 THEN '#2ECC71'
+            WHEN CAST(m.revenue - m.cost AS DOUBLE) / CAST(m.revenue AS DOUBLE) >= 0.25 THEN '#F39C12'
+            ELSE '#E74C3C' END AS margin_color
+FROM rows r LEFT JOIN margins m ON m.year = r.year AND m.quarter = r.quarter
+  AND m.region IS NOT DISTINCT FROM r.region"""

@@ -69,3 +69,50 @@ def typed_sales_with_defaults(raw: DataFrame) -> DataFrame:
         zero(parse_decimal(t("cost_amount"), 15, 2), "decimal(15,2)").alias("cost_amount"),
         zero(parse_decimal(t("profit"), 15, 2), "decimal(15,2)").alias("profit"),
         "source_file", "landed_at")
+
+
+# Reference SQL (DuckDB dialect) for the validation gate and typed defaults over raw_sales.
+_INT = "CASE WHEN regexp_matches({x}, '^[+-]?[0-9]+$') THEN TRY_CAST({x} AS INTEGER) END"
+_DEC = ("CASE WHEN regexp_matches({x}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$') "
+        "THEN TRY_CAST({x} AS DECIMAL({p},{s})) END")
+_DATE = ("CASE WHEN regexp_matches({x}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+         "THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END")
+
+
+def _t(c: str) -> str:
+    return f"trim({c})"
+
+
+VALIDATE_RAW_SALES_SQL = f"""
+WITH c AS (
+  SELECT count(*) FILTER (WHERE coalesce({_t('order_id')}, '') = '') AS order_id_missing,
+         count(*) FILTER (WHERE {_DATE.format(x=_t('order_date'))} IS NULL) AS order_date_invalid,
+         count(*) FILTER (WHERE coalesce({_t('customer_id')}, '') = '') AS customer_id_missing,
+         count(*) FILTER (WHERE coalesce({_t('product_id')}, '') = '') AS product_id_missing,
+         count(*) FILTER (WHERE coalesce({_INT.format(x=_t('quantity'))} <= 0, true)) AS quantity_invalid,
+         count(*) FILTER (WHERE coalesce({_DEC.format(x=_t('total_amount'), p=38, s=10)} <= 0, true))
+           AS total_amount_invalid,
+         count(*) FILTER (WHERE coalesce({_DEC.format(x=_t('discount_pct'), p=38, s=10)} NOT BETWEEN 0 AND 1, true))
+           AS discount_invalid,
+         count(*) - count(DISTINCT CASE WHEN coalesce({_t('order_id')}, '') <> '' THEN {_t('order_id')} END)
+           AS duplicate_order_id
+  FROM raw_sales)
+SELECT rule, CAST(violations AS BIGINT) AS violations FROM (
+  SELECT 'schema_mismatch' AS rule, 0 AS violations
+  UNION ALL SELECT * FROM (UNPIVOT c ON COLUMNS(*) INTO NAME rule VALUE violations))"""
+
+TYPED_SALES_WITH_DEFAULTS_SQL = f"""
+SELECT coalesce({_t('order_id')}, '') AS order_id,
+       coalesce({_DATE.format(x=_t('order_date'))}, DATE '1900-01-01') AS order_date,
+       coalesce({_DATE.format(x=_t('ship_date'))}, DATE '1900-01-01') AS ship_date,
+       coalesce({_t('customer_id')}, '') AS customer_id, coalesce({_t('product_id')}, '') AS product_id,
+       coalesce({_t('rep_id')}, '') AS rep_id, coalesce({_t('channel')}, '') AS channel,
+       coalesce({_t('payment_method')}, '') AS payment_method,
+       coalesce({_INT.format(x=_t('quantity'))}, 0) AS quantity,
+       coalesce({_DEC.format(x=_t('unit_price'), p=10, s=2)}, 0) AS unit_price,
+       coalesce({_DEC.format(x=_t('discount_pct'), p=5, s=2)}, 0) AS discount_pct,
+       coalesce({_DEC.format(x=_t('total_amount'), p=15, s=2)}, 0) AS total_amount,
+       coalesce({_DEC.format(x=_t('cost_amount'), p=15, s=2)}, 0) AS cost_amount,
+       coalesce({_DEC.format(x=_t('profit'), p=15, s=2)}, 0) AS profit,
+       source_file, landed_at
+FROM raw_sales"""

@@ -59,3 +59,13 @@ def report_page_datasets(kpi: DataFrame, crosstab: DataFrame, rfm: DataFrame,
               ["revenue", "target_revenue"]),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB dialect) for the drill-through, over the wide view's SQL.
+def _order_history_sql() -> str:
+    from salesmart.operators.marts import SALES_DENORMALIZED_SQL
+    return ("SELECT order_id, order_date, product_name, category, quantity, unit_price, discount_pct, "
+            "total_amount, channel, sales_rep FROM (" + SALES_DENORMALIZED_SQL + ") WHERE customer_id = 'CUST-5000'")
+
+
+CUSTOMER_ORDER_HISTORY_SQL = _order_history_sql()

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import conform
+from salesmart.operators.cleaning import SILVER_CTES
 from salesmart.functions.distributions import chi2_upper_p_udf, t_two_sided_p_udf
 from salesmart.operators.ranking import running_total_before
 
@@ -193,3 +194,25 @@ def seasonal_decomposition(series: DataFrame, period: int = 30, date_col: str =
                    (x - F.col("trend") - F.col("_seasonal")).alias("residual")))
     return conform(out, f"{date_col} date, observed double, trend double, seasonal double, "
                         "residual double")
+
+
+# Reference SQL (DuckDB dialect) for the correlation matrices, over the silver CTEs.
+def _correlation_sql(rank: bool) -> str:
+    pairs = [(a, b) for a in SALES_MEASURES for b in SALES_MEASURES]
+    parts = []
+    for a, b in pairs:
+        src = (f"SELECT CAST({a} AS DOUBLE) AS va, CAST({b} AS DOUBLE) AS vb FROM clean_sales "
+               f"WHERE {a} IS NOT NULL AND {b} IS NOT NULL")
+        if rank:
+            src = (f"SELECT (rank() OVER (ORDER BY va) + (count(*) OVER (PARTITION BY va) - 1) / 2.0) AS va, "
+                   f"(rank() OVER (ORDER BY vb) + (count(*) OVER (PARTITION BY vb) - 1) / 2.0) AS vb "
+                   f"FROM ({src})")
+        value = ("CASE WHEN count(*) >= 2 AND stddev_pop(va) > 0 AND stddev_pop(vb) > 0 THEN "
+                 + ("1.0" if a == b else "greatest(-1.0, least(1.0, covar_pop(va, vb) / (stddev_pop(va) * stddev_pop(vb))))")
+                 + " END")
+        parts.append(f"SELECT '{a}' AS x, '{b}' AS y, {value} AS correlation FROM ({src})")
+    return SILVER_CTES + "\nUNION ALL\n".join(parts)
+
+
+PEARSON_CORRELATION_SQL = _correlation_sql(rank=False)
+SPEARMAN_CORRELATION_SQL = _correlation_sql(rank=True)
