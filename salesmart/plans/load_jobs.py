@@ -86,14 +86,21 @@ def medallion_load(spark: SparkSession, root: str) -> DataFrame:
     return run_medallion(spark, root, fresh_dir(spark, "lakehouse"))
 
 
-def ingest_raw(spark: SparkSession, raw: DataFrame, raw_zone: str) -> DataFrame:
+def ingest_raw(spark: SparkSession, raw: DataFrame, raw_zone: str,
+               folders_per_task: int = 50) -> DataFrame:
     """Land every row unchanged as CSV with a header, one folder per delivered file.
 
-    Returns rows copied per file, counted from what landed.
+    The write is split by file name into enough tasks that each creates about
+    ``folders_per_task`` folders (a fixed count, so adaptive execution does not
+    merge them into one task that creates every folder in turn). Rows copied
+    per file are counted from the same input in one pass over its file-name
+    column; the write commits all files or none.
     """
-    files.write_csv(raw.repartition("source_file"), raw_zone, partition_by=("source_file",))
-    landed = files.read_typed_csv(spark, raw_zone, schemas.RAW_SALES)
-    return (landed.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_copied")))
+    per_file = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_copied")).cache()
+    n_files = per_file.count()
+    tasks = max(spark.sparkContext.defaultParallelism, -(-n_files // folders_per_task))
+    files.write_csv(raw.repartition(tasks, "source_file"), raw_zone, partition_by=("source_file",))
+    return per_file
 
 
 def ingest_raw_copy(spark: SparkSession, root: str) -> DataFrame:

@@ -12,10 +12,16 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+# Text written for a null value, so that an empty string and a null stay apart.
+CSV_NULL = "\\N"
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: str | StructType,
+                   null_value: str = CSV_NULL) -> DataFrame:
     """A declared schema over delimited text; values that do not fit become null."""
     return (spark.read.option("header", True).option("mode", "PERMISSIVE")
-            .option("multiLine", True).schema(schema).csv(path))
+            .option("multiLine", True).option("nullValue", null_value)
+            .schema(schema).csv(path))
 
 
 def read_inferred_csv(spark: SparkSession, path: str, date_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -26,8 +32,12 @@ def read_inferred_csv(spark: SparkSession, path: str, date_cols: tuple[str, ...]
 
 
 def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Delimited text with a header, values exactly as given (Spark trims by default when writing)."""
-    writer = (df.write.mode("overwrite").option("header", True)
+    """Delimited text with a header, values exactly as given.
+
+    Spark trims values by default when writing and writes null and empty text
+    alike; here nothing is trimmed and null is written as ``\\N``.
+    """
+    writer = (df.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

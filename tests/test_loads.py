@@ -82,6 +82,8 @@ def test_ingest_copies_every_row_per_file(spark, workdir):
     assert got == {"landing/sales_a.csv": 2, "landing/sales_b.csv": 1}
     landed = files.read_typed_csv(spark, os.path.join(workdir, "raw"), schemas.RAW_SALES)
     assert landed.where("order_id = 'O2'").first().customer_id == " C2"
+    ordered = landed.select(*raw.columns)
+    assert ordered.exceptAll(raw).count() == 0 and raw.exceptAll(ordered).count() == 0
 
 
 def test_validation_rules(spark):
