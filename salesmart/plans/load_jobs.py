@@ -7,6 +7,7 @@ by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +39,24 @@ def write_silver(lh: Lakehouse, out_root: str) -> dict[str, str]:
     frames = {"dim_customers": lh.customers, "dim_products": lh.products,
               "dim_sales_reps": lh.reps, "dim_date": lh.calendar, "fact_sales": lh.sales,
               "fact_returns": lh.returns, "fact_targets": lh.targets}
-    paths = {}
-    for name, df in frames.items():
-        paths[name] = f"{out_root}/{name}"
-        files.write_parquet(df, paths[name],
-                            partition_by=SALES_PARTITIONS if name == "fact_sales" else ())
+    paths = {name: f"{out_root}/{name}" for name in frames}
+    write_all({name: (df, paths[name], SALES_PARTITIONS if name == "fact_sales" else ())
+               for name, df in frames.items()})
     return paths
 
 
+def write_all(outputs: dict[str, tuple[DataFrame, str, tuple[str, ...]]], parallel: int = 4) -> None:
+    """Write independent tables as concurrent Spark jobs.
+
+    Small dimension writes are single-task jobs; submitting them together lets
+    them share the executors with the large fact write instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(files.write_parquet, df, path, by) for df, path, by in outputs.values()]
+        for f in futures:
+            f.result()
+
+
 def read_silver(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     """Silver tables read back from their files, columns in their declared order."""
     return {name: conform(spark.read.parquet(p), SILVER_SCHEMAS[name]) for name, p in paths.items()}
@@ -76,9 +87,9 @@ def run_medallion(spark: SparkSession, raw_root: str, out_root: str) -> DataFram
                                                            s["dim_products"]),
         "gold_customer_rfm": rfm.customer_rfm(s["fact_sales"], s["dim_customers"]),
     }
-    for name, df in gold.items():
+    for name in gold:
         paths[name] = f"{out_root}/{name}"
-        files.write_parquet(df, paths[name])
+    write_all({name: (df, paths[name], ()) for name, df in gold.items()})
     return profile(spark, paths)
 
 
