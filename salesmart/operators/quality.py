@@ -116,3 +116,21 @@ SELECT coalesce({_t('order_id')}, '') AS order_id,
        coalesce({_DEC.format(x=_t('profit'), p=15, s=2)}, 0) AS profit,
        source_file, landed_at
 FROM raw_sales"""
+
+
+def late_landing_summary(raw: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per landing month: valid sales lines landed, how many landed late, and the longest lag.
+
+    A line is late when it lands more than ``late_after_days`` days after its
+    order date; incremental loads must still accept such lines.
+    """
+    from salesmart.operators.cleaning import valid_sales_line
+    cols = ["quantity", "total_amount", "customer_id", "product_id", "order_date"]
+    lines = (raw.select(*[F.trim(c).alias(c) for c in cols], "landed_at").where(valid_sales_line())
+             .withColumn("lag_days", F.datediff(F.to_date("landed_at"), strict_date(F.col("order_date")))))
+    out = lines.groupBy(F.trunc(F.to_date("landed_at"), "month").alias("landing_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("lag_days") > late_after_days).alias("late_lines"),
+        F.max("lag_days").alias("max_lag_days"))
+    return out.withColumn("late_share", F.col("late_lines") / F.col("lines")).select(
+        "landing_month", "lines", "late_lines", "late_share", F.col("max_lag_days").cast("int"))

@@ -250,3 +250,7 @@ def validate_raw_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_sales_with_defaults(spark: SparkSession, root: str) -> DataFrame:
     return quality.typed_sales_with_defaults(Lakehouse(spark, root).raw("raw_sales"))
+
+
+def late_landing_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_landing_summary(Lakehouse(spark, root).raw("raw_sales"))

@@ -121,3 +121,7 @@ def notification_outbox(spark: SparkSession, root: str, ops_recipient: str | Non
         feeds.decision_messages(decisions, orders),
         feeds.incident_messages(incidents, ops_recipient),
         feeds.report_message(summary, as_of, report_recipient)])
+
+
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.stock_reconciliation(_moves(spark, root))

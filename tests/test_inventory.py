@@ -118,3 +118,23 @@ def test_merge_takes_latest_movement_and_stamps(spark, items):
     assert merged[5].quantity_in_stock == 4 and merged[5].modified_by == "editor"
     requests = {r.item_id for r in inventory.reorder_requests(inventory.merge_stock(items, moves)).collect()}
     assert requests == {5}
+
+
+def test_stock_reconciliation_matches_brute_force(spark):
+    moves = Lakehouse(spark, scale_dir("odd")).raw("stock_movements")
+    got = {r.movement_id: r.issue for r in inventory.stock_reconciliation(moves).collect()}
+    pdf = moves.toPandas()
+    pdf["t"] = pdf["movement_type"].str.strip().str.lower()
+    pdf = pdf[pdf["t"].isin(["in", "out", "adjustment"]) & pdf["quantity"].notna()].copy()
+    pdf["chg"] = pdf["quantity"] * pdf["t"].map({"in": 1, "out": -1, "adjustment": 1})
+    pdf = pdf.sort_values(["product_id", "movement_date", "movement_id"])
+    pdf["prev_new"] = pdf.groupby("product_id")["new_stock"].shift(1)
+    want = {}
+    for r in pdf.itertuples():
+        if pd.isna(r.previous_stock) or pd.isna(r.new_stock):
+            want[r.movement_id] = "stock not recorded"
+        elif r.new_stock != r.previous_stock + r.chg:
+            want[r.movement_id] = "change does not match"
+        elif not pd.isna(r.prev_new) and r.previous_stock != r.prev_new:
+            want[r.movement_id] = "gap from previous movement"
+    assert got == want and want

@@ -133,3 +133,13 @@ def test_marts_over_written_silver_equal_marts_over_raw(spark, workdir):
                   lambda lh: marts.returns_analysis(lh.returns, lh.products, lh.calendar),
                   lambda lh: marts.target_vs_actual(lh.targets, lh.sales, lh.customers, lh.products)):
         assert_same_rows(build(silver), [tuple(r) for r in build(raw).collect()])
+
+
+def test_late_landing_summary(spark):
+    t = dt.datetime(2024, 3, 5, 10)
+    base = ("O1", "2024-01-01", None, "C1", "P1", None, "Online", "Cash", "1", "1", "0", "5", "1", "4", "f", t)
+    rows = [base, base[:1] + ("2024-03-01",) + base[2:], base[:8] + ("0",) + base[9:]]
+    raw = spark.createDataFrame(rows, schemas.RAW_SALES)
+    r = quality.late_landing_summary(raw).first()
+    assert (r.landing_month, r.lines, r.late_lines, r.max_lag_days) == (dt.date(2024, 3, 1), 2, 1, 64)
+    assert r.late_share == 0.5
