@@ -95,3 +95,37 @@ def test_approval_stream_equals_batch_flow(spark, workdir):
                                           files_per_trigger=4)
     want = approvals.purchase_approval_flow(orders, answers, directory)
     assert_same_rows(got, [tuple(r) for r in want.collect()])
+
+
+def test_approval_stream_early_answers_and_restart(spark, workdir):
+    from decimal import Decimal
+    t = dt.datetime(2025, 3, 1, 9)
+    # made-up people and requests for the test
+    directory = spark.createDataFrame([("req@x.example", "Req", "mgr@x.example", "dir@x.example", None,
+                                        "Read", None)], schemas.STAFF_DIRECTORY)
+
+    def order(n, amount, minutes):
+        return (n, ("req@x.example", "R"), "V", Decimal(amount), "d", "Pending", None, None,
+                t + dt.timedelta(minutes=minutes))
+
+    def ans(n, who, outcome, minutes):
+        return (n, who, outcome, f"{who} says {outcome}", t + dt.timedelta(minutes=minutes))
+
+    orders_dir, answers_dir = os.path.join(workdir, "orders"), os.path.join(workdir, "answers")
+    out, ckpt = os.path.join(workdir, "out"), os.path.join(workdir, "ckpt")
+    first_answers = [ans("P1", "MGR@x.example ", "Approve", -5),          # before its request
+                     ans("P2", "mgr@x.example", "approve", 10)]
+    _land(spark.createDataFrame(first_answers, schemas.APPROVAL_RESPONSES), answers_dir, "a1")
+    _land(spark.createDataFrame([order("P2", "9000.00", 0)], schemas.PURCHASE_ORDERS), orders_dir, "o1")
+    approval_stream.approval_stream(spark, orders_dir, answers_dir, directory, out, ckpt)
+    later_orders = [order("P1", "100.00", 0), order("P1", "100.00", 0), order("P3", "50.00", 1)]
+    later_answers = [ans("P2", "dir@x.example", "Approve", 20), ans("P3", "mgr@x.example", "Reject", 30)]
+    _land(spark.createDataFrame(later_orders, schemas.PURCHASE_ORDERS), orders_dir, "o2")
+    _land(spark.createDataFrame(later_answers, schemas.APPROVAL_RESPONSES), answers_dir, "a2")
+    got = approval_stream.approval_stream(spark, orders_dir, answers_dir, directory, out, ckpt)
+    all_orders = spark.createDataFrame([order("P2", "9000.00", 0)] + later_orders, schemas.PURCHASE_ORDERS)
+    all_answers = spark.createDataFrame(first_answers + later_answers, schemas.APPROVAL_RESPONSES)
+    want = approvals.purchase_approval_flow(all_orders, all_answers, directory)
+    assert_same_rows(got, [tuple(r) for r in want.collect()])
+    status = {r.po_number: r.status for r in got.collect()}
+    assert status == {"P1": "Approved", "P2": "Approved", "P3": "Rejected"}
