@@ -348,3 +348,32 @@ DAILY_REVENUE_SUMMARY_SQL = SILVER_CTES + _DAILY + """
 SELECT min(order_date) AS first_date, max(order_date) AS last_date,
        avg(CAST(revenue AS DOUBLE)) AS mean_revenue, stddev_samp(CAST(revenue AS DOUBLE)) AS std_revenue
 FROM series"""
+
+
+def crosstab(df: DataFrame, row: str, col: str, values: list[str], value: str | None = None) -> DataFrame:
+    """Matrix of ``row`` × the listed ``col`` values: sums of ``value``, or row counts; absent cells 0.
+
+    The column values are given, so the pivot needs no extra pass to find them.
+    """
+    agg = F.sum(value) if value else F.count(F.lit(1))
+    out = df.groupBy(row).pivot(col, values).agg(agg)
+    return out.fillna(0, subset=[v for v in values])
+
+
+def daily_series(sales: DataFrame, keys: list[str] = (), value: str = "total_amount") -> DataFrame:
+    """Daily sums of ``value`` per key from each key's first to last day, missing days 0.
+
+    Each key's spine is generated from its own bounds; both sides of the join
+    are one row per key and day.
+    """
+    keys = list(keys)
+    daily = (sales.where(F.col("order_date").isNotNull()).groupBy(*keys, "order_date")
+             .agg(F.sum(value).alias("revenue")))
+    bounds = daily.groupBy(*keys).agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
+    spine = bounds.select(*keys, F.explode(F.sequence("lo", "hi")).alias("order_date")).alias("s")
+    d = daily.alias("d")
+    cond = [F.col(f"s.`{k}`").eqNullSafe(F.col(f"d.`{k}`")) for k in keys] + \
+        [F.col("s.order_date") == F.col("d.order_date")]
+    joined = spine.join(d, cond, "left")
+    return joined.select(*[F.col(f"s.`{k}`").alias(k) for k in keys], F.col("s.order_date").alias("order_date"),
+                         F.coalesce(F.col("d.revenue"), F.lit(0).cast("decimal(25,2)")).alias("revenue"))

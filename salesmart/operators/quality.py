@@ -134,3 +134,11 @@ def late_landing_summary(raw: DataFrame, late_after_days: int = 30) -> DataFrame
         F.max("lag_days").alias("max_lag_days"))
     return out.withColumn("late_share", F.col("late_lines") / F.col("lines")).select(
         "landing_month", "lines", "late_lines", "late_share", F.col("max_lag_days").cast("int"))
+
+
+def count_violations(df: DataFrame, rules: dict[str, "F.Column"]) -> DataFrame:
+    """One row per rule with the number of rows for which its predicate is true, in one pass."""
+    counts = df.agg(*[F.count_if(F.coalesce(pred, F.lit(False))).alias(name) for name, pred in rules.items()])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("rule"), F.col(n).cast("bigint").alias("violations")) for n in rules
+    ])).alias("v")).select("v.*")

@@ -69,3 +69,13 @@ def _order_history_sql() -> str:
 
 
 CUSTOMER_ORDER_HISTORY_SQL = _order_history_sql()
+
+
+def drill_through(wide: DataFrame, customer_id: str | None = None, product_id: str | None = None) -> DataFrame:
+    """Order history of one customer and/or one product from the wide view, newest first."""
+    rows = wide
+    if customer_id is not None:
+        rows = rows.where(F.col("customer_id") == customer_id)
+    if product_id is not None:
+        rows = rows.where(F.col("product_id") == product_id)
+    return rows.orderBy(F.col("order_date").desc_nulls_last(), F.col("order_id").asc())

@@ -254,3 +254,17 @@ def typed_sales_with_defaults(spark: SparkSession, root: str) -> DataFrame:
 
 def late_landing_summary(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_landing_summary(Lakehouse(spark, root).raw("raw_sales"))
+
+
+RAW_FEEDS = ("raw_sales", "raw_returns", "raw_customers", "raw_products", "raw_reps", "raw_targets")
+
+
+def register_external_tables(spark: SparkSession, database: str, raw_root: str, location: str) -> list[str]:
+    """A database with one table per landed feed, defined over the files where they lie (no load)."""
+    files.create_database(spark, database, f"{location}/{database}.db")
+    names = []
+    for feed in RAW_FEEDS:
+        name = f"`{database}`.{feed}"
+        files.register_table(spark, name, table_path(raw_root, feed))
+        names.append(name)
+    return names

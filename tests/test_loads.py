@@ -143,3 +143,10 @@ def test_late_landing_summary(spark):
     r = quality.late_landing_summary(raw).first()
     assert (r.landing_month, r.lines, r.late_lines, r.max_lag_days) == (dt.date(2024, 3, 1), 2, 1, 64)
     assert r.late_share == 0.5
+
+
+def test_count_violations_custom_rules(spark):
+    df = spark.createDataFrame([(1, None), (-1, "x"), (None, "y")], "a int, b string")
+    got = {r.rule: r.violations for r in quality.count_violations(
+        df, {"a_negative": F.col("a") < 0, "b_missing": F.col("b").isNull()}).collect()}
+    assert got == {"a_negative": 1, "b_missing": 1}

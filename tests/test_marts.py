@@ -67,3 +67,28 @@ def test_running_total_matches_window(spark):
     w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
     expected = df.withColumn("before", F.coalesce(F.sum("w").over(w), F.lit(0)))
     assert_same_rows(ours.select("g", "o", "w", "before"), [tuple(r) for r in expected.collect()])
+
+
+def test_generic_crosstab_and_keyed_daily_series(spark):
+    import datetime as dt
+    from decimal import Decimal
+    df = spark.createDataFrame([("r1", "a", Decimal("1.00")), ("r1", "b", Decimal("2.00")),
+                                ("r2", "a", Decimal("3.00")), ("r2", "z", Decimal("9.00"))],
+                               "region string, category string, total_amount decimal(15,2)")
+    got = {r.region: (r.a, r.b) for r in marts.crosstab(df, "region", "category", ["a", "b"], "total_amount").collect()}
+    assert got == {"r1": (Decimal("1.00"), Decimal("2.00")), "r2": (Decimal("3.00"), 0)}
+    counts = {r.region: (r.a, r.b) for r in marts.crosstab(df, "region", "category", ["a", "b"]).collect()}
+    assert counts == {"r1": (1, 1), "r2": (1, 0)}
+    sales = spark.createDataFrame([("k1", dt.date(2024, 1, 1), Decimal("1")), ("k1", dt.date(2024, 1, 3), Decimal("2")),
+                                   ("k2", dt.date(2024, 1, 2), Decimal("5")), (None, dt.date(2024, 1, 5), Decimal("7"))],
+                                  "channel string, order_date date, total_amount decimal(15,2)")
+    rows = {(r.channel, r.order_date.day): r.revenue for r in marts.daily_series(sales, ["channel"]).collect()}
+    assert rows == {("k1", 1): 1, ("k1", 2): 0, ("k1", 3): 2, ("k2", 2): 5, (None, 5): 7}
+
+
+def test_external_tables_read_the_landed_files(spark, workdir):
+    from salesmart.plans import load_jobs
+    names = load_jobs.register_external_tables(spark, "landing_test", scale_dir("sf0.001"), workdir)
+    assert len(names) == 6
+    got = spark.sql("SELECT count(*) FROM landing_test.raw_sales").first()[0]
+    assert got == spark.read.parquet(scale_dir("sf0.001") + "/raw_sales.parquet").count()
