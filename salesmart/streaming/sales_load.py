@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salesmart import schemas
 from salesmart.functions.columns import conform, trim_all
 from salesmart.operators import cleaning
+from salesmart.operators.dedupe import ascending_nulls_first, keep_first
 from salesmart.streaming.common import (
     file_stream, read_batches, run_until_done, write_batch)
 
@@ -28,10 +29,45 @@ def valid_changes(batch: DataFrame) -> DataFrame:
     return trimmed.where(cleaning.valid_sales_line())
 
 
+def _latest_compaction(spark: SparkSession, table_dir: str) -> int | None:
+    """Highest batch id folded into a compacted snapshot, if any."""
+    snapshots = read_batches(spark, f"{table_dir}/compacted", CHANGE_SCHEMA)
+    return snapshots.agg(F.max("batch_id")).first()[0]
+
+
 def read_fact(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
-    """The sales fact: the winning version per order id over the change log."""
-    changes = read_batches(spark, f"{table_dir}/changes", CHANGE_SCHEMA, before).drop("batch_id")
-    return cleaning.clean_sales(changes)
+    """The sales fact: the winning version per order id over the change log.
+
+    When a compacted snapshot exists, only it and the batches after it are
+    read; older batch folders are pruned by their batch id.
+    """
+    upto = _latest_compaction(spark, table_dir) if before is None else None
+    changes = read_batches(spark, f"{table_dir}/changes", CHANGE_SCHEMA, before)
+    if upto is not None:
+        snapshot = read_batches(spark, f"{table_dir}/compacted", CHANGE_SCHEMA).where(F.col("batch_id") == upto)
+        changes = snapshot.unionByName(changes.where(F.col("batch_id") > upto))
+    return cleaning.clean_sales(changes.drop("batch_id"))
+
+
+def compact(spark: SparkSession, table_dir: str) -> int | None:
+    """Fold every batch written so far into one snapshot of winning versions.
+
+    The snapshot keeps the winners' trimmed text, so later batches merge with
+    it by the same rule. It is written to its own new folder, named by the
+    last batch it covers; nothing is deleted.
+    """
+    last = read_batches(spark, f"{table_dir}/changes", CHANGE_SCHEMA).agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    upto = _latest_compaction(spark, table_dir)
+    changes = read_batches(spark, f"{table_dir}/changes", CHANGE_SCHEMA, last + 1)
+    if upto is not None:
+        snapshot = read_batches(spark, f"{table_dir}/compacted", CHANGE_SCHEMA).where(F.col("batch_id") == upto)
+        changes = snapshot.unionByName(changes.where(F.col("batch_id") > upto))
+    winners = keep_first(changes.drop("batch_id"), ["order_id"],
+                         [F.col("landed_at").desc()] + ascending_nulls_first(cleaning.SALES_TEXT))
+    write_batch(winners, f"{table_dir}/compacted", last)
+    return last
 
 
 def incremental_sales_load(spark: SparkSession, landing_dir: str, table_dir: str,

@@ -129,3 +129,17 @@ def test_approval_stream_early_answers_and_restart(spark, workdir):
     assert_same_rows(got, [tuple(r) for r in want.collect()])
     status = {r.po_number: r.status for r in got.collect()}
     assert status == {"P1": "Approved", "P2": "Approved", "P3": "Rejected"}
+
+
+def test_compaction_keeps_the_fact_and_later_batches_merge(spark, workdir):
+    raw = Lakehouse(spark, scale_dir("odd")).raw("raw_sales")
+    landing, table, ckpt = (os.path.join(workdir, n) for n in ("landing", "fact", "ckpt"))
+    cut = F.col("landed_at") < F.lit("2024-06-01").cast("timestamp")
+    _split_by_month(raw.where(cut), "landed_at", landing)
+    sales_load.incremental_sales_load(spark, landing, table, ckpt)
+    assert sales_load.compact(spark, table) is not None
+    assert_same_rows(sales_load.read_fact(spark, table),
+                     [tuple(r) for r in cleaning.clean_sales(raw.where(cut)).collect()])
+    _split_by_month(raw.where(~cut), "landed_at", os.path.join(landing, "later"))
+    final = sales_load.incremental_sales_load(spark, landing, table, ckpt)
+    assert_same_rows(final, [tuple(r) for r in cleaning.clean_sales(raw).collect()])
