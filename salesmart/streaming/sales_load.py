@@ -29,12 +29,22 @@ def valid_changes(batch: DataFrame) -> DataFrame:
     return trimmed.where(cleaning.valid_sales_line())
 
 
-def _latest_compaction(spark: SparkSession, table_dir: str) -> int | None:
-    """Highest batch id folded into a compacted snapshot, if any."""
-    snapshots = read_batches(spark, f"{table_dir}/compacted", CHANGE_SCHEMA)
+def _latest_compaction(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
+    """Highest batch id folded into a compacted snapshot (below ``below`` if given), if any."""
+    snapshots = read_batches(spark, f"{table_dir}/compacted", CHANGE_SCHEMA, below)
     return snapshots.agg(F.max("batch_id")).first()[0]
 
 
+def _versions(spark: SparkSession, table_dir: str, upto_batch: int) -> DataFrame:
+    """Change rows up to ``upto_batch``: the latest earlier snapshot plus the batches after it."""
+    changes = read_batches(spark, f"{table_dir}/changes", CHANGE_SCHEMA, upto_batch + 1)
+    snap = _latest_compaction(spark, table_dir, below=upto_batch)
+    if snap is None:
+        return changes
+    snapshot = read_batches(spark, f"{table_dir}/compacted", CHANGE_SCHEMA).where(F.col("batch_id") == snap)
+    return snapshot.unionByName(changes.where(F.col("batch_id") > snap))
+
+
 def read_fact(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
     """The sales fact: the winning version per order id over the change log.
 
@@ -59,12 +69,12 @@ def compact(spark: SparkSession, table_dir: str) -> int | None:
     last = read_batches(spark, f"{table_dir}/changes", CHANGE_SCHEMA).agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
-    upto = _latest_compaction(spark, table_dir)
-    changes = read_batches(spark, f"{table_dir}/changes", CHANGE_SCHEMA, last + 1)
-    if upto is not None:
-        snapshot = read_batches(spark, f"{table_dir}/compacted", CHANGE_SCHEMA).where(F.col("batch_id") == upto)
-        changes = snapshot.unionByName(changes.where(F.col("batch_id") > upto))
-    winners = keep_first(changes.drop("batch_id"), ["order_id"],
+    return compact_upto(spark, table_dir, last)
+
+
+def compact_upto(spark: SparkSession, table_dir: str, last: int) -> int:
+    """Write the winning versions of batches up to ``last`` as the snapshot named ``last``."""
+    winners = keep_first(_versions(spark, table_dir, last).drop("batch_id"), ["order_id"],
                          [F.col("landed_at").desc()] + ascending_nulls_first(cleaning.SALES_TEXT))
     write_batch(winners, f"{table_dir}/compacted", last)
     return last
@@ -112,20 +122,24 @@ def drop_alerts(daily: DataFrame, threshold: float = 0.15) -> DataFrame:
 
 
 def revenue_drop_alerts(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                        threshold: float = 0.15, files_per_trigger: int = 4) -> DataFrame:
+                        threshold: float = 0.15, files_per_trigger: int = 4,
+                        compact_every: int = 16) -> DataFrame:
     """Keep daily totals across micro-batches and restarts; alert on drops.
 
     Each batch appends its valid lines to the change log, then moves the daily
     totals by the difference between the new and the previous winning
     versions of the order ids it touched; only those orders' versions are
     read. Daily totals are versioned per batch, so a replayed batch rebuilds
-    its version from the one before it.
+    its version from the one before it. Every ``compact_every`` batches the
+    change log is folded into a snapshot, so the versions read per batch are
+    bounded by the snapshot plus the batches since.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         changes_root = f"{state_dir}/changes"
         write_batch(valid_changes(batch), changes_root, batch_id)
-        log = read_batches(spark, changes_root, CHANGE_SCHEMA)
-        touched = log.where(F.col("batch_id") == batch_id).select("order_id").distinct()
+        log = _versions(spark, state_dir, batch_id)
+        touched = (read_batches(spark, changes_root, CHANGE_SCHEMA).where(F.col("batch_id") == batch_id)
+                   .select("order_id").distinct())
         versions = log.join(touched, "order_id", "left_semi")
         before = cleaning.clean_sales(versions.where(F.col("batch_id") < batch_id).drop("batch_id"))
         after = cleaning.clean_sales(versions.where(F.col("batch_id") <= batch_id).drop("batch_id"))
@@ -138,6 +152,8 @@ def revenue_drop_alerts(spark: SparkSession, landing_dir: str, state_dir: str, c
         totals = (base.unionByName(delta).groupBy("order_date")
                   .agg(F.sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count")))
         write_batch(conform(totals, DAILY_SCHEMA), f"{state_dir}/daily", batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compact_upto(spark, state_dir, batch_id)
 
     stream = file_stream(spark, landing_dir, schemas.RAW_SALES, files_per_trigger)
     run_until_done(stream.writeStream.foreachBatch(update)

@@ -53,7 +53,8 @@ def test_revenue_drop_alerts_equal_batch(spark, workdir):
     landing = os.path.join(workdir, "landing")
     _split_by_month(raw, "landed_at", landing)
     got = sales_load.revenue_drop_alerts(spark, landing, os.path.join(workdir, "state"),
-                                         os.path.join(workdir, "ckpt"), files_per_trigger=6)
+                                         os.path.join(workdir, "ckpt"), files_per_trigger=6,
+                                         compact_every=2)
     clean = cleaning.clean_sales(raw).where(F.col("order_date").isNotNull())
     daily = clean.groupBy("order_date").agg(F.sum("total_amount").alias("revenue"),
                                             F.count(F.lit(1)).alias("line_count"))
