@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart.operators import clustering, marts, security, statistics
 from salesmart.plans.lakehouse import Lakehouse

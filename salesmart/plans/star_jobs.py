@@ -7,7 +7,6 @@ as ``<name>.parquet``, and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart.operators import marts, rfm
 from salesmart.plans.lakehouse import Lakehouse
