@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import SILVER_CTES
+from salesmart.operators.marts import SALES_DENORMALIZED_SQL
 
 VISIBLE_LINE_COLUMNS = ["order_id", "order_date", "customer_id", "product_id", "quantity",
                         "total_amount"]
@@ -130,3 +131,5 @@ SELECT d.email, CAST(coalesce(u.granted_regions, 0) AS INTEGER) AS granted_regio
        CAST(coalesce(u.visible_orders, 0) AS BIGINT) AS visible_orders,
        CAST(coalesce(u.visible_revenue, 0) AS DECIMAL(25,2)) AS visible_revenue
 FROM staff_directory d LEFT JOIN per_user u ON u.k = lower(trim(d.email))"""
+
+HIDE_COST_COLUMNS_SQL = "SELECT * EXCLUDE (cost_amount, profit) FROM (" + SALES_DENORMALIZED_SQL + ")"

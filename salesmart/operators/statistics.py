@@ -216,3 +216,25 @@ def _correlation_sql(rank: bool) -> str:
 
 PEARSON_CORRELATION_SQL = _correlation_sql(rank=False)
 SPEARMAN_CORRELATION_SQL = _correlation_sql(rank=True)
+
+
+SEASONAL_DECOMPOSITION_SQL = SILVER_CTES + """, daily AS (
+  SELECT order_date, sum(total_amount) AS revenue FROM clean_sales WHERE order_date IS NOT NULL GROUP BY 1
+), series AS (
+  SELECT CAST(d AS DATE) AS order_date, CAST(coalesce(daily.revenue, 0) AS DOUBLE) AS x
+  FROM (SELECT min(order_date) AS lo, max(order_date) AS hi FROM daily) b,
+       range(b.lo, b.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) AS t(d)
+  LEFT JOIN daily ON daily.order_date = CAST(t.d AS DATE)
+), indexed AS (
+  SELECT *, row_number() OVER (ORDER BY order_date) - 1 AS i, count(*) OVER () AS n FROM series
+), trended AS (
+  SELECT *, CASE WHEN i >= 15 AND i <= n - 16 THEN
+              (sum(x) OVER (ORDER BY i ROWS BETWEEN 15 PRECEDING AND 14 FOLLOWING)
+               + sum(x) OVER (ORDER BY i ROWS BETWEEN 14 PRECEDING AND 15 FOLLOWING)) / 60 END AS trend,
+            i % 30 AS phase
+  FROM indexed
+), phases AS (
+  SELECT phase, avg(x - trend) AS m FROM trended WHERE trend IS NOT NULL GROUP BY 1
+), centred AS (SELECT phase, m - avg(m) OVER () AS seasonal FROM phases)
+SELECT t.order_date, t.x AS observed, t.trend, c.seasonal, t.x - t.trend - c.seasonal AS residual
+FROM trended t LEFT JOIN centred c USING (phase)"""

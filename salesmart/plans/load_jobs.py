@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salesmart import schemas
 from salesmart.functions.columns import conform
 from salesmart.operators import marts, quality, rfm
+from salesmart.operators.cleaning import SILVER_CTES
 from salesmart.plans.lakehouse import Lakehouse
 from salesmart.sources import files
 from salesmart.sources.tables import table_path
@@ -268,3 +269,44 @@ def register_external_tables(spark: SparkSession, database: str, raw_root: str,
         files.register_table(spark, name, table_path(raw_root, feed))
         names.append(name)
     return names
+
+
+# Reference SQL (DuckDB dialect) for the rows the load jobs return, over the silver CTEs.
+SALES_SINCE_SQL = SILVER_CTES + """
+SELECT order_id, order_date, customer_id, product_id, quantity, total_amount, profit FROM clean_sales
+WHERE order_date >= DATE '2025-01-01'"""
+
+PARTITIONED_SALES_EXPORT_SQL = SILVER_CTES + """
+SELECT order_year, order_month, count(*) AS row_count FROM clean_sales GROUP BY ALL"""
+
+INGEST_RAW_COPY_SQL = "SELECT source_file, count(*) AS rows_copied FROM raw_sales GROUP BY 1"
+
+MEDALLION_LOAD_SQL = SILVER_CTES + """, lines_rc AS (
+  SELECT s.*, c.region, p.category FROM clean_sales s
+  JOIN clean_customers c USING (customer_id) JOIN clean_products p USING (product_id))
+SELECT 'dim_customers' AS table_name, count(*) AS row_count, 6 AS column_count FROM clean_customers
+UNION ALL SELECT 'dim_products', count(*), 8 FROM clean_products
+UNION ALL SELECT 'dim_sales_reps', count(*), 3 FROM clean_reps
+UNION ALL SELECT 'dim_date', count(*), 10 FROM calendar
+UNION ALL SELECT 'fact_sales', count(*), 20 FROM clean_sales
+UNION ALL SELECT 'fact_returns', count(*), 8 FROM clean_returns
+UNION ALL SELECT 'fact_targets', count(*), 6 FROM clean_targets
+UNION ALL SELECT 'gold_monthly_summary', count(*), 11
+  FROM (SELECT DISTINCT order_year, order_month, region, category FROM lines_rc)
+UNION ALL SELECT 'gold_customer_rfm', count(DISTINCT s.customer_id), 11
+  FROM clean_sales s SEMI JOIN clean_customers c USING (customer_id) WHERE s.order_date IS NOT NULL"""
+
+LATE_LANDING_SUMMARY_SQL = """
+WITH lines AS (
+  SELECT CAST(date_trunc('month', landed_at) AS DATE) AS landing_month,
+         date_diff('day', CASE WHEN regexp_matches(trim(order_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                               THEN CAST(try_strptime(trim(order_date), '%Y-%m-%d') AS DATE) END,
+                   CAST(landed_at AS DATE)) AS lag_days
+  FROM raw_sales
+  WHERE CASE WHEN regexp_matches(trim(quantity), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(quantity) AS INTEGER) END > 0
+    AND CASE WHEN regexp_matches(trim(total_amount), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$')
+             THEN TRY_CAST(trim(total_amount) AS DECIMAL(15,2)) END > 0
+    AND coalesce(trim(customer_id), '') <> '' AND coalesce(trim(product_id), '') <> '')
+SELECT landing_month, count(*) AS lines, count(*) FILTER (WHERE lag_days > 30) AS late_lines,
+       count(*) FILTER (WHERE lag_days > 30) / count(*) AS late_share, CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM lines GROUP BY 1"""
