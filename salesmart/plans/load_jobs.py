@@ -310,3 +310,24 @@ WITH lines AS (
 SELECT landing_month, count(*) AS lines, count(*) FILTER (WHERE lag_days > 30) AS late_lines,
        count(*) FILTER (WHERE lag_days > 30) / count(*) AS late_share, CAST(max(lag_days) AS INTEGER) AS max_lag_days
 FROM lines GROUP BY 1"""
+
+REGISTER_STAR_CATALOG_SQL = SILVER_CTES + """
+SELECT 'dim_customers' AS object_name, 'table' AS object_type, count(*) AS row_count FROM clean_customers
+UNION ALL SELECT 'dim_products', 'table', count(*) FROM clean_products
+UNION ALL SELECT 'dim_sales_reps', 'table', count(*) FROM clean_reps
+UNION ALL SELECT 'dim_date', 'table', count(*) FROM calendar
+UNION ALL SELECT 'fact_sales', 'table', count(*) FROM clean_sales
+UNION ALL SELECT 'fact_returns', 'table', count(*) FROM clean_returns
+UNION ALL SELECT 'fact_targets', 'table', count(*) FROM clean_targets
+UNION ALL SELECT 'vw_sales_denormalized', 'view', count(*)
+  FROM clean_sales s JOIN clean_customers c USING (customer_id) JOIN clean_products p USING (product_id)
+  JOIN clean_reps r ON r.rep_id = s.rep_id JOIN calendar d ON d.full_date = s.order_date
+UNION ALL SELECT 'vw_monthly_summary', 'view', count(*) FROM (
+  SELECT DISTINCT d.year, d.month, c.region, p.category
+  FROM clean_sales s JOIN clean_customers c USING (customer_id) JOIN clean_products p USING (product_id)
+  JOIN calendar d ON d.full_date = s.order_date)
+UNION ALL SELECT 'vw_returns_analysis', 'view', count(*)
+  FROM clean_returns r JOIN clean_products p USING (product_id) JOIN calendar d ON d.full_date = r.return_date
+UNION ALL SELECT 'vw_target_vs_actual', 'view', count(*) FROM clean_targets
+UNION ALL SELECT 'vw_customer_rfm', 'view', count(DISTINCT s.customer_id)
+  FROM clean_sales s SEMI JOIN clean_customers c USING (customer_id) WHERE s.order_date IS NOT NULL"""
