@@ -11,6 +11,7 @@ import pytest
 from salesmart import schemas
 from salesmart.operators import approvals, feeds, runs
 from salesmart.plans import ops_jobs
+from salesmart.plans.lakehouse import Lakehouse
 from tests.conftest import scale_dir
 
 T = dt.datetime(2025, 6, 1, 9, 0)
@@ -111,9 +112,8 @@ def test_run_parsing_and_monitor(spark):
 
 def test_weekly_report_cap_and_amount(spark):
     rows = ops_jobs.weekly_sales_report(spark, scale_dir("sf0.001")).collect()
-    capped = feeds.weekly_report_rows(*[getattr(__import__("salesmart.plans.lakehouse", fromlist=["x"])
-                                                .Lakehouse(spark, scale_dir("sf0.001")), t)
-                                        for t in ("sales", "customers", "products")], cap=3).collect()
+    lh = Lakehouse(spark, scale_dir("sf0.001"))
+    capped = feeds.weekly_report_rows(lh.sales, lh.customers, lh.products, cap=3).collect()
     assert len(capped) == 3
     assert all(r.amount == r.quantity * r.unit_price for r in rows)
     assert all(r.order_date >= dt.date(2025, 6, 23) for r in rows)
