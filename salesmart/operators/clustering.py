@@ -65,8 +65,27 @@ def best_kmeans(vectors: DataFrame, k: int, seed: int = 42, restarts: int = 10,
     return min(fits, key=lambda f: (f[0], f[1]))[2]
 
 
+def _cached_vectors(features: DataFrame, cols: tuple[str, ...],
+                    rows_per_partition: int = 100_000) -> DataFrame:
+    """Feature vectors cached and filled once, before concurrent fits read them.
+
+    Every Lloyd iteration is a job over these partitions, so they are sized by
+    row count (about ``rows_per_partition`` each): few tasks for small inputs,
+    many for large ones.
+    """
+    vectors = _vectors(features).select(*cols).cache()
+    n = vectors.count()
+    parts = max(1, -(-n // rows_per_partition))
+    if parts < vectors.rdd.getNumPartitions():
+        fewer = vectors.coalesce(parts).cache()
+        fewer.count()
+        vectors.unpersist()
+        vectors = fewer
+    return vectors
+
+
 def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 42, restarts: int = 10) -> DataFrame:
-    vectors = _vectors(features).select("customer_id", "features").cache()
+    vectors = _cached_vectors(features, ("customer_id", "features"))
     model = best_kmeans(vectors, k, seed, restarts)
     out = model.transform(vectors).select("customer_id", F.col("cluster").cast("int"))
     return out
@@ -91,7 +110,7 @@ def cluster_profile(assigned: DataFrame, features: DataFrame) -> DataFrame:
 def elbow_curve(features: DataFrame, ks: range = range(2, 9), seed: int = 42,
                 restarts: int = 10) -> DataFrame:
     """Within-cluster sum of squares of the best of ``restarts`` fits for each k."""
-    vectors = _vectors(features).select("features").cache()
+    vectors = _cached_vectors(features, ("features",))
     with ThreadPoolExecutor(max_workers=2) as pool:
         models = list(pool.map(lambda k: best_kmeans(vectors, k, seed, restarts), ks))
     rows = [(k, float(m.summary.trainingCost)) for k, m in zip(ks, models)]
