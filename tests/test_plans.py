@@ -43,3 +43,20 @@ def test_pvalue_udf_runs_on_one_summary_row(spark):
     plan = _executed_plan(df)
     assert "ArrowEvalPython" in plan
     assert df.count() == 1
+
+
+INVARIANT = [star_jobs.clean_sales, star_jobs.customer_rfm, ops_jobs.stock_ledger,
+             ops_jobs.stock_reconciliation, analysis_jobs.spearman_correlation]
+
+
+@pytest.mark.parametrize("job", INVARIANT, ids=[j.__name__ for j in INVARIANT])
+def test_results_ignore_partitioning(spark, job):
+    from tests.conftest import assert_same_rows
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = [tuple(r) for r in job(spark, scale_dir("odd")).collect()]
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        assert_same_rows(job(spark, scale_dir("odd")), one)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
