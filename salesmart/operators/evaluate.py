@@ -24,7 +24,7 @@ PRODUCT_ATTRS = ("product_name", "category", "sub_category", "price_tier")
 REP_ATTRS = ("sales_rep",)
 DATE_ATTRS = ("year", "quarter", "month", "month_name", "fiscal_year", "fiscal_quarter")
 SALES_ATTRS = ("channel", "payment_method", "customer_id", "product_id", "rep_id")
-TARGET_KEYS = ("year", "month", "region", "category")
+TARGET_KEYS = ("year", "quarter", "month", "region", "category")
 
 
 @dataclass(frozen=True)
@@ -169,7 +169,10 @@ def evaluate(star: Star, measures: list[str], by: list[str] = (), filters: dict
         result = _align(result, r_agg, r_keys, "full" if len(r_keys) == len(by) else "left")
     if "_target" in needed:
         t_keys = [k for k in by if k in TARGET_KEYS]
-        t_lines = _filtered(star.targets, {k: v for k, v in filters.items() if k in TARGET_KEYS})
+        # Monthly targets roll up to calendar quarters and years.
+        targets = star.targets.withColumn(
+            "quarter", F.concat(F.lit("Q"), (F.floor((F.col("month") - 1) / 3) + 1).cast("string")))
+        t_lines = _filtered(targets, {k: v for k, v in filters.items() if k in TARGET_KEYS})
         t_agg = t_lines.groupBy(*t_keys).agg(F.sum("target_revenue").alias("_target"))
         result = _align(result, t_agg, t_keys, "full" if len(t_keys) == len(by) else "left")
     return result.select(*by, *[MEASURES[x][1]().alias(x) for x in measures])

@@ -66,3 +66,18 @@ def test_display_names():
     assert ev.display_name("sub_category") == "Sub-Category"
     assert ev.display_name("quantity", "fact_returns") == "Return Quantity"
     assert ev.display_name("payment_method") == "Payment Method"
+
+
+def test_targets_roll_up_to_quarters(spark, star):
+    from pyspark.sql import functions as F
+    got = {(r.year, r.quarter, r.region): r["Target Revenue"] for r in
+           ev.evaluate(star, ["Target Revenue"], by=["year", "quarter", "region"]).collect()}
+    monthly = (star.targets.groupBy("year", "region", F.concat(F.lit("Q"), F.ceil(F.col("month") / 3)).alias("quarter"))
+               .agg(F.sum("target_revenue").alias("t")).collect())
+    checked = 0
+    for r in monthly:
+        key = (r.year, r.quarter, r.region)
+        if key in got and None not in key:
+            assert got[key] == r.t
+            checked += 1
+    assert checked > 10
