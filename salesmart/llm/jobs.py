@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import mixing, near_duplicates as duplicates, outliers, secrets, toxicity
+from salesmart.llm import decontamination, lines, mixing, near_duplicates as duplicates, outliers, secrets, toxicity
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,3 +53,17 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return duplicates.near_duplicates(read(spark, root, "documents"), size=3, percent=90)
+
+
+def line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Which lines of each document repeat an earlier line of the corpus."""
+    documents = read(spark, root, "documents")
+    repeated = lines.repeated_lines(documents).withColumnRenamed("doc_id", "_id")
+    none = F.array().cast("array<bigint>")
+    return documents.join(repeated, F.col("doc_id") == F.col("_id"), "left").select(
+        "doc_id", F.coalesce(F.size("lines"), F.lit(0)).alias("n_repeated"), F.coalesce("lines", none).alias("repeated_lines"))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of the benchmark that documents hold."""
+    return decontamination.overlapping_items(read(spark, root, "documents"), read(spark, root, "benchmark"))

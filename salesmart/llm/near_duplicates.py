@@ -177,4 +177,4 @@ def keep_one(documents: DataFrame, **options: int) -> DataFrame:
     """Documents without their near duplicates: of each group the one with the smallest ``doc_id`` stays."""
     groups = near_duplicates(documents, **options)
     dropped = groups.where("component_id < doc_id").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti")
+    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
