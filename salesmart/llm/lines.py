@@ -14,17 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.links import compare_parts, components, edges, neighbours, overlaps, shared_groups, stored, unite
+from salesmart.llm.links import BLOCK, compare_parts, components, edges, neighbours, overlaps, shared_groups, stored, unite
 from salesmart.llm.near_duplicates import most_different
 from salesmart.llm.words import hash_spans, mix, slices, text_bytes, word_hashes, word_spans
 from salesmart.session import ensure_checkpoint_dir
 
 COUNTERS = 1 << 16  # words are counted in this many groups, by their hash
-SHORT = 4  # 64-bit words of a line's sketch
+WIDE = 4  # 64-bit words of the second sketch, which only long lines have
+LONG = 90  # lines with more distinct words are long
+HEAVY = 4 * BLOCK  # words that occur more often than this may form groups too large for one task
 
 
-def word_ranks(texts: DataFrame) -> np.ndarray:
-    """Rank of each counter by the number of words counted in it, over all texts."""
+def word_ranks(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """Rank of each counter by the number of words counted in it, over all texts, and the first heavy rank."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in slices(batches):
@@ -37,7 +39,7 @@ def word_ranks(texts: DataFrame) -> np.ndarray:
         totals[counter] = n  # at most COUNTERS rows
     ranks = np.empty(COUNTERS, np.uint64)
     ranks[np.argsort(totals, kind="stable")] = np.arange(COUNTERS, dtype=np.uint64)
-    return ranks
+    return ranks, int((totals <= HEAVY).sum())
 
 
 def line_sets(column: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,7 +61,7 @@ def line_sets(column: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
 
 
 def describe_lines(texts: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
@@ -74,8 +76,11 @@ def describe_lines(texts: DataFrame, ranks: np.ndarray, percent: int) -> DataFra
             hashed = mix(words)
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed)])
             other = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashed + np.uint64(1)))])
-            short = np.zeros(len(sizes) * SHORT, np.uint64)
-            np.bitwise_xor.at(short, line * SHORT + (hashed % np.uint64(SHORT)).astype(np.int64), np.uint64(1) << (hashed >> np.uint64(58)))
+            short, long = np.zeros(len(sizes), np.uint64), sizes > LONG
+            np.bitwise_xor.at(short, line, np.uint64(1) << (hashed >> np.uint64(58)))
+            wide, inside = np.zeros((len(sizes), WIDE), np.uint64), long[line]
+            np.bitwise_xor.at(wide, (line[inside], (hashed[inside] % np.uint64(WIDE)).astype(np.int64)),
+                              np.uint64(1) << (hashed[inside] >> np.uint64(52) & np.uint64(63)))
             first = sizes - -(-sizes * percent // 100) + 1  # similar sets share one of so many rarest words
             lead = np.arange(len(words)) - lines[:-1][line] < first[line]
             used = np.flatnonzero(sizes)
@@ -83,25 +88,26 @@ def describe_lines(texts: DataFrame, ranks: np.ndarray, percent: int) -> DataFra
             yield pa.record_batch([
                 batch.column("doc_id").take(pa.array(row[used])), column(number), column(sizes),
                 column(total[lines[1:]] - total[lines[:-1]]), column(other[lines[1:]] - other[lines[:-1]]),
-                pa.array([s.tobytes() for s in short.reshape(-1, SHORT)[used]], pa.binary()),
-                _lists(words[lead], np.concatenate([[0], np.cumsum(first[used])]))],
-                ["doc_id", "line", "n", "f1", "f2", "short", "lead"])
+                column(short), pa.array([wide[i].tobytes() if long[i] else None for i in used], pa.binary()),
+                _lists((words[lead] >> np.uint64(32)).astype(np.uint32).view(np.int32), np.concatenate([[0], np.cumsum(first[used])]))],
+                ["doc_id", "line", "n", "f1", "f2", "short", "wide", "lead"])
 
-    return texts.mapInArrow(run, "doc_id long, line long, n long, f1 long, f2 long, short binary, lead array<long>")
+    return texts.mapInArrow(run, "doc_id long, line long, n long, f1 long, f2 long, short long, wide binary, lead array<int>")
 
 
 def close_lines(table: pa.Table, percent: int) -> pa.RecordBatch:
     """Trees over lines of a part that length, position and sketch filters don't tell apart."""
-    part, ids, n, place = (table.column(c).to_numpy() for c in ("part", "id", "n", "place"))
-    short = np.frombuffer(b"".join(table.column("short").to_pylist()), np.uint64).reshape(-1, SHORT)
-    parent = np.arange(len(part))
+    part, ids, n, place, short = (table.column(c).to_numpy() for c in ("part", "id", "n", "place", "short"))
+    short, held = short.view(np.uint64), [w or bytes(8 * WIDE) for w in table.column("wide").to_pylist()]
+    wide, parent = np.frombuffer(b"".join(held), np.uint64).reshape(-1, WIDE), np.arange(len(part))
     for a, b in neighbours(part):
         different = most_different(n[a] + n[b], percent)
+        near = np.bitwise_count(short[a] ^ short[b]) <= different
+        a, b, different = a[near], b[near], different[near]
         # Words before the shared one and words after it can match each other only.
         most = np.minimum(place[a], place[b]) + np.minimum(n[a] - place[a], n[b] - place[b])
-        near = n[a] + n[b] - 2 * most <= different
-        a, b, different = a[near], b[near], different[near]
-        near = np.bitwise_count(short[a] ^ short[b]).sum(1, dtype=np.int64) <= different
+        apart = np.bitwise_count(wide[a] ^ wide[b]).sum(1, dtype=np.int64) * (np.minimum(n[a], n[b]) > LONG)
+        near = (n[a] + n[b] - 2 * most <= different) & (apart <= different)
         if near.any():
             unite(parent, a[near], b[near])
     return edges(ids, parent)
@@ -133,15 +139,15 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ranks = word_ranks(texts)
+    ranks, heavy = word_ranks(texts)
     lines = stored(describe_lines(texts, ranks, percent), "lines")
     same = ["n", "f1", "f2"]
-    firsts = stored(lines.groupBy(*same).agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("short").alias("short"),
-                                             F.first("lead").alias("lead")), "first-lines")
-    keyed = firsts.select(F.col("f1").alias("id"), F.posexplode("lead").alias("place", "key"))
-    groups = shared_groups(keyed, "key", "id").join(firsts.select(F.col("f1").alias("id"), "n", "short"), "id")
-    near = compare_parts(groups.select("part", "id", "n", F.col("place").cast("long"), "short"),
-                         lambda t: close_lines(t, percent), "a long, b long")
+    firsts = stored(lines.groupBy(*same).agg(F.min(F.struct("doc_id", "line")).alias("first"), *[
+        F.first(c).alias(c) for c in ("short", "wide", "lead")]), "first-lines")
+    keyed = firsts.select(F.col("f1").alias("id"), "n", "short", "wide", F.posexplode("lead").alias("place", "key"))
+    common = F.call_function("shiftrightunsigned", "key", F.lit(16)) >= heavy
+    parts = keyed.where(~common).withColumn("part", F.xxhash64("key")).unionByName(shared_groups(keyed.where(common), "key", "id"))
+    near = compare_parts(parts.drop("key"), lambda t: close_lines(t, percent), "a long, b long")
     clusters = components(near)
     members = clusters.select("id", "component").unionAll(clusters.select("component", "component")).distinct()
     parts = shared_groups(members, "component", "id").select("part", "id")
@@ -174,7 +180,6 @@ def drop_repeated_lines(documents: DataFrame, **options: int) -> DataFrame:
     """All documents without their repeated lines; a document may be left with an empty text."""
     repeated = repeated_lines(documents, **options).select(F.col("doc_id").alias("_repeated_id"), F.col("lines").alias("_repeated_lines"))
     joined = documents.join(repeated, documents["doc_id"] == repeated["_repeated_id"], "left")
-    # The lines to drop are marked in a copy of the line numbers, so that long lists cost no search for each line.
     split = F.split(documents["text"], "\n")
     kept = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(split).cast("long") - 1), F.col("_repeated_lines"))
     text = F.when(F.col("_repeated_lines").isNull(), documents["text"]).otherwise(
