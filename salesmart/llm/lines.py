@@ -19,9 +19,10 @@ from salesmart.llm.near_duplicates import most_different
 from salesmart.llm.words import hash_spans, mix, slices, text_bytes, word_hashes, word_spans
 from salesmart.session import ensure_checkpoint_dir
 
+KEPT = 28  # bits of a word's hash kept beside the 16 of its rank
 COUNTERS = 1 << 16  # words are counted in this many groups, by their hash
-WIDE = 4  # 64-bit words of the second sketch, which only long lines have
-LONG = 90  # lines with more distinct words are long
+WIDE = 2  # 64-bit words of the second sketch, which only long lines have
+LONG = 45  # lines with more distinct words are long
 HEAVY = 4 * BLOCK  # words that occur more often than this may form groups too large for one task
 
 
@@ -51,13 +52,18 @@ def line_sets(column: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarr
     number = np.arange(len(row)) - np.searchsorted(row, row)
     starts, ends, lines = word_spans(data, bounds)
     words = hash_spans(data, starts, ends)
-    words = ranks[(words >> np.uint64(48)).astype(np.int64)] << np.uint64(48) | words & np.uint64((1 << 48) - 1)
-    line = np.repeat(np.arange(len(row)), np.diff(lines))
-    order = np.lexsort((words, line))
-    words = words[order]
+    words = ranks[(words >> np.uint64(48)).astype(np.int64)] << np.uint64(KEPT) | words & np.uint64((1 << KEPT) - 1)
+    line = np.repeat(np.arange(len(row), dtype=np.uint64), np.diff(lines))
+    if len(row) < 1 << 48 - KEPT:
+        both = np.sort(line << np.uint64(16 + KEPT) | words)  # one sort of whole numbers is the fastest
+        words, line = both & np.uint64((1 << 16 + KEPT) - 1), both >> np.uint64(16 + KEPT)
+    else:
+        order = np.lexsort((words, line))
+        words = words[order]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-    return words[new], np.concatenate([[0], np.cumsum(np.bincount(line[new], minlength=len(row)))]), row, number
+    counts = np.bincount(line[new].astype(np.int64), minlength=len(row))
+    return words[new], np.concatenate([[0], np.cumsum(counts)]), row, number
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -89,7 +95,7 @@ def describe_lines(texts: DataFrame, ranks: np.ndarray, percent: int) -> DataFra
                 batch.column("doc_id").take(pa.array(row[used])), column(number), column(sizes),
                 column(total[lines[1:]] - total[lines[:-1]]), column(other[lines[1:]] - other[lines[:-1]]),
                 column(short), pa.array([wide[i].tobytes() if long[i] else None for i in used], pa.binary()),
-                _lists((words[lead] >> np.uint64(32)).astype(np.uint32).view(np.int32), np.concatenate([[0], np.cumsum(first[used])]))],
+                _lists((words[lead] >> np.uint64(KEPT - 16)).astype(np.uint32).view(np.int32), np.concatenate([[0], np.cumsum(first[used])]))],
                 ["doc_id", "line", "n", "f1", "f2", "short", "wide", "lead"])
 
     return texts.mapInArrow(run, "doc_id long, line long, n long, f1 long, f2 long, short long, wide binary, lead array<int>")
@@ -100,10 +106,13 @@ def close_lines(table: pa.Table, percent: int) -> pa.RecordBatch:
     part, ids, n, place, short = (table.column(c).to_numpy() for c in ("part", "id", "n", "place", "short"))
     short, held = short.view(np.uint64), [w or bytes(8 * WIDE) for w in table.column("wide").to_pylist()]
     wide, parent = np.frombuffer(b"".join(held), np.uint64).reshape(-1, WIDE), np.arange(len(part))
+    loose = np.minimum(most_different(n + n * 100 // percent, percent), 255).astype(np.uint8)
     for a, b in neighbours(part):
+        near = np.bitwise_count(short[a] ^ short[b]) <= loose[a]
+        a, b = a[near], b[near]
+        if not len(a):
+            continue
         different = most_different(n[a] + n[b], percent)
-        near = np.bitwise_count(short[a] ^ short[b]) <= different
-        a, b, different = a[near], b[near], different[near]
         # Words before the shared one and words after it can match each other only.
         most = np.minimum(place[a], place[b]) + np.minimum(n[a] - place[a], n[b] - place[b])
         apart = np.bitwise_count(wide[a] ^ wide[b]).sum(1, dtype=np.int64) * (np.minimum(n[a], n[b]) > LONG)

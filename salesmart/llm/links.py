@@ -72,14 +72,12 @@ def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 def neighbours(part: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of rows of one part, by their distance; ``part`` is sorted."""
-    first, step = np.arange(len(part)), 1
-    while True:
-        first = first[first + step < len(part)]
-        first = first[part[first] == part[first + step]]
-        if not len(first):
-            return
+    left = np.searchsorted(part, part, "right") - np.arange(len(part)) - 1  # rows of the part after each row
+    first, step = np.flatnonzero(left), 1
+    while len(first):
         yield first, first + step
         step += 1
+        first = first[left[first] >= step]
 
 
 def overlaps(part: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
