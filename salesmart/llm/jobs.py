@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, lines, mixing, near_duplicates as duplicates, outliers, secrets, toxicity
+from salesmart.llm import (
+    cross_entropy as models, decontamination, licenses, lines, mixing, near_duplicates as duplicates, outliers, secrets, toxicity)
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +68,14 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Passages of the benchmark that documents hold."""
     return decontamination.overlapping_items(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that documents state."""
+    return licenses.find_licenses(read(spark, root, "documents"))
+
+
+def cross_entropy(spark: SparkSession, root: str) -> DataFrame:
+    """How much more each document resembles those labelled as of good quality than the whole corpus."""
+    documents, labels = read(spark, root, "documents"), read(spark, root, "labels")
+    return models.cross_entropy_difference(documents, models.train(documents, labels.where("quality = 1")))

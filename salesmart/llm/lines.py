@@ -186,11 +186,15 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def drop_repeated_lines(documents: DataFrame, **options: int) -> DataFrame:
-    """All documents without their repeated lines; a document may be left with an empty text."""
+    """Documents without their repeated lines; those of which no word is left are dropped.
+
+    Texts that were null or blank before stay as they are.
+    """
     repeated = repeated_lines(documents, **options).select(F.col("doc_id").alias("_repeated_id"), F.col("lines").alias("_repeated_lines"))
     joined = documents.join(repeated, documents["doc_id"] == repeated["_repeated_id"], "left")
     split = F.split(documents["text"], "\n")
     kept = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(split).cast("long") - 1), F.col("_repeated_lines"))
     text = F.when(F.col("_repeated_lines").isNull(), documents["text"]).otherwise(
         F.get(F.transform(F.array(split), lambda lines: F.array_join(F.transform(kept, lambda i: F.get(lines, i.cast("int"))), "\n")), F.lit(0)))
-    return joined.select(*[text.alias("text") if c == "text" else documents[c] for c in documents.columns])
+    left = F.col("_repeated_lines").isNull() | text.rlike("[^\\x20\\x09-\\x0D]")
+    return joined.where(left).select(*[text.alias("text") if c == "text" else documents[c] for c in documents.columns])

@@ -37,6 +37,29 @@ def shared_groups(rows: DataFrame, key: str, ident: str) -> DataFrame:
             .drop("_size", "_blocks", "_other"))
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` another row has too, found in one sorted pass that holds no group."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, last_repeats = None, False
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column(key).to_numpy()
+            same = keys[1:] == keys[:-1]
+            repeats = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+            if last is not None:
+                if last.column(key)[0].as_py() == keys[0]:
+                    repeats[0] = last_repeats = True
+                if last_repeats:
+                    yield last
+            yield batch.slice(0, batch.num_rows - 1).filter(pa.array(repeats[:-1]))
+            last, last_repeats = batch.slice(batch.num_rows - 1), bool(repeats[-1])
+        if last_repeats:
+            yield last
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, rows.schema)
+
+
 def compare_parts(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
     """Call ``compare`` with tables of whole parts, ordered by ``part, id``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.links import compare_parts, components, edges, neighbours, overlaps, shared_groups, stored, unite
+from salesmart.llm.links import compare_parts, components, edges, neighbours, overlaps, repeated_keys, shared_groups, stored, unite
 from salesmart.llm.words import mix, shingle_hashes, slices, word_hashes
 from salesmart.session import ensure_checkpoint_dir
 
@@ -154,7 +154,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     same = stored(known.groupBy("n", "f1", "f2").agg(F.min("id").alias("first")), "sets")  # equal sets count once
     firsts = known.join(same, ["n", "f1", "f2"]).where("id = first").dropDuplicates(["id"])
     keyed = firsts.select(F.explode("keys").alias("key"), "id")
-    groups = shared_groups(keyed, "key", "id").join(known.select("id", "n", "short"), "id").select("part", "id", "n", "short")
+    shared = stored(repeated_keys(keyed, "key"), "shared-keys")
+    groups = shared_groups(shared, "key", "id").join(known.select("id", "n", "short"), "id").select("part", "id", "n", "short")
     near = compare_parts(groups, lambda t: close_sketches(t, percent), "a long, b long")
     clusters = components(near)
     members = stored(clusters.select("id", "component").unionAll(clusters.select("component", "component")).distinct(), "clusters")

@@ -65,8 +65,9 @@ def test_repeated_lines_match_brute_force(spark, monkeypatch, percent, block):
     got = lines.repeated_lines(documents, percent).collect()
     assert {r.doc_id: r.lines for r in got} == {d: sorted(x) for d, x in want.items()}
     cleaned = {r.doc_id: r.text for r in lines.drop_repeated_lines(documents, percent=percent).collect()}
-    assert cleaned == {i + 1: t if t is None else "\n".join(x for j, x in enumerate(t.split("\n")) if j not in want.get(i + 1, ()))
-                       for i, t in enumerate(texts)}
+    kept = {i + 1: t if t is None else "\n".join(x for j, x in enumerate(t.split("\n")) if j not in want.get(i + 1, ()))
+            for i, t in enumerate(texts)}
+    assert cleaned == {i: t for i, t in kept.items() if i not in want or WORD.search(t)}
 
 
 def test_benchmark_passages_with_replaced_words(spark):
