@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
-    cross_entropy as models, decontamination, licenses, lines, mixing, near_duplicates as duplicates, outliers, secrets, toxicity)
+    cross_entropy as models, decontamination, licenses, lines, mixing, near_duplicates as duplicates, outliers, passages,
+    secrets, toxicity)
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -79,3 +80,8 @@ def cross_entropy(spark: SparkSession, root: str) -> DataFrame:
     """How much more each document resembles those labelled as of good quality than the whole corpus."""
     documents, labels = read(spark, root, "documents"), read(spark, root, "labels")
     return models.cross_entropy_difference(documents, models.train(documents, labels.where("quality = 1")))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too."""
+    return passages.repeated_passages(read(spark, root, "documents"))

@@ -61,7 +61,7 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
         return states
 
     found = {grams for grams, _ in follow(regex_parser.parse(pattern), {(frozenset(), "")})}
-    return [] if frozenset() in found else sorted(found, key=sorted)
+    return [] if frozenset() in found else sorted((g for g in found if not any(o < g for o in found)), key=sorted)
 
 
 def postings(documents: DataFrame, trigrams: list[str]) -> DataFrame:
