@@ -1,11 +1,12 @@
 """Near-duplicate documents by an exact Jaccard join over parity sketches.
 
-A document is the set of its word shingles. Each shingle flips one bit of a sketch, so
-two sketches differ in no more bits than the sets differ in shingles. For a band of
-set sizes the most differences that similar sets can have is known, say ``d``; sketches
-of the band have more than ``d`` words of 64 bits, so similar sets agree in at least one
-word. Documents that agree in a word are compared by a second, short sketch, and those
-still close by their whole sets.
+A document is the set of its word shingles. Each shingle's hash is XORed into one word of
+a sketch, so two sketches differ in no more words than the sets differ in shingles. For a
+band of set sizes the most differences that similar sets can have is known, say ``d``;
+sketches of the band have more than ``d`` words, so similar sets agree in at least one.
+Documents that agree in a word are compared by a second, short sketch, in which a shingle
+flips one bit: sets differ in at least as many shingles as these sketches in bits. Those
+still close are compared by their whole sets.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def sketch_keys(values: np.ndarray, rows: np.ndarray, percent: int) -> tuple[np.
         index = np.repeat(np.arange(len(at)), sizes[at])
         word = first[index] + (values[element] % count[index].astype(np.uint64)).astype(np.int64)
         sketch = np.zeros(int(count.sum()), np.uint64)
-        np.bitwise_xor.at(sketch, word, np.uint64(1) << (values[element] >> np.uint64(58)))
+        np.bitwise_xor.at(sketch, word, mix(values[element]))
         owner = np.repeat(np.arange(len(at)), count)
         blanks = np.bincount(owner, sketch == 0, len(at))
         kept = (sketch != 0) | (blanks > spare)[owner]
