@@ -24,6 +24,7 @@ from salesmart.llm.words import mix, shingle_hashes, slices, word_hashes
 from salesmart.session import ensure_checkpoint_dir
 
 SHORT = 16  # 64-bit words of the short sketch
+LONG = 1000  # larger sets have a wide sketch too, of a size that follows theirs
 
 
 def most_different(total: np.ndarray, percent: int) -> np.ndarray:
@@ -86,12 +87,26 @@ def short_sketches(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return out.reshape(-1, SHORT)
 
 
+def wide_sketch(values: np.ndarray) -> bytes | None:
+    """A sketch with several bits for each shingle of a large set; its length is a power of two."""
+    if len(values) <= LONG:
+        return None
+    bits = 4 << int(len(values)).bit_length()
+    return np.packbits(np.bincount((values >> np.uint64(12) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def wide_distance(a: bytes, b: bytes) -> int:
+    """Bits in which two wide sketches differ; the longer one is folded to the length of the other."""
+    a, b = sorted((np.frombuffer(x, np.uint64) for x in (a, b)), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum(dtype=np.int64))
+
+
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
 def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """``id, n, f1, f2, short, keys``: set size, fingerprints of the whole set, short sketch, join keys."""
+    """``id, n, f1, f2, short, wide, keys``: set size, fingerprints of the whole set, sketches, join keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values, rows = set_hashes(batch, size)
@@ -104,20 +119,25 @@ def sketches(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 batch.column("id"), pa.array(np.diff(rows)),
                 pa.array((total[rows[1:]] - total[rows[:-1]]).view(np.int64)), pa.array((other[rows[1:]] - other[rows[:-1]]).view(np.int64)),
                 pa.array([s.tobytes() for s in short_sketches(values, rows)], pa.binary()),
-                _lists(keys[order], np.concatenate([[0], np.cumsum(counts)]))], ["id", "n", "f1", "f2", "short", "keys"])
+                pa.array([wide_sketch(values[a:b]) for a, b in zip(rows, rows[1:])], pa.binary()),
+                _lists(keys[order], np.concatenate([[0], np.cumsum(counts)]))], ["id", "n", "f1", "f2", "short", "wide", "keys"])
 
-    return documents.mapInArrow(run, "id long, n long, f1 long, f2 long, short binary, keys array<long>")
+    return documents.mapInArrow(run, "id long, n long, f1 long, f2 long, short binary, wide binary, keys array<long>")
 
 
 def close_sketches(table: pa.Table, percent: int) -> pa.RecordBatch:
     """Trees over the sets of a part that their short sketches don't tell apart."""
     part, ids, n = (table.column(c).to_numpy() for c in ("part", "id", "n"))
     short = np.frombuffer(b"".join(table.column("short").to_pylist()), np.uint64).reshape(-1, SHORT)
-    parent = np.arange(len(part))
+    wide, parent = table.column("wide"), np.arange(len(part))
     for a, b in neighbours(part):
         near = np.bitwise_count(short[a] ^ short[b]).sum(1, dtype=np.int64) <= most_different(n[a] + n[b], percent)
-        if near.any():
-            unite(parent, a[near], b[near])
+        a, b = a[near], b[near]
+        sure = np.minimum(n[a], n[b]) <= LONG
+        for i in np.flatnonzero(~sure):  # pairs of large sets that the short sketch lets pass
+            sure[i] = wide_distance(wide[a[i]].as_py(), wide[b[i]].as_py()) <= most_different(n[a[i]] + n[b[i]], percent)
+        if sure.any():
+            unite(parent, a[sure], b[sure])
     return edges(ids, parent)
 
 
@@ -156,7 +176,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     firsts = known.join(same, ["n", "f1", "f2"]).where("id = first").dropDuplicates(["id"])
     keyed = firsts.select(F.explode("keys").alias("key"), "id")
     shared = stored(repeated_keys(keyed, "key"), "shared-keys")
-    groups = shared_groups(shared, "key", "id").join(known.select("id", "n", "short"), "id").select("part", "id", "n", "short")
+    groups = shared_groups(shared, "key", "id").join(known.select("id", "n", "short", "wide"), "id").select("part", "id", "n", "short", "wide")
     near = compare_parts(groups, lambda t: close_sketches(t, percent), "a long, b long")
     clusters = components(near)
     members = stored(clusters.select("id", "component").unionAll(clusters.select("component", "component")).distinct(), "clusters")
