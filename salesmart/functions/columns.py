@@ -49,6 +49,16 @@ def div0(a: Column, b: Column) -> Column:
         a.cast("double") / b.cast("double"))
 
 
+def rounded_mean(value: str | Column, places: int) -> Column:
+    """Mean of a decimal column, rounded once, half away from zero.
+
+    Spark's own mean of decimals is already rounded before an outer ``round`` sees it.
+    """
+    total, n = F.sum(col(value)), F.count(col(value))
+    steps = F.call_function("div", F.abs(total) * (2 * 10 ** places) + n, 2 * n)
+    return F.when(n > 0, F.signum(total.cast("double")) * steps / float(10 ** places))
+
+
 def title_case(c: str | Column) -> Column:
     """Upper-case the first letter of each space-separated word, lower-case the rest."""
     return F.initcap(col(c))

@@ -44,14 +44,18 @@ def _vectors(features: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
 
 
-def _fit(vectors: DataFrame, k: int, seed: int, max_iter: int) -> tuple[float, int, KMeansModel]:
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0,
+# The library asks for a number of iterations; the largest one leaves the end to the centres.
+UNTIL_FIXED = 2**31 - 1
+
+
+def _fit(vectors: DataFrame, k: int, seed: int) -> tuple[float, int, KMeansModel]:
+    model = KMeans(k=k, seed=seed, maxIter=UNTIL_FIXED, tol=0.0,
                    featuresCol="features", predictionCol="cluster").fit(vectors)
     return model.summary.trainingCost, seed, model
 
 
 def best_kmeans(vectors: DataFrame, k: int, seed: int = 42, restarts: int = 10,
-                max_iter: int = 100, parallel: int = 8) -> KMeansModel:
+                parallel: int = 8) -> KMeansModel:
     """Fit ``restarts`` models (seeds ``seed``, ``seed + 1``, …) and keep the lowest cost.
 
     ``tol = 0`` runs Lloyd's iterations until no centre moves, so the result is
@@ -61,26 +65,20 @@ def best_kmeans(vectors: DataFrame, k: int, seed: int = 42, restarts: int = 10,
     the lower seed, so the choice does not depend on completion order.
     """
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, restarts))) as pool:
-        fits = list(pool.map(lambda i: _fit(vectors, k, seed + i, max_iter), range(restarts)))
+        fits = list(pool.map(lambda i: _fit(vectors, k, seed + i), range(restarts)))
     return min(fits, key=lambda f: (f[0], f[1]))[2]
 
 
-def _cached_vectors(features: DataFrame, cols: tuple[str, ...],
-                    rows_per_partition: int = 100_000) -> DataFrame:
+def _cached_vectors(features: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     """Feature vectors cached and filled once, before concurrent fits read them.
 
-    Every Lloyd iteration is a job over these partitions, so they are sized by
-    row count (about ``rows_per_partition`` each): few tasks for small inputs,
-    many for large ones.
+    Starting centres depend on how rows are partitioned, so customers are always dealt
+    out by their id over the session's number of shuffle partitions.
     """
-    vectors = _vectors(features).select(*cols).cache()
-    n = vectors.count()
-    parts = max(1, -(-n // rows_per_partition))
-    if parts < vectors.rdd.getNumPartitions():
-        fewer = vectors.coalesce(parts).cache()
-        fewer.count()
-        vectors.unpersist()
-        vectors = fewer
+    n = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    vectors = (_vectors(features).repartition(n, "customer_id").sortWithinPartitions("customer_id")
+               .select(*cols).cache())
+    vectors.count()
     return vectors
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import conform
+from salesmart.functions.columns import conform, rounded_mean
 from salesmart.operators.cleaning import SILVER_CTES
 
 SUMMARY_GRAIN = ["year", "month", "region", "category"]
@@ -76,7 +76,7 @@ def gold_monthly_summary(sales: DataFrame, customers: DataFrame, products: DataF
                 F.sum("total_amount").alias("total_revenue"),
                 F.sum("cost_amount").alias("total_cost"),
                 F.round(F.sum("profit"), 2).alias("total_profit"),
-                F.round(F.avg("discount_pct"), 4).alias("avg_discount")))
+                rounded_mean("discount_pct", 4).alias("avg_discount")))
     return conform(out, "year int, month int, region string, category string, total_orders bigint, "
                         "unique_customers bigint, total_quantity bigint, total_revenue decimal(25,2), "
                         "total_cost decimal(25,2), total_profit decimal(25,2), avg_discount double")
@@ -171,8 +171,8 @@ def recompute_line_amounts(sales: DataFrame, products: DataFrame) -> DataFrame:
 def discount_effectiveness(sales: DataFrame) -> DataFrame:
     out = (sales.where(F.col("discount_tier").isNotNull()).groupBy("discount_tier")
            .agg(F.count(F.lit(1)).alias("line_count"),
-                F.round(F.avg("total_amount"), 2).alias("avg_revenue"),
-                F.round(F.avg("profit"), 2).alias("avg_profit"),
+                rounded_mean("total_amount", 2).alias("avg_revenue"),
+                rounded_mean("profit", 2).alias("avg_profit"),
                 F.round(F.sum("total_amount"), 2).alias("total_revenue")))
     return conform(out, "discount_tier string, line_count bigint, avg_revenue decimal(19,2), "
                         "avg_profit decimal(19,2), total_revenue decimal(25,2)")

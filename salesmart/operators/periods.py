@@ -114,7 +114,7 @@ def report_context_labels(sales: DataFrame, customers: DataFrame, products: Data
                                                "quarter")), "order_date"))
     measures = [F.sum(line_revenue()).alias("revenue"),
                 F.sum(F.col("quantity") * F.col("unit_cost")).alias("cost")]
-    per_region = lines.groupBy("year", "quarter", "region").agg(*measures)
+    per_region = lines.where(F.col("region").isNotNull()).groupBy("year", "quarter", "region").agg(*measures)
     all_regions = lines.groupBy("year", "quarter").agg(*measures).withColumn(
         "region", F.lit(None).cast("string"))
     margins = per_region.unionByName(all_regions).withColumn(
@@ -194,7 +194,7 @@ REPORT_CONTEXT_LABELS_SQL = SILVER_CTES + """, quarters AS (
   FROM clean_sales s LEFT JOIN clean_customers c USING (customer_id) LEFT JOIN clean_products p USING (product_id)
   JOIN calendar d ON d.full_date = s.order_date
 ), margins AS (
-  SELECT year, quarter, region, sum(rev) AS revenue, sum(cost) AS cost FROM lines GROUP BY ALL
+  SELECT year, quarter, region, sum(rev) AS revenue, sum(cost) AS cost FROM lines WHERE region IS NOT NULL GROUP BY ALL
   UNION ALL
   SELECT year, quarter, NULL AS region, sum(rev), sum(cost) FROM lines GROUP BY year, quarter
 ), rows AS (

@@ -90,6 +90,7 @@ def running_total_before(df: DataFrame, group_cols: list[str], order_cols: list[
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(
         Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(before, -1)), F.lit(0))
     ).drop("_t")
-    return (local.join(F.broadcast(offsets), ["_part", *group_cols])
+    # Offsets grow with the number of groups; adaptive execution picks the join by their size.
+    return (local.join(offsets, ["_part", *group_cols])
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_part", "_local", "_offset"))

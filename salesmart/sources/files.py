@@ -27,7 +27,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str | StructType,
 def read_inferred_csv(spark: SparkSession, path: str, date_cols: tuple[str, ...] = ()) -> DataFrame:
     """Ad-hoc preview with inferred types; named columns parsed as yyyy-MM-dd dates."""
     df = spark.read.option("header", True).option("inferSchema", True).csv(path)
-    return df.withColumns({c: F.try_to_date(F.col(c).cast("string"), F.lit("yyyy-MM-dd"))
+    return df.withColumns({c: F.try_to_date(F.col(c).cast("string"), "yyyy-MM-dd")
                            for c in date_cols})
 
 
@@ -48,13 +48,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                   max_records_per_file: int = 5_000_000) -> None:
     """Overwrite Snappy Parquet, optionally laid out in partition folders.
 
-    Partitioned output is range-partitioned on the partition columns first, so
-    each task writes a few folders and a large partition value is split over
-    several tasks and files instead of one.
+    Partitioned output is range-partitioned on the partition columns and a hash of
+    the row, so each task writes a few folders and a large partition value is split
+    over several tasks and files instead of one.
     """
     if partition_by:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *partition_by)
+        df = df.repartitionByRange(n, *partition_by, F.xxhash64(*df.columns))
     writer = (df.write.mode("overwrite").option("compression", "snappy")
               .option("maxRecordsPerFile", max_records_per_file))
     if partition_by:

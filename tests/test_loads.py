@@ -150,3 +150,17 @@ def test_count_violations_custom_rules(spark):
     got = {r.rule: r.violations for r in quality.count_violations(
         df, {"a_negative": F.col("a") < 0, "b_missing": F.col("b").isNull()}).collect()}
     assert got == {"a_negative": 1, "b_missing": 1}
+
+
+def test_one_month_is_written_by_several_tasks(spark, workdir):
+    import glob
+    rows = spark.range(4000).selectExpr("id", "2024 AS year", "3 AS month")
+    files.write_parquet(rows, f"{workdir}/months", partition_by=("year", "month"))
+    assert len(glob.glob(f"{workdir}/months/year=2024/month=3/part-*")) > 1
+    assert files.read_partition(spark, f"{workdir}/months", {"year": 2024, "month": 3}).count() == 4000
+
+
+def test_inferred_csv_parses_named_dates(spark, workdir):
+    spark.createDataFrame([("2024-02-29", 1), ("2024-02-30", 2)], "day string, n int").write.option("header", True).csv(f"{workdir}/csv")
+    got = files.read_inferred_csv(spark, f"{workdir}/csv", ("day",)).orderBy("n").collect()
+    assert str(got[0].day) == "2024-02-29" and got[1].day is None

@@ -92,3 +92,16 @@ def test_external_tables_read_the_landed_files(spark, workdir):
     assert len(names) == 6
     got = spark.sql("SELECT count(*) FROM landing_test.raw_sales").first()[0]
     assert got == spark.read.parquet(scale_dir("sf0.001") + "/raw_sales.parquet").count()
+
+
+def test_mean_is_rounded_once(spark):
+    from salesmart.functions.columns import rounded_mean
+    # 19.55 over 247 rows is 0.079149...: rounding to six places first would give 0.0792.
+    rows = spark.range(247).selectExpr("CAST(IF(id = 0, 7.25, 0.05) AS DECIMAL(5,2)) AS d", "CAST(-0.005 AS DECIMAL(5,3)) AS m")
+    assert rows.agg(rounded_mean("d", 4).alias("d"), rounded_mean("m", 2).alias("m")).first() == (0.0791, -0.01)
+
+
+def test_context_labels_have_one_row_for_each_key(spark):
+    from salesmart.plans import measure_jobs
+    labels = measure_jobs.report_context_labels(spark, scale_dir("sf0.001"))
+    assert labels.count() == labels.select("year", "quarter", "region").distinct().count()
