@@ -88,17 +88,32 @@ def short_sketches(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def wide_sketch(values: np.ndarray) -> bytes | None:
-    """A sketch with several bits for each shingle of a large set; its length is a power of two."""
+    """A sketch with a bit or two for each shingle of a large set; its length is a power of two."""
     if len(values) <= LONG:
         return None
-    bits = 4 << int(len(values)).bit_length()
+    bits = 1 << int(len(values)).bit_length()
     return np.packbits(np.bincount((values >> np.uint64(12) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
-def wide_distance(a: bytes, b: bytes) -> int:
-    """Bits in which two wide sketches differ; the longer one is folded to the length of the other."""
-    a, b = sorted((np.frombuffer(x, np.uint64) for x in (a, b)), key=len)
-    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum(dtype=np.int64))
+def wide_distances(wide: list[bytes | None], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Bits in which the wide sketches of rows ``a[i]`` and ``b[i]`` differ.
+
+    The longer of two is folded to the other's length; pairs whose lengths are further
+    apart than one fold differ too much in size and get the largest distance.
+    """
+    size = np.array([len(w or b"") for w in wide])
+    out = np.full(len(a), np.iinfo(np.int64).max)
+    short, long = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+    for length in np.unique(short):
+        at = np.flatnonzero((short == length) & (long <= 2 * length))
+        rows, place = np.unique(np.concatenate([a[at], b[at]]), return_inverse=True)
+        folded = [np.frombuffer(wide[i], np.uint64).reshape(-1, length // 8) for i in rows]
+        table = np.array([np.bitwise_xor.reduce(f, axis=0) for f in folded])
+        left, right = place[:len(at)], place[len(at):]
+        for i in range(0, len(at), 1024):
+            part = slice(i, i + 1024)
+            out[at[part]] = np.bitwise_count(table[left[part]] ^ table[right[part]]).sum(1, dtype=np.int64)
+    return out
 
 
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -129,13 +144,15 @@ def close_sketches(table: pa.Table, percent: int) -> pa.RecordBatch:
     """Trees over the sets of a part that their short sketches don't tell apart."""
     part, ids, n = (table.column(c).to_numpy() for c in ("part", "id", "n"))
     short = np.frombuffer(b"".join(table.column("short").to_pylist()), np.uint64).reshape(-1, SHORT)
-    wide, parent = table.column("wide"), np.arange(len(part))
+    wide, parent = table.column("wide").to_pylist(), np.arange(len(part))
     for a, b in neighbours(part):
         near = np.bitwise_count(short[a] ^ short[b]).sum(1, dtype=np.int64) <= most_different(n[a] + n[b], percent)
         a, b = a[near], b[near]
         sure = np.minimum(n[a], n[b]) <= LONG
-        for i in np.flatnonzero(~sure):  # pairs of large sets that the short sketch lets pass
-            sure[i] = wide_distance(wide[a[i]].as_py(), wide[b[i]].as_py()) <= most_different(n[a[i]] + n[b[i]], percent)
+        large = np.flatnonzero(~sure)  # pairs of large sets that the short sketch lets pass
+        if len(large):
+            x, y = a[large], b[large]
+            sure[large] = wide_distances(wide, x, y) <= most_different(n[x] + n[y], percent)
         if sure.any():
             unite(parent, a[sure], b[sure])
     return edges(ids, parent)
