@@ -118,8 +118,8 @@ def test_kmeans_finds_planted_clusters_and_is_a_fixed_point(spark):
                                   "customer_id string, recency int, frequency bigint, monetary double, "
                                   "recency_z double, frequency_z double, monetary_z double")
     assigned = clustering.kmeans_segments(feats, k=4, restarts=3)
-    pdf = assigned.toPandas().merge(pd.DataFrame({"customer_id": [f"c{i}" for i in range(100)],
-                                                  "truth": np.repeat(np.arange(4), 25)}))
+    pdf = pd.DataFrame({"customer_id": [f"c{i}" for i in range(100)], "truth": np.repeat(np.arange(4), 25)}).merge(
+        assigned.toPandas(), on="customer_id")  # in the order of the points
     assert pdf.groupby("truth")["cluster"].nunique().max() == 1
     assert pdf["cluster"].nunique() == 4
     means = {c: pts[pdf.index[pdf.cluster == c]].mean(axis=0) for c in range(4)}
