@@ -62,8 +62,8 @@ def places(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nda
 def train(documents: DataFrame, target: DataFrame, vocabulary_size: int = 1 << 15) -> Models:
     """Count words and pairs of all documents, and of those whose ``doc_id`` is in ``target``."""
     spark = documents.sparkSession
-    commonest = word_counts(documents).orderBy(F.desc("n"), "word").limit(vocabulary_size).select("word").toPandas()
-    vocabulary = np.sort(commonest["word"].to_numpy(np.int64).view(np.uint64))
+    commonest = word_counts(documents).orderBy(F.desc("n"), "word").limit(vocabulary_size).select("word").toArrow()
+    vocabulary = np.sort(commonest.column("word").to_numpy().view(np.uint64))
     sent, size = spark.sparkContext.broadcast(vocabulary), len(vocabulary) + 2
     chosen = documents.select("doc_id", "text").join(target.select("doc_id", F.lit(True).alias("wanted")).distinct(), "doc_id", "left")
 
@@ -78,9 +78,10 @@ def train(documents: DataFrame, target: DataFrame, vocabulary_size: int = 1 << 1
         yield pa.record_batch([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])], ["at", "corpus", "target"])
 
     totals = chosen.select("text", "wanted").mapInArrow(run, "at long, corpus long, target long").groupBy("at").agg(
-        F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toPandas()  # at most one row for each counter
+        F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toArrow()  # at most one row for each counter
     counts = np.zeros((2, size + PAIRS), np.float32)
-    counts[:, totals["at"].to_numpy(np.int64)] = totals[["corpus", "target"]].to_numpy(np.float32).T
+    for row, name in enumerate(("corpus", "target")):
+        counts[row, totals.column("at").to_numpy()] = totals.column(name).to_numpy()
     return Models(vocabulary, counts[:, :size], counts[:, size:])
 
 
