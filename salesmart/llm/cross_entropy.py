@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.links import BITS, bit_filter
 from salesmart.llm.words import mix, slices, word_hashes
 
 PAIRS = 1 << 21  # counters for word pairs
@@ -59,29 +60,39 @@ def places(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nda
     return word, (mix(before.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64)) % np.uint64(PAIRS)).astype(np.int64), rows
 
 
+def labelled(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``doc_id`` is in ``ids``; a filter of fixed size keeps most others out of the join."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << BITS)).alias("bit")
+    sent = texts.sparkSession.sparkContext.broadcast(bit_filter(ids.select(place)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column("bit").to_numpy()
+            kept = sent.value[bit >> 5] >> (bit & 31).astype(np.uint32) & 1 == 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(kept))
+
+    return texts.select("doc_id", "text", place).mapInArrow(run, texts.schema).join(ids, "doc_id", "left_semi")
+
+
 def train(documents: DataFrame, target: DataFrame, vocabulary_size: int = 1 << 15) -> Models:
     """Count words and pairs of all documents, and of those whose ``doc_id`` is in ``target``."""
-    spark = documents.sparkSession
     commonest = word_counts(documents).orderBy(F.desc("n"), "word").limit(vocabulary_size).select("word").toArrow()
     vocabulary = np.sort(commonest.column("word").to_numpy().view(np.uint64))
-    sent, size = spark.sparkContext.broadcast(vocabulary), len(vocabulary) + 2
-    chosen = documents.select("doc_id", "text").join(target.select("doc_id", F.lit(True).alias("wanted")).distinct(), "doc_id", "left")
+    sent, size = documents.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary) + 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, size + PAIRS), np.int64)
+        counts = np.zeros(size + PAIRS, np.int64)
         for batch in slices(batches):
-            word, pair, rows = places(batch.column("text"), sent.value)
-            wanted = np.repeat(batch.column("wanted").fill_null(False).to_numpy(zero_copy_only=False), np.diff(rows))
-            for row, part in enumerate((slice(None), wanted)):
-                counts[row] += np.bincount(np.concatenate([word[part], pair[part] + size]), minlength=size + PAIRS)
-        used = np.flatnonzero(counts[0])
-        yield pa.record_batch([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])], ["at", "corpus", "target"])
-
-    totals = chosen.select("text", "wanted").mapInArrow(run, "at long, corpus long, target long").groupBy("at").agg(
-        F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toArrow()  # at most one row for each counter
+            word, pair, _ = places(batch.column("text"), sent.value)
+            counts += np.bincount(np.concatenate([word, pair + size]), minlength=size + PAIRS)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["at", "n"])
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counts = np.zeros((2, size + PAIRS), np.float32)
-    for row, name in enumerate(("corpus", "target")):
-        counts[row, totals.column("at").to_numpy()] = totals.column(name).to_numpy()
+    for row, part in enumerate((texts, labelled(texts, target.select(F.col("doc_id").cast("long"))))):
+        totals = part.select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        counts[row, totals.column("at").to_numpy()] = totals.column("n").to_numpy()  # at most one row for each counter
     return Models(vocabulary, counts[:, :size], counts[:, size:])
 
 

@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.links import stored
+from salesmart.llm.links import BITS, bit_filter, stored
 from salesmart.llm.words import factors, mix, slices, word_hashes
 
 MASKS = ("1110110011", "1101011101", "1011100111", "1100111011")
-BITS = 24  # the filter has 2 ** BITS bits
 STRETCH = 64  # words of a document that are looked at together
 AROUND = 128  # words kept on either side
 
@@ -58,16 +57,6 @@ def benchmark_words(benchmark: DataFrame) -> DataFrame:
         run, "item_id long, words array<long>, places array<long>, hashes array<long>, bits array<long>")
 
 
-def seed_filter(items: DataFrame) -> np.ndarray:
-    """The filter as bytes; its size does not depend on the benchmark's."""
-    words = items.select(F.explode("bits").alias("bit")).groupBy(F.shiftright("bit", 5).alias("at")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit").bitwiseAND(31).cast("int"))).alias("bits"))
-    out = np.zeros(1 << BITS - 5, np.uint32)
-    for at, bits in words.toLocalIterator():  # at most 2 ** (BITS - 5) rows
-        out[at] = bits
-    return out
-
-
 def likely_stretches(documents: DataFrame, bits: np.ndarray) -> DataFrame:
     """``doc_id, start, words, places, hashes``: stretches with seeds that pass the filter."""
     sent = documents.sparkSession.sparkContext.broadcast(bits)
@@ -127,7 +116,7 @@ def overlapping_items(documents: DataFrame, benchmark: DataFrame, percent: int =
     either side match nothing.
     """
     items = stored(benchmark_words(benchmark), "benchmark")
-    found = stored(likely_stretches(documents, seed_filter(items)), "stretches").withColumn("key", F.xxhash64("doc_id", "start", "words"))
+    found = stored(likely_stretches(documents, bit_filter(items.select(F.explode("bits").alias("bit")))), "stretches").withColumn("key", F.xxhash64("doc_id", "start", "words"))
     pairs = lambda df, *keep: df.select(*keep, F.explode(F.arrays_zip("places", "hashes")).alias("s"))
     ours = pairs(found, "key").select("key", F.col("s.places").alias("place"), F.col("s.hashes").alias("hash"))
     theirs = pairs(items, "item_id").select("item_id", F.col("s.places").alias("item_place"), F.col("s.hashes").alias("hash"))

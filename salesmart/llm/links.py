@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.session import ensure_checkpoint_dir, fresh_dir
 
 BLOCK = 2048  # rows of one group compared in one task, twice
+BITS = 24  # filters have 2 ** BITS bits
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -26,6 +27,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bit_filter(places: DataFrame) -> np.ndarray:
+    """A filter of fixed size, in words of 32 bits, with the bits set that the column ``bit`` names."""
+    words = places.groupBy(F.shiftright("bit", 5).alias("at")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit").bitwiseAND(31).cast("int"))).alias("bits")).toArrow()
+    out = np.zeros(1 << BITS - 5, np.uint32)
+    out[words.column("at").to_numpy()] = words.column("bits").to_numpy()  # at most one row for each word
+    return out
+
+
 def shared_groups(rows: DataFrame, key: str, ident: str) -> DataFrame:
     """Rows whose ``key`` occurs more than once, with ``part``: rows to compare have one in common."""
     sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
