@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.links import BITS, bit_filter
+from salesmart.llm.links import likely_members
 from salesmart.llm.words import mix, slices, word_hashes
 
 PAIRS = 1 << 21  # counters for word pairs
@@ -60,20 +60,6 @@ def places(column: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nda
     return word, (mix(before.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64)) % np.uint64(PAIRS)).astype(np.int64), rows
 
 
-def labelled(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``texts`` whose ``doc_id`` is in ``ids``; a filter of fixed size keeps most others out of the join."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << BITS)).alias("bit")
-    sent = texts.sparkSession.sparkContext.broadcast(bit_filter(ids.select(place)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bit = batch.column("bit").to_numpy()
-            kept = sent.value[bit >> 5] >> (bit & 31).astype(np.uint32) & 1 == 1
-            yield batch.select(["doc_id", "text"]).filter(pa.array(kept))
-
-    return texts.select("doc_id", "text", place).mapInArrow(run, texts.schema).join(ids, "doc_id", "left_semi")
-
-
 def train(documents: DataFrame, target: DataFrame, vocabulary_size: int = 1 << 15) -> Models:
     """Count words and pairs of all documents, and of those whose ``doc_id`` is in ``target``."""
     commonest = word_counts(documents).orderBy(F.desc("n"), "word").limit(vocabulary_size).select("word").toArrow()
@@ -90,7 +76,8 @@ def train(documents: DataFrame, target: DataFrame, vocabulary_size: int = 1 << 1
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     counts = np.zeros((2, size + PAIRS), np.float32)
-    for row, part in enumerate((texts, labelled(texts, target.select(F.col("doc_id").cast("long"))))):
+    ids = target.select(F.col("doc_id").cast("long"))
+    for row, part in enumerate((texts, likely_members(texts, ids, "doc_id").join(ids, "doc_id", "left_semi"))):
         totals = part.select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
         counts[row, totals.column("at").to_numpy()] = totals.column("n").to_numpy()  # at most one row for each counter
     return Models(vocabulary, counts[:, :size], counts[:, size:])

@@ -36,6 +36,20 @@ def bit_filter(places: DataFrame) -> np.ndarray:
     return out
 
 
+def likely_members(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key``, a long, may be in ``ids``; most others are left out, so that a join needn't shuffle them."""
+    place = F.pmod(F.xxhash64(key), F.lit(1 << BITS)).alias("_bit")
+    sent = rows.sparkSession.sparkContext.broadcast(bit_filter(ids.select(place.alias("bit"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column("_bit").to_numpy()
+            held = sent.value[bit >> 5] >> (bit & 31).astype(np.uint32) & 1 == 1
+            yield batch.drop_columns(["_bit"]).filter(pa.array(held))
+
+    return rows.select("*", place).mapInArrow(run, rows.schema)
+
+
 def shared_groups(rows: DataFrame, key: str, ident: str) -> DataFrame:
     """Rows whose ``key`` occurs more than once, with ``part``: rows to compare have one in common."""
     sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.decontamination import best_run
-from salesmart.llm.links import repeated_keys, stored
+from salesmart.llm.links import likely_members, repeated_keys, stored
 from salesmart.llm.words import mix, shingle_hashes, slices, word_hashes
 
 SIZE = 5  # words in a shingle
@@ -106,7 +106,8 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 80,
             yield pa.record_batch([*[batch.column(c) for c in ("id", "other", "doc", "a")], pa.array(
                 [values[x:y].view(np.int64) for x, y in zip(low, high)], pa.list_(pa.int64()))], ["id", "other", "doc", "a", "shingles"])
 
-    stretches = sides.join(texts.withColumnRenamed("id", "doc"), "doc").select("id", "other", "doc", "a", "b", "text").mapInArrow(
+    held = likely_members(texts.withColumnRenamed("id", "doc"), sides, "doc")
+    stretches = sides.join(held, "doc").select("id", "other", "doc", "a", "b", "text").mapInArrow(
         cut, "id long, other long, doc long, a long, shingles array<long>")
     ours, theirs = stretches.where("doc = id"), stretches.where("doc = other").select("id", "other", F.col("shingles").alias("theirs"))
 
