@@ -107,7 +107,7 @@ def close_lines(table: pa.Table, percent: int) -> pa.RecordBatch:
     short, held = short.view(np.uint64), [w or bytes(8 * WIDE) for w in table.column("wide").to_pylist()]
     wide, parent = np.frombuffer(b"".join(held), np.uint64).reshape(-1, WIDE), np.arange(len(part))
     loose = np.minimum(most_different(n + n * 100 // percent, percent), 255).astype(np.uint8)
-    for a, b in neighbours(part):
+    for a, b in neighbours(part, n, percent):
         near = np.bitwise_count(short[a] ^ short[b]) <= loose[a]
         a, b = a[near], b[near]
         if not len(a):
@@ -150,13 +150,13 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ranks, heavy = word_ranks(texts)
     lines = stored(describe_lines(texts, ranks, percent), "lines")
-    same = ["n", "f1", "f2"]
+    same = ["f1", "f2", "n"]  # sorts decide on the first: it differs most
     firsts = stored(lines.groupBy(*same).agg(F.min(F.struct("doc_id", "line")).alias("first"), *[
         F.first(c).alias(c) for c in ("short", "wide", "lead")]), "first-lines")
     keyed = firsts.select(F.col("f1").alias("id"), "n", "short", "wide", F.posexplode("lead").alias("place", "key"))
     common = F.call_function("shiftrightunsigned", "key", F.lit(16)) >= heavy
     parts = keyed.where(~common).withColumn("part", F.xxhash64("key")).unionByName(shared_groups(keyed.where(common), "key", "id"))
-    near = compare_parts(parts.drop("key"), lambda t: close_lines(t, percent), "a long, b long")
+    near = compare_parts(parts.drop("key"), lambda t: close_lines(t, percent), "a long, b long", order="n")
     clusters = components(near)
     members = clusters.select("id", "component").unionAll(clusters.select("component", "component")).distinct()
     parts = shared_groups(members, "component", "id").select("part", "id")

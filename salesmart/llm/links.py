@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.session import ensure_checkpoint_dir, fresh_dir
 
 BLOCK = 2048  # rows of one group compared in one task, twice
+PAIRS = 1 << 14  # pairs compared at a time, about
 BITS = 24  # filters have 2 ** BITS bits
 
 
@@ -84,8 +85,8 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, rows.schema)
 
 
-def compare_parts(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
-    """Call ``compare`` with tables of whole parts, ordered by ``part, id``."""
+def compare_parts(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], schema: str, order: str = "id") -> DataFrame:
+    """Call ``compare`` with tables of whole parts, ordered by ``part`` and ``order``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -99,7 +100,7 @@ def compare_parts(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch]
         if held:
             yield compare(pa.Table.from_batches(held))
 
-    return rows.repartition("part").sortWithinPartitions("part", "id").mapInArrow(run, schema)
+    return rows.repartition("part").sortWithinPartitions("part", order).mapInArrow(run, schema)
 
 
 def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -117,13 +118,20 @@ def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         np.minimum.at(parent, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
 
 
-def neighbours(part: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows of one part, by their distance; ``part`` is sorted."""
-    left = np.searchsorted(part, part, "right") - np.arange(len(part)) - 1  # rows of the part after each row
+def neighbours(part: np.ndarray, size: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one part whose set sizes allow a similarity of ``percent``, by their distance.
+
+    Rows are sorted by part and size, so those that a row can match directly follow it.
+    """
+    group, largest = np.cumsum(np.diff(part, prepend=part[:1]) != 0) << 40, (1 << 40) - 1
+    left = np.searchsorted(group | size, group | np.minimum(size * 100 // percent, largest), "right") - np.arange(len(part)) - 1
     first, step = np.flatnonzero(left), 1
     while len(first):
-        yield first, first + step
-        step += 1
+        steps = 1 + PAIRS // len(first)  # several distances at once where few rows are left
+        counts = np.minimum(left[first] - step + 1, steps)
+        a = np.repeat(first, counts)
+        yield a, a + step + np.arange(len(a)) - np.repeat(np.cumsum(counts) - counts, counts)
+        step += steps
         first = first[left[first] >= step]
 
 

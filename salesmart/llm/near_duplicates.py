@@ -145,7 +145,7 @@ def close_sketches(table: pa.Table, percent: int) -> pa.RecordBatch:
     part, ids, n = (table.column(c).to_numpy() for c in ("part", "id", "n"))
     short = np.frombuffer(b"".join(table.column("short").to_pylist()), np.uint64).reshape(-1, SHORT)
     wide, parent = table.column("wide").to_pylist(), np.arange(len(part))
-    for a, b in neighbours(part):
+    for a, b in neighbours(part, n, percent):
         near = np.bitwise_count(short[a] ^ short[b]).sum(1, dtype=np.int64) <= most_different(n[a] + n[b], percent)
         a, b = a[near], b[near]
         sure = np.minimum(n[a], n[b]) <= LONG
@@ -189,12 +189,12 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     rows = stored(sketches(texts, size, percent), "sketches")
     known = rows.where("n > 0 AND id IS NOT NULL")
-    same = stored(known.groupBy("n", "f1", "f2").agg(F.min("id").alias("first")), "sets")  # equal sets count once
-    firsts = known.join(same, ["n", "f1", "f2"]).where("id = first").dropDuplicates(["id"])
+    same = stored(known.groupBy("f1", "f2", "n").agg(F.min("id").alias("first")), "sets")  # equal sets count once
+    firsts = known.join(same, ["f1", "f2", "n"]).where("id = first").dropDuplicates(["id"])
     keyed = firsts.select(F.explode("keys").alias("key"), "id")
     shared = stored(repeated_keys(keyed, "key"), "shared-keys")
     groups = shared_groups(shared, "key", "id").join(known.select("id", "n", "short", "wide"), "id").select("part", "id", "n", "short", "wide")
-    near = compare_parts(groups, lambda t: close_sketches(t, percent), "a long, b long")
+    near = compare_parts(groups, lambda t: close_sketches(t, percent), "a long, b long", order="n")
     clusters = components(near)
     members = stored(clusters.select("id", "component").unionAll(clusters.select("component", "component")).distinct(), "clusters")
     parts = stored(shared_groups(members, "component", "id").select("part", "id"), "parts")
@@ -207,7 +207,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     linked = components(compare_parts(sets, lambda t: similar_sets(t, percent), "a long, b long"))
     named = same.join(linked.withColumnRenamed("id", "first"), "first", "left").select(
         "n", "f1", "f2", F.coalesce("component", "first").alias("component"))
-    found = rows.select("id", "n", "f1", "f2").join(named, ["n", "f1", "f2"], "left")
+    found = rows.select("id", "n", "f1", "f2").join(named, ["f1", "f2", "n"], "left")
     return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
 
