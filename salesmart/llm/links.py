@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.session import ensure_checkpoint_dir, fresh_dir
 
 BLOCK = 2048  # rows of one group compared in one task, twice
+SPREAD = 1 << 10  # tasks that the rows of a common key are dealt out to, at most
 PAIRS = 1 << 14  # pairs compared at a time, about
 BITS = 24  # filters have 2 ** BITS bits
 
@@ -62,8 +63,22 @@ def shared_groups(rows: DataFrame, key: str, ident: str) -> DataFrame:
             .drop("_size", "_blocks", "_other"))
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``key`` another row has too, found in one sorted pass that holds no group."""
+def spread(keys: np.ndarray) -> np.ndarray:
+    """0 for a key met once, 1 for the first row of a repeated key, and larger numbers in turn for its other rows."""
+    order = np.argsort(keys, kind="stable")
+    same = np.diff(keys[order], prepend=keys[order[:1]] + 1) == 0
+    again = np.append(same[1:], False) if len(keys) else same
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.where(same, 2 + np.arange(len(keys)) % SPREAD, again)
+    return out
+
+
+def repeated_keys(rows: DataFrame, key: str, turn: str | None = None) -> DataFrame:
+    """Rows whose ``key`` another row has too, found in one sorted pass that holds no group.
+
+    A column ``turn`` filled by ``spread`` tells what batches of rows know already: their other
+    rows of a repeated key are dealt out over all tasks, so that no key fills one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, last_repeats = None, False
         for batch in batches:
@@ -72,6 +87,8 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
             keys = batch.column(key).to_numpy()
             same = keys[1:] == keys[:-1]
             repeats = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+            if turn:
+                repeats |= batch.column(turn).to_numpy() > 0
             if last is not None:
                 if last.column(key)[0].as_py() == keys[0]:
                     repeats[0] = last_repeats = True
@@ -82,7 +99,8 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
         if last_repeats:
             yield last
 
-    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, rows.schema)
+    dealt = rows.repartition(key, F.greatest(turn, F.lit(1))) if turn else rows.repartition(key)
+    return dealt.sortWithinPartitions(key).mapInArrow(run, rows.schema)
 
 
 def compare_parts(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch], schema: str, order: str = "id") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.decontamination import best_run
-from salesmart.llm.links import likely_members, repeated_keys, stored
+from salesmart.llm.links import likely_members, repeated_keys, spread, stored
 from salesmart.llm.words import mix, shingle_hashes, slices, word_hashes
 
 SIZE = 5  # words in a shingle
@@ -54,7 +54,7 @@ def compact_windows(values: np.ndarray, rows: np.ndarray, length: int) -> tuple[
 
 
 def windows(documents: DataFrame, length: int, hashes: int) -> DataFrame:
-    """``key, id, at, low, high`` for each compact window of each document; places count shingles."""
+    """``key, id, at, low, high, turn`` for each compact window of each document; places count shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values, rows = shingle_hashes(*word_hashes(batch.column("text"), fold_case=True), SIZE)
@@ -63,9 +63,10 @@ def windows(documents: DataFrame, length: int, hashes: int) -> DataFrame:
                 at, low, high = compact_windows(turned, rows, length)
                 row = np.searchsorted(rows, at, "right") - 1
                 yield pa.record_batch([pa.array(turned[at].view(np.int64)), batch.column("id").take(pa.array(row)),
-                                       *[pa.array(x - rows[row]) for x in (at, low, high)]], ["key", "id", "at", "low", "high"])
+                                       *[pa.array(x - rows[row]) for x in (at, low, high)], pa.array(spread(turned[at]))],
+                                      ["key", "id", "at", "low", "high", "turn"])
 
-    return documents.mapInArrow(run, "key long, id long, at long, low long, high long")
+    return documents.mapInArrow(run, "key long, id long, at long, low long, high long, turn long")
 
 
 def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 80, hashes: int = 5, agreeing: int = 3) -> DataFrame:
@@ -83,8 +84,10 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 80,
     """
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
     length = words - SIZE + 1
-    shared = stored(repeated_keys(windows(texts, length, hashes), "key"), "windows")
-    first = shared.groupBy("key").agg(F.min(F.struct("id", "at", "low", "high")).alias("first"))
+    shared = stored(repeated_keys(windows(texts, length, hashes), "key", "turn").drop("turn"), "windows")
+    # Stored, so that the join may split common keys.
+    first = stored(shared.groupBy("key").agg(F.min(F.struct("id", "at", "low", "high")).alias("first"), F.max("id").alias("last"))
+                   .where("last > first.id").drop("last"), "first-windows")
     met = shared.join(first, "key").where("id > first.id")
     # Lined up on the shared shingle, the passage lies where both windows are.
     before = F.least(F.col("at") - F.col("low"), F.expr("first.at - first.low"))
