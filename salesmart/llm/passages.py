@@ -76,7 +76,7 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 80,
     Each window is compared with the window of the smallest ``doc_id`` that has the same
     smallest shingle, so a passage held by many documents costs one comparison for each.
     Two stretches repeat each other if ``percent`` percent or more of the later one's shingles
-    are in the other; windows of at least ``agreeing`` of the hash functions must meet. Returns
+    are in the other; only documents in which at least ``agreeing`` windows meet are compared. Returns
     ``doc_id, start, end`` (words, end exclusive), ``first_doc_id`` and ``shared``, the number of
     shingles in common, for the longest passage of each two documents. Null, blank and shorter
     texts have no passages; rows without an id take no part, and rows with one ``doc_id`` count
@@ -95,7 +95,7 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 80,
     spans = met.select("id", F.col("first.id").alias("other"), "key", (F.col("at") - before).alias("low"), (F.col("at") + after).alias("high"),
                        F.expr("first.at").alias("_at"), before.alias("_b"), after.alias("_a"))
     pairs = stored(spans.groupBy("id", "other").agg(
-        F.count_distinct("key").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.count("key").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"),
         F.min(F.col("_at") - F.col("_b")).alias("other_low"), F.max(F.col("_at") + F.col("_a")).alias("other_high"))
         .where(F.col("n") >= agreeing), "pairs")
     ends = F.array(F.struct(F.col("id").alias("doc"), F.col("low").alias("a"), F.col("high").alias("b")),
