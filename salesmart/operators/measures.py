@@ -111,12 +111,14 @@ def new_customers_by_month_category(sales: DataFrame, products: DataFrame) -> Da
 
 
 def customer_lifetime_value(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Mean revenue per buying customer by year and region (two-level aggregate)."""
-    lines = (sales.where(F.col("order_date").isNotNull())
-             .join(customers.select("customer_id", "region"), "customer_id", "left"))
-    per_customer = lines.groupBy(F.col("order_year").alias("year"), "region", "customer_id").agg(
-        F.sum(line_revenue()).alias("customer_revenue"))
-    out = per_customer.groupBy("year", "region").agg(
+    """Mean revenue per buying customer by year and region.
+
+    Lines are summed per customer and year before they meet the dimension, so a busy customer is a few rows there.
+    """
+    per_customer = sales.where(F.col("order_date").isNotNull()).groupBy(
+        F.col("order_year").alias("year"), "customer_id").agg(F.sum(line_revenue()).alias("customer_revenue"))
+    located = per_customer.join(customers.select("customer_id", "region"), "customer_id", "left")
+    out = located.groupBy("year", "region").agg(
         F.count(F.when(F.col("customer_revenue").isNotNull(), F.col("customer_id"))).alias(
             "buying_customers"),
         F.avg(F.col("customer_revenue").cast("double")).alias("lifetime_value"),

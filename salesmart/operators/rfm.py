@@ -54,9 +54,12 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
 
 
 def customer_rfm(sales: DataFrame, customers: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """RFM table of buying customers that exist in the customer dimension."""
-    known = sales.join(customers.select("customer_id"), "customer_id", "left_semi")
-    scored = rfm_scores(rfm_metrics(known, as_of_frame(sales, as_of)))
+    """RFM table of buying customers that exist in the customer dimension.
+
+    Lines are summed per customer before they meet the dimension, so a busy customer is one row there.
+    """
+    metrics = rfm_metrics(sales, as_of_frame(sales, as_of))
+    scored = rfm_scores(metrics.join(customers.select("customer_id"), "customer_id", "left_semi"))
     out = (scored.join(customers.select("customer_id", "customer_name", "region"), "customer_id")
            .withColumn("rfm_segment", rfm_segment(F.col("r_score"), F.col("f_score"),
                                                   F.col("m_score"))))

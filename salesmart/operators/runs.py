@@ -19,7 +19,7 @@ INCIDENT_TITLE = "Pipeline Failure Alert — "
 
 def run_time(c: Column) -> Column:
     """ISO-8601 UTC (``2024-01-31T10:00:00.123Z``) or the same with a space and no zone."""
-    return F.coalesce(F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]X")),
+    return F.coalesce(F.when(c.endswith("Z"), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSS]X"))),
                       F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss[.SSS]")))
 
 

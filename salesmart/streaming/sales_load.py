@@ -10,6 +10,8 @@ re-delivered files.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,7 +116,7 @@ def drop_alerts(daily: DataFrame, threshold: float = 0.15) -> DataFrame:
     prev = F.lag("revenue").over(Window.orderBy("order_date"))
     out = (days.withColumn("previous_revenue", prev)
            .where((F.col("previous_revenue") > 0)
-                  & (F.col("revenue") < F.col("previous_revenue") * F.lit(1 - threshold)))
+                  & (F.col("revenue") < F.col("previous_revenue") * F.lit(1 - Decimal(str(threshold)))))
            .withColumn("drop_pct", 1 - F.col("revenue").cast("double")
                        / F.col("previous_revenue").cast("double")))
     return conform(out, "order_date date, revenue decimal(25,2), previous_revenue decimal(25,2), "
