@@ -20,7 +20,7 @@ from salesmart.session import ensure_checkpoint_dir
 FEATURES = ("word_length", "symbols", "repeated_lines", "repeated_words")
 UNIT = 1000  # features are stored as whole thousandths
 BINS = 64  # steps of squared distance in each doubling
-FLOOR = 0.6  # deviation below which a feature never counts as unusual
+FLOOR = 0.3  # added spread of every feature: one repeated phrase or stray symbol is not unusual, also where most texts have none
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -163,7 +163,7 @@ def chi_square_quantile(tail: float, freedom: int) -> float:
     return low
 
 
-def quality_rules(documents: DataFrame, share: float = 0.75, tail: float = 1e-6,
+def quality_rules(documents: DataFrame, share: float = 0.75, tail: float = 1e-3,
                   shortest: int = 50, most_repeated: int = 50) -> DataFrame:
     """Statistics and verdict for every document.
 

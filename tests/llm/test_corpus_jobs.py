@@ -84,6 +84,21 @@ def test_text_quality(spark):
     assert [i for i, r in got.items() if not r.kept and not r.base_failed] == [len(texts)]
 
 
+def test_moderate_junk_is_rejected(spark):
+    rng = random.Random(12)
+    text = lambda n: [f"word{rng.randrange(10 ** 4)}" for _ in range(n)]
+    clean = [" ".join(text(rng.randrange(60, 300))) for _ in range(90)]
+    phrase = text(3)
+    clean += [" ".join([*text(150), *phrase, *text(50), *phrase, *text(150)]) for _ in range(3)]
+    # Junk made up for the test: a bar after every other word, signs after a third of the words, and a line said over again.
+    junk = [" | ".join(" ".join(text(2)) for _ in range(60)) for _ in range(3)]
+    junk += [" ".join(w + "$$$" * (i % 3 == 0) for i, w in enumerate(text(120))) for _ in range(3)]
+    junk += ["\n".join([*(" ".join(text(12)) for _ in range(12)), *["again and again"] * 5]) for _ in range(3)]
+    got = {r.doc_id: r for r in outliers.quality_rules(make_documents(spark, clean + junk)).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [i for i, r in sorted(got.items()) if not r.kept] == list(range(len(clean) + 1, len(clean + junk) + 1))
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     texts = odd_texts()[:10] + [sentence(rng, rng.randrange(1, 60)) for _ in range(400)]
