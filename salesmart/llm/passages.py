@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.decontamination import best_run
 from salesmart.llm.links import likely_members, repeated_keys, spread, stored
 from salesmart.llm.words import mix, shingle_hashes, slices, word_hashes
 
@@ -69,6 +68,25 @@ def windows(documents: DataFrame, length: int, hashes: int) -> DataFrame:
     return documents.mapInArrow(run, "key long, id long, at long, low long, high long, turn long")
 
 
+def dense_runs(held: np.ndarray, percent: int, least: int) -> list[tuple[int, int, int]]:
+    """Start, end and matches of every stretch of ``least`` places or more in which ``percent`` percent match.
+
+    Stretches are disjoint and as long as matches outweigh gaps: none gains by a longer or shorter end.
+    """
+    total = np.concatenate([[0], np.cumsum(np.where(held, 100 - percent, -percent))])
+    edge = np.flatnonzero(np.diff(np.concatenate([[False], held, [False]]).astype(np.int8)))
+    runs: list[tuple[int, int, int, int]] = []  # start, end and the totals there
+    for start, end, low, high in zip(edge[::2].tolist(), edge[1::2].tolist(), total[edge[::2]].tolist(), total[edge[1::2]].tolist()):
+        while True:
+            k = next((k for k in range(len(runs) - 1, -1, -1) if runs[k][2] < low), -1)
+            if k < 0 or runs[k][3] >= high:
+                break
+            start, low = runs[k][0], runs[k][2]  # the gap costs less than the earlier run is worth
+            del runs[k:]
+        runs.append((start, end, low, high))
+    return [(start, end, int(held[start:end].sum())) for start, end, _, _ in runs if end - start >= least]
+
+
 def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 80, hashes: int = 5, agreeing: int = 3) -> DataFrame:
     """Passages of ``words`` words or more that an earlier document has too.
 
@@ -78,7 +96,7 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 80,
     Two stretches repeat each other if ``percent`` percent or more of the later one's shingles
     are in the other; only documents in which at least ``agreeing`` windows meet are compared. Returns
     ``doc_id, start, end`` (words, end exclusive), ``first_doc_id`` and ``shared``, the number of
-    shingles in common, for the longest passage of each two documents. Null, blank and shorter
+    shingles in common, one row for every passage. Null, blank and shorter
     texts have no passages; rows without an id take no part, and rows with one ``doc_id`` count
     as one document.
     """
@@ -119,8 +137,7 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 80,
             out = []
             for doc, other, low, mine, their in zip(*(batch.column(c) for c in ("id", "other", "a", "shingles", "theirs"))):
                 held = np.isin(mine.values.to_numpy(), their.values.to_numpy())
-                start, end, matched = best_run(held, percent)
-                if end - start >= length:
+                for start, end, matched in dense_runs(held, percent, length):
                     out.append((doc.as_py(), low.as_py() + start, low.as_py() + end + SIZE - 1, other.as_py(), matched))
             columns = list(zip(*out)) or [[]] * 5
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end", "first_doc_id", "shared"])

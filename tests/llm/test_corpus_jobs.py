@@ -38,6 +38,21 @@ def test_repeated_passages(spark):
         assert abs(r.start - 120) <= 5 and abs(r.end - 190) <= 5
 
 
+def test_every_repeated_passage_is_returned(spark):
+    rng = random.Random(9)
+    text = lambda n: " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(n))
+    one, two, three = text(60), text(90), text(70)
+    texts = [" ".join([text(30), one, text(100), two, text(80), three]), " ".join([three, text(150), one, text(200), two, text(20)])]
+    got = passages.repeated_passages(make_documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.first_doc_id) for r in got) == [(2, 0, 70, 1), (2, 220, 280, 1), (2, 480, 570, 1)]
+
+
+def test_dense_runs():
+    runs = lambda marks, least: passages.dense_runs(np.array([m == "1" for m in marks]), 80, least)
+    assert runs("0111110111110000000111110", 5) == [(1, 12, 10), (19, 24, 5)]
+    assert runs("0111110111110000000111110", 6) == [(1, 12, 10)] and runs("", 1) == runs("000", 1) == []
+
+
 def plain_secrets(text: str | None) -> list[tuple[int, int, int]]:
     out = []
     for rank, rule in enumerate(secrets.RULES):
