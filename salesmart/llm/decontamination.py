@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from salesmart.llm.links import BITS, bit_filter, stored
 from salesmart.llm.words import factors, mix, slices, word_hashes
 
-MASKS = ("1110110011", "1101011101", "1011100111", "1100111011")
+# Together they meet every stretch of ten words or more of which four fifths agree, wherever the others stand.
+MASKS = ("110101011", "1101111", "111111", "11110011", "110011011")
 STRETCH = 64  # words of a document that are looked at together
 AROUND = 128  # words kept on either side
 

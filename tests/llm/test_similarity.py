@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -93,6 +94,25 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontamination.overlapping_items(documents, benchmark.limit(0)).count() == 0
 
 
+def test_masks_meet_every_pattern_of_replaced_words():
+    for length in range(10, 21):
+        fits = [{at + k for k, mark in enumerate(mask) if mark == "1"}
+                for mask in decontamination.MASKS for at in range(length - len(mask) + 1)]
+        missed = [p for p in combinations(range(length), length // 5) if not any(f.isdisjoint(p) for f in fits)]
+        assert not missed, (length, len(missed))
+
+
+def test_short_items_with_replaced_words_in_the_middle(spark):
+    rng = random.Random(11)
+    text = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    items, texts = [text(n) for n in (10, 15, 16, 20)], []
+    for item, places in zip(items, ((2, 6), (5, 7, 9), (6, 8, 9), (3, 7, 11, 15))):
+        texts.append(" ".join([*text(40), *("changed" if k in places else w for k, w in enumerate(item)), *text(40)]))
+    benchmark = spark.createDataFrame([(i + 1, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    got = decontamination.overlapping_items(make_documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
 def test_empty_tables(spark):
     empty = make_documents(spark, ["x"]).limit(0)
     assert near_duplicates.near_duplicates(empty).count() == 0
