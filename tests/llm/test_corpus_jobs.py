@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm import cross_entropy, licenses, mixing, outliers, passages, secrets, toxicity
-from tests.llm.corpus import WORD, make_documents, odd_texts, sentence
+from tests.llm.corpus import WORD, fold, make_documents, odd_texts, sentence
 
 
 def test_compact_windows_are_widest():
@@ -175,6 +177,33 @@ def test_cross_entropy_prefers_the_target(spark):
     assert min(got[i] for i in range(43, 73)) > 0 > max(got[i] for i in range(73, 133))
 
 
+@pytest.mark.parametrize("common", [1e-6, 0.01])
+def test_cross_entropy_counts_every_word(spark, monkeypatch, common):
+    monkeypatch.setattr(cross_entropy, "COMMON", common)
+    rng = random.Random(10)
+    texts = odd_texts() + [" ".join(f"w{rng.randrange(40_000)}" for _ in range(2000)) for _ in range(40)]
+    documents, target = make_documents(spark, texts), set(range(13, 23))
+    new = [*texts[10:16], "never seen words", f"{texts[20]} unseen"]
+    pairs, words, before = ([Counter(), Counter()] for _ in range(3))
+    split = lambda t: (lambda w: list(zip([None, *w], w)))(WORD.findall(fold(t)))
+    for i, text in enumerate(texts):
+        for model in (0, 1) if i + 1 in target else (0,):
+            for a, b in split(text):
+                pairs[model][a, b] += 1
+                words[model][b] += 1
+                before[model][a] += 1
+
+    def chance(m, a, b):
+        share = (words[m][b] + 1) / (words[m].total() + len(words[0]) + 1)
+        return (pairs[m][a, b] + cross_entropy.PRIOR * share) / (before[m][a] + cross_entropy.PRIOR)
+
+    models = cross_entropy.train(documents, documents.where("doc_id BETWEEN 13 AND 22").select("doc_id"))
+    got = {r.doc_id: r for r in cross_entropy.cross_entropy_difference(make_documents(spark, new), models).collect()}
+    for i, text in enumerate(new):
+        gains = [np.log(chance(1, a, b) / chance(0, a, b)) for a, b in split(text)]
+        assert got[i + 1].n_words == len(gains) and abs(got[i + 1].score - sum(gains) / max(1, len(gains))) < 1e-9
+
+
 def test_operators_accept_empty_tables(spark):
     empty = make_documents(spark, ["x"]).where(F.lit(False))
     for run in (mixing.plan_mix, outliers.quality_rules, secrets.scan_secrets, licenses.find_licenses, passages.repeated_passages):
