@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.outliers import let
@@ -25,36 +27,64 @@ TEMPLATES = (
                 "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+            "following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                 "option) any later version."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                 "option) any later version."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
 
 def word_pairs(text: Column) -> Column:
-    """Distinct pairs of neighbouring words, in lower case and without punctuation."""
+    """Pairs of neighbouring words in their order, in lower case and without punctuation."""
     words = F.array_remove(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), "")
-    return let(words, lambda w: F.when(F.size(w) > 1, F.array_distinct(F.zip_with(
-        F.slice(w, F.lit(1), F.size(w) - 1), F.slice(w, F.lit(2), F.size(w) - 1), lambda a, b: F.concat_ws(" ", a, b))))
+    return let(words, lambda w: F.when(F.size(w) > 1, F.zip_with(
+        F.slice(w, F.lit(1), F.size(w) - 1), F.slice(w, F.lit(2), F.size(w) - 1), lambda a, b: F.concat_ws(" ", a, b)))
         .otherwise(F.array().cast("array<string>")))
 
 
 def find_licenses(documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """Licences that documents state: ``doc_id, license, similarity``, one row for each pair.
 
-    Takes ``doc_id, text``; other columns are ignored. Every line, every paragraph between
-    blank lines and the whole text is compared with the templates by the Dice coefficient of
-    their word pairs; the best similarity counts if it is ``least`` or more. A template is
-    compared only with passages whose number of pairs allows that. Null and blank texts, and
-    passages of one word, match nothing; repeated rows of a ``doc_id`` give one row.
+    Takes ``doc_id, text``; other columns are ignored. A notice may stand anywhere, also inside
+    a longer line: every stretch that begins and ends with word pairs of a template is compared
+    with it by the Dice coefficient of their pairs, and the best similarity counts if it is
+    ``least`` or more. Where stretches of several licences overlap, the most similar one counts.
+    Null and blank texts match nothing; repeated rows of a ``doc_id`` give one row.
     """
-    spark = documents.sparkSession
-    known = spark.createDataFrame(list(templates), "license string, notice string").select(
-        "license", word_pairs(F.col("notice")).alias("theirs")).withColumn("m", F.size("theirs"))
-    low, high = F.ceil(F.col("m") * least / (2 - least)), F.floor(F.col("m") * (2 - least) / least)
-    by_size = known.withColumn("n", F.explode(F.sequence(low.cast("int"), high.cast("int"))))
-    text = F.col("text")
-    passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, "\n[\\x20\\x09-\\x0D]*\n"), F.array(text)))
-    ours = documents.select("doc_id", F.explode(passages).alias("passage")).select(
-        "doc_id", word_pairs(F.col("passage")).alias("ours")).withColumn("n", F.size("ours"))
-    shared = 2.0 * F.size(F.array_intersect("ours", "theirs")) / (F.col("n") + F.col("m"))
-    return (ours.join(F.broadcast(by_size), "n")  # a few rows for each template
-            .select("doc_id", "license", shared.alias("similarity")).where(F.col("similarity") >= least)
-            .groupBy("doc_id", "license").agg(F.max("similarity").alias("similarity")))
+    known = documents.sparkSession.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, license string, notice string")
+    theirs = known.select("template", "license", F.array_distinct(word_pairs(F.col("notice"))).alias("pairs")).select(
+        "template", "license", F.size("pairs").alias("m"), F.explode("pairs").alias("pair"))
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", word_pairs(F.col("text")).alias("pairs"))
+    ours = texts.select("row", "doc_id", F.posexplode("pairs").alias("at", "pair"))
+    hits = ours.join(F.broadcast(theirs), "pair")  # a few rows for each template
+    # A similar stretch is at most (2 - least) / least times as long as its template, besides pairs said again.
+    near = Window.partitionBy("row", "template").orderBy(F.col("at") / F.col("m")).rangeBetween(-math.ceil((2 - least) / least), 0)
+    ends = hits.select("row", "doc_id", "license", "m", "at", F.collect_list(F.struct("at", "pair")).over(near).alias("held")).where(
+        F.size("held") >= F.col("m") * least / (2 - least))
+
+    def stretch(first: Column, i: Column) -> Column:
+        part = F.slice("held", i + 1, F.size("held") - i)
+        shared = F.size(F.array_distinct(F.transform(part, lambda x: x["pair"])))
+        length = F.col("at") - first["at"] + 1 - F.size(part) + shared  # pairs said again count once
+        return F.struct((2.0 * shared / (F.col("m") + length)).alias("similarity"), first["at"].alias("start"))
+
+    found = ends.select("row", "doc_id", "license", "at", F.array_max(F.transform("held", stretch)).alias("best")).where(
+        F.col("best.similarity") >= least)
+    rows = found.groupBy("row", "doc_id").agg(F.collect_list(F.struct("license", "best.similarity", "best.start", F.col("at").alias("end"))).alias("all"))
+    beaten = lambda x: F.exists("all", lambda y: (y["similarity"] > x["similarity"]) & (y["license"] != x["license"])
+                                & (y["start"] <= x["end"]) & (x["start"] <= y["end"]))
+    return rows.select("doc_id", F.explode(F.filter("all", lambda x: ~beaten(x))).alias("x")).groupBy(
+        "doc_id", F.col("x.license").alias("license")).agg(F.max("x.similarity").alias("similarity"))

@@ -166,6 +166,14 @@ def test_licenses(spark):
     assert sorted((r.doc_id, r.license) for r in got) == [(13, "MIT"), (14, "Apache-2.0"), (15, "MIT")]
 
 
+def test_licenses_inside_longer_lines(spark):
+    texts = ["This project is released under the MIT License, see LICENSE for details", "the license of the work is the work of the license"]
+    texts += [f"Some words before it. {notice} And some words after it, on the same line." for _, notice in licenses.TEMPLATES]
+    got = licenses.find_licenses(make_documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(1, "MIT")] + [(i + 3, name) for i, (name, _) in enumerate(licenses.TEMPLATES)]
+    assert all(r.similarity == 1 for r in got)
+
+
 def test_cross_entropy_prefers_the_target(spark):
     rng = random.Random(8)
     kind = lambda letter: " ".join(f"the {letter}{rng.randrange(30)}" for _ in range(50))
