@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.session import ensure_checkpoint_dir, fresh_dir
 
 BLOCK = 2048  # rows of one group compared in one task, twice
+WEIGHT = 1 << 22  # elements of the sets of a block, about
 SPREAD = 1 << 10  # tasks that the rows of a common key are dealt out to, at most
 PAIRS = 1 << 14  # pairs compared at a time, about
 BITS = 24  # filters have 2 ** BITS bits
@@ -121,6 +122,37 @@ def compare_parts(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch]
     return rows.repartition("part").sortWithinPartitions("part", order).mapInArrow(run, schema)
 
 
+def link_groups(rows: DataFrame, attach: Callable[[DataFrame], DataFrame], compare: Callable[[pa.Table], pa.RecordBatch],
+                order: str = "id") -> DataFrame:
+    """Links ``a, b`` that connect all similar rows of each ``key``, also in groups of any size.
+
+    Takes ``key, id, weight``. ``attach`` adds to ``part, id`` what ``compare`` needs.
+    Large groups are cut into blocks by number and weight of rows. First each block is compared
+    within itself. Of a group of near copies, this links nearly all rows; then only the rows
+    outside the group's largest component have to meet all blocks.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("weight") / WEIGHT))
+    groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("size"), blocks.alias("blocks")).where("size > 1")
+    shared = stored(rows.join(groups, "key"), "shared-keys")
+    place = lambda n: F.pmod(F.xxhash64("id", "key"), F.col(n))
+    within = compare_parts(attach(shared.select(F.xxhash64("key", place("blocks")).alias("part"), "id")), compare, "a long, b long", order)
+    large = shared.where("blocks > 1")
+    if large.isEmpty():
+        return within
+    within = stored(within, "links-in-blocks")
+    named = stored(large.join(components(within), "id", "left").withColumn("component", F.coalesce("component", "id")), "large-groups")
+    parts = named.groupBy("key", "component").agg(F.count(F.lit(1)).alias("rows"), blocks.alias("filled"))
+    main = parts.groupBy("key").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.sum("filled").alias("all"),
+                                    F.max_by("filled", F.struct("rows", "component")).alias("most"))
+    apart = named.join(main.withColumn("others", F.col("all") - F.col("most")).where("others > 0"), "key")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    met = apart.withColumn("other", every("others")).select(F.xxhash64("key", place("blocks"), "other").alias("part"), "id")
+    outside = apart.where("component != main").withColumn("block", every("blocks")).select(
+        F.xxhash64("key", "block", place("others")).alias("part"), "id")
+    return within.unionAll(compare_parts(attach(met.unionAll(outside).distinct()), compare, "a long, b long", order))
+
+
 def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Merge the trees of ``a[i]`` and ``b[i]``; each row of ``parent`` then names its smallest member."""
     while True:
