@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import (
     cross_entropy as models, decontamination, licenses, lines, mixing, near_duplicates as duplicates, outliers, passages,
-    secrets, toxicity)
+    prefix_trie, secrets, set_sketches, toxicity)
+from salesmart.llm.digests import joined_sha256
+from salesmart.llm.links import stored
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -57,6 +59,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return duplicates.near_duplicates(read(spark, root, "documents"), size=3, percent=90)
 
 
+def near_duplicate_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their two-word shingles, and which one of each to keep."""
+    return set_sketches.near_duplicates(read(spark, root, "documents"), size=2, percent=80)
+
+
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Which lines of each document repeat an earlier line of the corpus."""
     documents = read(spark, root, "documents")
@@ -85,3 +92,17 @@ def cross_entropy(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too."""
     return passages.repeated_passages(read(spark, root, "documents"))
+
+
+def prefix_trie_report(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Nodes of the prefix trie of conversations, with a digest of the conversations that end at each.
+
+    ``ids`` may name conversations without turns.
+    """
+    paths = stored(prefix_trie.conversation_paths(turns, ids), "conversation-paths")
+    nodes = prefix_trie.prefix_nodes(paths)
+    # Up to 4,096 ids a row: many conversations that end at one node make few rows.
+    ended = paths.groupBy("end", F.floor(F.col("conv_id") / 4096).alias("block")).agg(
+        F.array_join(F.sort_array(F.collect_list("conv_id")), ",").alias("ids"))
+    found = joined_sha256(ended, "end", "block", "ids", ",")
+    return nodes.join(found, "end", "left").select(*nodes.columns[:-1], F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
