@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import (
     cross_entropy as models, decontamination, licenses, lines, mixing, near_duplicates as duplicates, outliers, passages,
-    prefix_trie, secrets, set_sketches, toxicity)
+    prefix_trie, secrets, set_sketches, toxicity, turn_repair)
 from salesmart.llm.digests import joined_sha256
 from salesmart.llm.links import stored
 
@@ -106,3 +106,17 @@ def prefix_trie_report(turns: DataFrame, ids: DataFrame | None = None) -> DataFr
         F.array_join(F.sort_array(F.collect_list("conv_id")), ",").alias("ids"))
     found = joined_sha256(ended, "end", "block", "ids", ",")
     return nodes.join(found, "end", "left").select(*nodes.columns[:-1], F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def conversation_repair_report(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text of every conversation in ``ids``.
+
+    A conversation without turns has no faults and needs no edits.
+    """
+    plan = stored(turn_repair.plan_repairs(turns), "repairs")
+    lines = turn_repair.repaired_turns(turns, plan).select("conv_id", "turn", F.concat("role", F.lit(":"), "text").alias("line"))
+    digests = joined_sha256(lines, "conv_id", "turn", "line", "\n")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return ids.select("conv_id").distinct().join(plan, "conv_id", "left").join(digests, "conv_id", "left").select(
+        "conv_id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
