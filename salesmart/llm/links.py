@@ -124,33 +124,38 @@ def compare_parts(rows: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch]
 
 def link_groups(rows: DataFrame, attach: Callable[[DataFrame], DataFrame], compare: Callable[[pa.Table], pa.RecordBatch],
                 order: str = "id") -> DataFrame:
-    """Links ``a, b`` that connect all similar rows of each ``key``, also in groups of any size.
+    """Links ``a, b`` that connect all similar rows of each group, whatever its size.
 
-    Takes ``key, id, weight``. ``attach`` adds to ``part, id`` what ``compare`` needs.
-    Large groups are cut into blocks by number and weight of rows. First each block is compared
-    within itself. Of a group of near copies, this links nearly all rows; then only the rows
-    outside the group's largest component have to meet all blocks.
+    Takes ``first, id, weight``: a group is named by its smallest id. ``attach`` adds to
+    ``part, id`` what ``compare`` needs. Large groups are cut into blocks by number and weight
+    of rows. At first each block is compared within itself and with the group's first row. In a
+    group of near copies this links nearly all rows; then only the rows outside the group's
+    largest cluster have to meet all blocks.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
-    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("weight") / WEIGHT))
-    groups = rows.groupBy("key").agg(F.count(F.lit(1)).alias("size"), blocks.alias("blocks")).where("size > 1")
-    shared = stored(rows.join(groups, "key"), "shared-keys")
-    place = lambda n: F.pmod(F.xxhash64("id", "key"), F.col(n))
-    within = compare_parts(attach(shared.select(F.xxhash64("key", place("blocks")).alias("part"), "id")), compare, "a long, b long", order)
-    large = shared.where("blocks > 1")
+    count = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("weight") / WEIGHT))
+    groups = rows.groupBy("first").agg(F.count(F.lit(1)).alias("size"), count.alias("blocks")).where("size > 1")
+    grouped = stored(rows.join(groups, "first"), "groups")
+    place, every = lambda n: F.pmod(F.xxhash64("id", "first"), F.col(n)), lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    blocks = F.explode(F.when(F.col("id") == F.col("first"), every("blocks")).otherwise(F.array(place("blocks"))))
+    parts = grouped.select("first", "id", blocks.alias("block")).select(F.xxhash64("first", "block").alias("part"), "id")
+    within = compare_parts(attach(parts), compare, "a long, b long", order)
+    large = grouped.where("blocks > 1")
     if large.isEmpty():
         return within
     within = stored(within, "links-in-blocks")
-    named = stored(large.join(components(within), "id", "left").withColumn("component", F.coalesce("component", "id")), "large-groups")
-    parts = named.groupBy("key", "component").agg(F.count(F.lit(1)).alias("rows"), blocks.alias("filled"))
-    main = parts.groupBy("key").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.sum("filled").alias("all"),
-                                    F.max_by("filled", F.struct("rows", "component")).alias("most"))
-    apart = named.join(main.withColumn("others", F.col("all") - F.col("most")).where("others > 0"), "key")
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    met = apart.withColumn("other", every("others")).select(F.xxhash64("key", place("blocks"), "other").alias("part"), "id")
-    outside = apart.where("component != main").withColumn("block", every("blocks")).select(
-        F.xxhash64("key", "block", place("others")).alias("part"), "id")
-    return within.unionAll(compare_parts(attach(met.unionAll(outside).distinct()), compare, "a long, b long", order))
+    lowest = within.groupBy("b").agg(F.least(F.min("a"), F.col("b")).alias("cluster"))  # b is the top of a tree
+    clusters = within.unionAll(within.select("b", "b")).join(lowest, "b").groupBy(F.col("a").alias("id")).agg(F.min("cluster").alias("cluster"))
+    named = stored(large.join(clusters, "id", "left").withColumn("cluster", F.coalesce("cluster", "id")), "clusters-of-groups")
+    sizes = named.groupBy("first", "cluster").agg(F.count(F.lit(1)).alias("rows"), F.sum("weight").alias("weight"))
+    largest = F.struct("rows", "weight", "cluster")
+    outside = lambda total, most: F.sum(total) - F.max(largest)[most]
+    main = sizes.groupBy("first").agg(F.max(largest)["cluster"].alias("main"), F.greatest(
+        F.ceil(outside("rows", "rows") / BLOCK), F.ceil(outside("weight", "weight") / WEIGHT)).alias("others"))
+    apart = named.join(main.where("others > 0"), "first")
+    met = apart.withColumn("other", F.explode(every("others"))).select(F.xxhash64("first", place("blocks"), "other").alias("part"), "id")
+    strangers = apart.where("cluster != main").withColumn("block", F.explode(every("blocks"))).select(
+        F.xxhash64("first", "block", place("others")).alias("part"), "id")
+    return within.unionAll(compare_parts(attach(met.unionAll(strangers).distinct()), compare, "a long, b long", order))
 
 
 def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

@@ -155,11 +155,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     known = rows.where("n > 0 AND id IS NOT NULL")
     same = stored(known.groupBy("f1", "f2", "n").agg(F.min("id").alias("id")), "distinct-sets")  # equal sets count once
     firsts = known.join(same, ["id", "f1", "f2", "n"], "left_semi").dropDuplicates(["id"])
-    bands = firsts.select(F.explode("keys").alias("key"), "id", F.lit(REGISTERS).alias("weight"))
-    near = link_groups(bands, lambda parts: parts.join(known.select("id", "n", "sketch").dropDuplicates(["id"]), "id"),
+    bands = firsts.select(F.explode("keys").alias("key"), "id")
+    shared = bands.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    groups = bands.join(shared, "key").select("first", "id", F.lit(REGISTERS).alias("weight")).distinct()  # copies share many bands, but few first ones
+    near = link_groups(groups, lambda parts: parts.join(known.select("id", "n", "sketch").dropDuplicates(["id"]), "id"),
                        lambda t: close_sketches(t, percent), order="n")
     clusters = components(near)
-    members = clusters.unionAll(clusters.select("component", "component")).distinct().withColumnRenamed("component", "key")
+    members = clusters.unionAll(clusters.select("component", "component")).distinct().withColumnRenamed("component", "first")
 
     def sets(parts: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
