@@ -144,3 +144,56 @@ def test_compaction_keeps_the_fact_and_later_batches_merge(spark, workdir):
     _split_by_month(raw.where(~cut), "landed_at", os.path.join(landing, "later"))
     final = sales_load.incremental_sales_load(spark, landing, table, ckpt)
     assert_same_rows(final, [tuple(r) for r in cleaning.clean_sales(raw).collect()])
+
+
+def _waiting(spark, ckpt):
+    return {r.key.po_number for r in spark.read.format("statestore").load(ckpt).collect()}
+
+
+def test_approvals_end_by_the_clock_and_release_their_state(spark, workdir):
+    from decimal import Decimal
+    t = dt.datetime(2025, 3, 1, 9)
+    day = 24 * 60
+    # made-up people and requests for the test
+    directory = spark.createDataFrame([("req@x.example", "Req", "mgr@x.example", "dir@x.example", "VP@x.example", "Read", None)],
+                                      schemas.STAFF_DIRECTORY)
+
+    def land(orders, answers, name):
+        rows = [(n, ("req@x.example", "R"), "V", Decimal(amount), "d", "Pending", None, None, t + dt.timedelta(minutes=m))
+                for n, amount, m in orders]
+        _land(spark.createDataFrame(rows, schemas.PURCHASE_ORDERS), os.path.join(workdir, "orders"), name)
+        rows = [(n, f"{who}@x.example", outcome, "", t + dt.timedelta(minutes=m)) for n, who, outcome, m in answers]
+        _land(spark.createDataFrame(rows, schemas.APPROVAL_RESPONSES), os.path.join(workdir, "answers"), name)
+
+    def run(job, name):
+        ckpt = os.path.join(workdir, f"{name}-ckpt")
+        got = job(spark, os.path.join(workdir, "orders"), os.path.join(workdir, "answers"), directory, os.path.join(workdir, name), ckpt)
+        return got.collect(), _waiting(spark, ckpt)
+
+    def timeouts():
+        rows, waiting = run(approval_stream.approval_timeouts_stream, "timeouts")
+        assert all(r.escalate_to == "vp@x.example" for r in rows)
+        return sorted((r.po_number, r.approver_email[:3], (r.timed_out_at - t).total_seconds() / 60) for r in rows), waiting
+
+    def decisions():
+        rows, waiting = run(approval_stream.approval_stream, "decisions")
+        return {r.po_number: (r.status, r.approval_date and (r.approval_date - t).total_seconds() / 60) for r in rows}, waiting
+
+    land([("P1", "9000.00", 0), ("P2", "9000.00", 0), ("P3", "10.00", 0), ("P4", "10.00", 5 * day)],
+         [("P1", "mgr", "Approve", 9), ("P2", "mgr", "Reject", 9), ("P5", "mgr", "Approve", 5 * day)], "a")
+    assert timeouts() == ([], {"P1", "P2", "P3", "P4", "P5"})
+    assert decisions() == ({"P1": ("Pending", None), "P2": ("Rejected", 9), "P3": ("Pending", None), "P4": ("Pending", None)},
+                           {"P1", "P2", "P3", "P4", "P5"})
+    # P3 is answered on its deadline, which is too late; P5 turns up after its answer
+    land([("P5", "10.00", 5 * day + 1)], [("P3", "mgr", "Approve", 7 * day), ("P1", "dir", "Approve", 11 * day)], "b")
+    want = [("P1", "dir", 7 * day), ("P3", "mgr", 7 * day)]
+    assert timeouts() == (want, {"P4", "P5"})
+    assert decisions() == ({"P1": ("Approved", 11 * day), "P2": ("Rejected", 9), "P3": ("Approved", 7 * day), "P4": ("Pending", None),
+                            "P5": ("Approved", 5 * day)}, {"P1", "P3", "P4", "P5"})
+    # a request delivered again long after changes nothing
+    land([("P1", "9000.00", 0), ("P6", "10.00", 30 * day)], [], "c")
+    want += [("P4", "mgr", 12 * day)]
+    assert timeouts() == (want, {"P6"})
+    got, waiting = decisions()
+    assert got["P1"] == ("Approved", 11 * day) and got["P6"] == ("Pending", None) and waiting >= {"P4", "P6"} and "P3" not in waiting
+    assert timeouts() == (want, {"P6"})
