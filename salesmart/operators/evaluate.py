@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import div0
 from salesmart.operators import measures as m
 from salesmart.operators import security
+from salesmart.operators.context_measures import context_values, filtered
 
 CUSTOMER_ATTRS = ("customer_name", "segment", "region", "country")
 PRODUCT_ATTRS = ("product_name", "category", "sub_category", "price_tier")
 REP_ATTRS = ("sales_rep",)
-DATE_ATTRS = ("year", "quarter", "month", "month_name", "fiscal_year", "fiscal_quarter")
+DATE_ATTRS = ("full_date", "year", "quarter", "month", "month_name", "fiscal_year", "fiscal_quarter")
 SALES_ATTRS = ("channel", "payment_method", "customer_id", "product_id", "rep_id")
 TARGET_KEYS = ("year", "quarter", "month", "region", "category")
 
@@ -52,12 +53,30 @@ def _sales_aggs() -> dict[str, Column]:
     }
 
 
+def _or0(name: str) -> Column:
+    """A base value; 0 where a cell has none."""
+    return F.coalesce(F.col(name), F.lit(0))
+
+
+def _achieved() -> Column:
+    return div0(_or0("_revenue"), F.col("_target"))
+
+
+def _margin() -> Column:
+    """Lines without a known cost count as costing nothing."""
+    return div0(F.col("_revenue") - _or0("_cost"), F.col("_revenue"))
+
+
+def _growth(before: str) -> Column:
+    return div0(_or0("_revenue") - _or0(before), F.col(before))
+
+
 # Measure name → (base aggregates it needs, expression over them).
 MEASURES: dict[str, tuple[tuple[str, ...], object]] = {
     "Total Revenue": (("_revenue",), lambda: F.col("_revenue")),
     "Total Cost": (("_cost",), lambda: F.col("_cost")),
-    "Gross Profit": (("_revenue", "_cost"), lambda: F.col("_revenue") - F.col("_cost")),
-    "Gross Margin %": (("_revenue", "_cost"), lambda: div0(F.col("_revenue") - F.col("_cost"), F.col("_revenue"))),
+    "Gross Profit": (("_revenue", "_cost"), lambda: F.col("_revenue") - _or0("_cost")),
+    "Gross Margin %": (("_revenue", "_cost"), _margin),
     "Total Orders": (("_orders",), lambda: F.col("_orders")),
     "Total Quantity Sold": (("_quantity",), lambda: F.col("_quantity")),
     "Average Order Value": (("_revenue", "_orders"), lambda: div0(F.col("_revenue"), F.col("_orders"))),
@@ -69,17 +88,36 @@ MEASURES: dict[str, tuple[tuple[str, ...], object]] = {
     "Target Revenue": (("_target",), lambda: F.col("_target")),
     "Revenue vs Target": (("_revenue", "_target"),
                           lambda: F.coalesce(F.col("_revenue"), F.lit(0)) - F.coalesce(F.col("_target"), F.lit(0))),
-    "Revenue vs Target %": (("_revenue", "_target"), lambda: div0(F.col("_revenue"), F.col("_target")) - 1),
-    "Target Achievement Rate": (("_revenue", "_target"), lambda: div0(F.col("_revenue"), F.col("_target"))),
+    "Revenue vs Target %": (("_revenue", "_target"), lambda: _achieved() - 1),
+    "Target Achievement Rate": (("_revenue", "_target"), _achieved),
     "Target Achievement Indicator": (("_revenue", "_target"),
-                                     lambda: m.achievement_indicator(div0(F.col("_revenue"), F.col("_target")))),
+                                     lambda: m.achievement_indicator(_achieved())),
     "Total Returns": (("_returns",), lambda: F.coalesce(F.col("_returns"), F.lit(0))),
     "Return Rate %": (("_returns", "_orders"), lambda: div0(F.coalesce(F.col("_returns"), F.lit(0)), F.col("_orders"))),
     "Total Refund Amount": (("_refund",), lambda: F.col("_refund")),
     "Net Revenue": (("_revenue", "_refund"),
                     lambda: F.coalesce(F.col("_revenue"), F.lit(0)) - F.coalesce(F.col("_refund"), F.lit(0))),
     "Margin Status Color": (("_revenue", "_cost"),
-                            lambda: m.margin_color(div0(F.col("_revenue") - F.col("_cost"), F.col("_revenue")))),
+                            lambda: m.margin_color(_margin())),
+    "Target Count": (("_target_rows",), lambda: _or0("_target_rows")),
+    "Revenue YTD": (("_ytd",), lambda: _or0("_ytd")),
+    "Revenue QTD": (("_qtd",), lambda: _or0("_qtd")),
+    "Revenue MTD": (("_mtd",), lambda: _or0("_mtd")),
+    "Revenue Previous Year": (("_prev_year",), lambda: _or0("_prev_year")),
+    "Revenue YoY Growth": (("_revenue", "_prev_year"), lambda: _growth("_prev_year")),
+    "Revenue Previous Month": (("_prev_month",), lambda: _or0("_prev_month")),
+    "Revenue MoM Growth %": (("_revenue", "_prev_month"), lambda: _growth("_prev_month")),
+    "Revenue Trend Color": (("_revenue", "_prev_year"), lambda: m.trend_color(_growth("_prev_year"))),
+    "Revenue Rolling 3M": (("_rolling_3",), lambda: _or0("_rolling_3")),
+    "Revenue Rolling 12M": (("_rolling_12",), lambda: _or0("_rolling_12")),
+    "Revenue 7Day Moving Avg": (("_mean_7",), lambda: F.col("_mean_7")),
+    "Revenue 30Day Moving Avg": (("_mean_30",), lambda: F.col("_mean_30")),
+    "New Customers": (("_new_customers",), lambda: _or0("_new_customers")),
+    "Customer Lifetime Value": (("_lifetime",), lambda: F.col("_lifetime")),
+    "Top Product Revenue": (("_top_product",), lambda: _or0("_top_product")),
+    "Product Rank by Revenue": (("_product_rank",), lambda: F.col("_product_rank")),
+    "Category Contribution %": (("_revenue", "_all_categories"), lambda: div0(_or0("_revenue"), F.col("_all_categories"))),
+    "Channel Contribution %": (("_revenue", "_all_channels"), lambda: div0(_or0("_revenue"), F.col("_all_channels"))),
 }
 
 # Measures that need product cost; a role without cost visibility may not ask for them.
@@ -101,18 +139,11 @@ def _with_dims(fact: DataFrame, star: Star, wanted: set[str], date_col: str,
                        "rep_id", "left")
     if wanted & set(DATE_ATTRS):
         cols = [c for c in DATE_ATTRS if c in wanted]
-        out = out.join(F.broadcast(star.calendar.select(F.col("full_date").alias(date_col), *cols)),
-                       date_col, "left")
+        named = star.calendar.select(F.col("full_date").alias(date_col), *cols)
+        out = out.join(F.broadcast(named), date_col, "left")  # one row a calendar day
     return out
 
 
-def _filtered(df: DataFrame, filters: dict[str, object]) -> DataFrame:
-    for c, v in filters.items():
-        if c in df.columns:
-            df = df.where(F.col(c).isin(*v) if isinstance(v, (list, tuple, set)) else F.col(c) == v)
-    return df
-
-
 def _align(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     if not keys:
         return left.crossJoin(right)  # both sides are single-row totals
@@ -155,26 +186,33 @@ def evaluate(star: Star, measures: list[str], by: list[str] = (), filters: dict
         wanted_s = wanted | {"unit_cost"}
     else:
         wanted_s = wanted
-    lines = _filtered(_with_dims(star.sales, star, wanted_s, "order_date"), filters)
+    lines = filtered(_with_dims(star.sales, star, wanted_s, "order_date"), filters)
     result = lines.groupBy(*by).agg(*[v.alias(k) for k, v in sales_aggs.items()] or [F.count(F.lit(1)).alias("_lines")])
 
     if needed & {"_returns", "_refund"}:
         r = star.returns.withColumnRenamed("return_date", "_day")
         r_keys = [k for k in by if k in set(PRODUCT_ATTRS) | set(DATE_ATTRS) | {"product_id"}]
-        r_lines = _filtered(_with_dims(r, star, wanted & (set(PRODUCT_ATTRS) | set(DATE_ATTRS)), "_day",
+        r_lines = filtered(_with_dims(r, star, wanted & (set(PRODUCT_ATTRS) | set(DATE_ATTRS)), "_day",
                                        customer=False), {k: v for k, v in filters.items()
                                                          if k in set(PRODUCT_ATTRS) | set(DATE_ATTRS)})
         r_agg = r_lines.groupBy(*r_keys).agg(F.count(F.lit(1)).alias("_returns"),
                                              F.sum("refund_amount").alias("_refund"))
         result = _align(result, r_agg, r_keys, "full" if len(r_keys) == len(by) else "left")
-    if "_target" in needed:
+    if needed & {"_target", "_target_rows"}:
         t_keys = [k for k in by if k in TARGET_KEYS]
         # Monthly targets roll up to calendar quarters and years.
         targets = star.targets.withColumn(
             "quarter", F.concat(F.lit("Q"), (F.floor((F.col("month") - 1) / 3) + 1).cast("string")))
-        t_lines = _filtered(targets, {k: v for k, v in filters.items() if k in TARGET_KEYS})
-        t_agg = t_lines.groupBy(*t_keys).agg(F.sum("target_revenue").alias("_target"))
+        t_lines = filtered(targets, {k: v for k, v in filters.items() if k in TARGET_KEYS})
+        t_agg = t_lines.groupBy(*t_keys).agg(F.sum("target_revenue").alias("_target"),
+                                              F.count(F.lit(1)).alias("_target_rows"))
         result = _align(result, t_agg, t_keys, "full" if len(t_keys) == len(by) else "left")
+
+    def sales_lines(attributes: set[str], under: dict[str, object]) -> DataFrame:
+        return filtered(_with_dims(star.sales, star, attributes | set(under), "order_date"), under)
+
+    for values, keys, how in context_values(sales_lines, star.calendar, needed, by, filters, DATE_ATTRS):
+        result = _align(result, values, keys, how)
     return result.select(*by, *[MEASURES[x][1]().alias(x) for x in measures])
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import marts, measures, periods, reports, rfm
+from salesmart.operators import marts, measures, periods, reports, reviews, rfm
+from salesmart.operators.evaluate import Star
 from salesmart.plans.lakehouse import Lakehouse
 
 
@@ -103,3 +104,8 @@ def report_page_datasets(spark: SparkSession, root: str) -> DataFrame:
         product_rank=measures.product_revenue_rank(lh.sales, lh.products),
         product_perf=measures.product_performance(lh.sales, lh.returns, lh.products),
         targets=measures.target_achievement_status(lh.targets, lh.sales, lh.customers, lh.products))
+
+
+def quarterly_business_review(spark: SparkSession, root: str) -> DataFrame:
+    lh = Lakehouse(spark, root)
+    return reviews.quarterly_business_review(Star(lh.sales, lh.customers, lh.products, lh.reps, lh.calendar, lh.returns, lh.targets))

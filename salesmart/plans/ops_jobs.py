@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import approvals, feeds, inventory, runs
+from salesmart.operators import approvals, edits, feeds, inventory, runs
 from salesmart.plans.lakehouse import Lakehouse
 from salesmart.session import fresh_dir
 
@@ -53,6 +53,19 @@ def merge_stock_into_inventory(spark: SparkSession, root: str) -> DataFrame:
     return conform(spark.read.parquet(path), inventory.MERGED_COLUMNS)
 
 
+def apply_edits(spark: SparkSession, items: DataFrame, forms: DataFrame, out_root: str) -> DataFrame:
+    """Write the list with all edit forms applied as a new snapshot, and the refused forms beside it."""
+    edits.refused_forms(items, forms).write.mode("overwrite").parquet(f"{out_root}/refused_forms")
+    edits.update_products(items, forms).write.mode("overwrite").parquet(f"{out_root}/inventory")
+    return spark.read.parquet(f"{out_root}/inventory")
+
+
+def update_products(spark: SparkSession, root: str) -> DataFrame:
+    from salesmart.functions.columns import conform
+    forms = Lakehouse(spark, root).raw("product_edits")
+    return conform(apply_edits(spark, _inv(spark, root), forms, fresh_dir(spark, "edited_inventory")), edits.UPDATED)
+
+
 def reorder_requests(spark: SparkSession, root: str) -> DataFrame:
     merged = inventory.merge_stock(_inv(spark, root), _moves(spark, root))
     return inventory.reorder_requests(merged)

@@ -37,6 +37,10 @@ STOCK_MOVEMENTS = (
     "movement_id bigint, product_id bigint, movement_type string, quantity int, "
     "previous_stock int, new_stock int, reason string, "
     "performed_by struct<email: string, display_name: string>, movement_date timestamp")
+PRODUCT_EDITS = (
+    "edit_id bigint, action string, item_id bigint, product_name string, category string, "
+    "quantity_in_stock int, reorder_level int, unit_price decimal(10,2), supplier string, "
+    "location string, notes string, submitted_by string, submitted_at timestamp")
 PURCHASE_ORDERS = (
     "po_number string, requester struct<email: string, display_name: string>, "
     "vendor_name string, total_amount decimal(15,2), description string, status string, "
@@ -55,6 +59,7 @@ RAW_TABLES = {
     "staff_directory": STAFF_DIRECTORY,
     "inventory": INVENTORY,
     "stock_movements": STOCK_MOVEMENTS,
+    "product_edits": PRODUCT_EDITS,
     "purchase_orders": PURCHASE_ORDERS,
     "approval_responses": APPROVAL_RESPONSES,
     "run_payloads": RUN_PAYLOADS,
