@@ -46,10 +46,13 @@ def _vectors(features: DataFrame) -> DataFrame:
 
 # The library asks for a number of iterations; the largest one leaves the end to the centres.
 UNTIL_FIXED = 2**31 - 1
+# Sums differ in their last digits from one order of tasks to another. Centres that move less than
+# this change no customer's cluster; without it a fit might never end.
+STANDING_STILL = 1e-10
 
 
 def _fit(vectors: DataFrame, k: int, seed: int) -> tuple[float, int, KMeansModel]:
-    model = KMeans(k=k, seed=seed, maxIter=UNTIL_FIXED, tol=0.0,
+    model = KMeans(k=k, seed=seed, maxIter=UNTIL_FIXED, tol=STANDING_STILL,
                    featuresCol="features", predictionCol="cluster").fit(vectors)
     return model.summary.trainingCost, seed, model
 
@@ -58,8 +61,7 @@ def best_kmeans(vectors: DataFrame, k: int, seed: int = 42, restarts: int = 10,
                 parallel: int = 8) -> KMeansModel:
     """Fit ``restarts`` models (seeds ``seed``, ``seed + 1``, …) and keep the lowest cost.
 
-    ``tol = 0`` runs Lloyd's iterations until no centre moves, so the result is
-    a fixed point: every point is nearest to the mean of its own cluster.
+    Lloyd's iterations run until no centre moves, so the result is a fixed point: every point is nearest to the mean of its own cluster.
     Restarts are independent Spark jobs submitted from a few driver threads,
     so small fits share the cluster instead of queueing; ties in cost go to
     the lower seed, so the choice does not depend on completion order.

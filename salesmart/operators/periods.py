@@ -45,17 +45,12 @@ def revenue_to_date(sales: DataFrame, customers: DataFrame, calendar: DataFrame)
                         "ytd decimal(38,6)")
 
 
-def _prior(grid: DataFrame, months_back: int, name: str) -> DataFrame:
-    shifted = grid.select((F.col("month_index") + months_back).alias("month_index"), "region",
-                          F.col("revenue").alias(name))
-    return shifted
-
-
 def revenue_prior_periods(sales: DataFrame, customers: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Same month last year and previous month, matched by month index so gaps cannot shift them."""
-    grid = month_region_grid(sales, customers, calendar)
-    j = (grid.join(_prior(grid, 12, "prev_year"), ["month_index", "region"], "left")
-             .join(_prior(grid, 1, "prev_month"), ["month_index", "region"], "left"))
+    """Same month last year and previous month; ranges of the month index, so that gaps cannot shift them."""
+    by_month = Window.partitionBy("region").orderBy("month_index")
+    j = month_region_grid(sales, customers, calendar).withColumns({
+        "prev_year": F.sum("revenue").over(by_month.rangeBetween(-12, -12)),
+        "prev_month": F.sum("revenue").over(by_month.rangeBetween(-1, -1))})
     rev = F.col("revenue")
     prev_year = F.coalesce(F.col("prev_year"), zero())
     prev_month = F.coalesce(F.col("prev_month"), zero())

@@ -1,4 +1,4 @@
-"""The quarterly business review: measures of several kinds side by side."""
+"""Reports that put measures of several kinds side by side: the quarterly review and the sliced matrix."""
 
 from __future__ import annotations
 
@@ -37,7 +37,54 @@ def quarterly_business_review(star: Star) -> DataFrame:
                                *[F.coalesce(F.col(f"`{m}`"), F.lit(0)).alias(c) for c, m in MEASURES.items()]), REVIEW)
 
 
+MATRIX = ("month int, category string, revenue decimal(38,4), revenue_prev_year decimal(38,4), revenue_ytd decimal(38,4), "
+          "new_customers bigint, category_contribution double, channel_contribution double, target_revenue decimal(25,2), "
+          "achievement_rate double, total_returns bigint")
+MATRIX_MEASURES = {
+    "revenue": "Total Revenue", "revenue_prev_year": "Revenue Previous Year", "revenue_ytd": "Revenue YTD", "new_customers": "New Customers",
+    "category_contribution": "Category Contribution %", "channel_contribution": "Channel Contribution %", "target_revenue": "Target Revenue",
+    "achievement_rate": "Target Achievement Rate", "total_returns": "Total Returns",
+}
+
+
+def sliced_sales_matrix(star: Star, year: int = 2024, region: str = "Europe", channel: str = "Online",
+                        categories: tuple[str, ...] = ("Electronics", "Furniture")) -> DataFrame:
+    """Every month of a year by category under the page's slicers; each measure keeps or drops them by its own rule."""
+    slicers = {"year": year, "region": region, "channel": channel, "category": list(categories)}
+    cells = evaluate(star, list(MATRIX_MEASURES.values()), by=["month", "category"], filters=slicers)
+    spark = star.sales.sparkSession
+    grid = spark.createDataFrame([(m, c) for m in range(1, 13) for c in dict.fromkeys(categories)], "month int, category string")
+    return conform(grid.join(cells, ["month", "category"], "left").select("month", "category", *[
+        F.coalesce(F.col(f"`{m}`"), F.lit(0)).alias(c) for c, m in MATRIX_MEASURES.items()]), MATRIX)
+
+
 # Reference SQL (DuckDB dialect).
+SLICED_SALES_MATRIX_SQL = SILVER_CTES + """, lines AS (
+  SELECT s.order_date, s.customer_id, s.channel, p.category, s.quantity * s.unit_price * (1 - s.discount_pct) AS revenue
+  FROM clean_sales s JOIN clean_customers c USING (customer_id) LEFT JOIN clean_products p USING (product_id)
+  WHERE c.region = 'Europe' AND s.order_date IS NOT NULL
+), online AS (SELECT * FROM lines WHERE channel = 'Online'),
+grid AS (SELECT CAST(m AS INTEGER) AS month, category FROM range(1, 13) AS r(m), (VALUES ('Electronics'), ('Furniture')) AS v(category)),
+firsts AS (SELECT category, customer_id, min(order_date) AS first FROM online GROUP BY ALL),
+cells AS (
+  SELECT month, category,
+    coalesce((SELECT sum(revenue) FROM online o WHERE o.category = g.category AND year(order_date) = 2024 AND month(order_date) = g.month), 0) AS revenue,
+    coalesce((SELECT sum(revenue) FROM online o WHERE o.category = g.category AND year(order_date) = 2023 AND month(order_date) = g.month), 0) AS before,
+    coalesce((SELECT sum(revenue) FROM online o WHERE o.category = g.category AND year(order_date) = 2024 AND month(order_date) <= g.month), 0) AS ytd,
+    (SELECT count(*) FROM firsts f WHERE f.category = g.category AND year(first) = 2024 AND month(first) = g.month) AS new_customers,
+    (SELECT sum(revenue) FROM online o WHERE year(order_date) = 2024 AND month(order_date) = g.month) AS all_categories,
+    (SELECT sum(revenue) FROM lines o WHERE o.category = g.category AND year(order_date) = 2024 AND month(order_date) = g.month) AS all_channels,
+    coalesce((SELECT sum(target_revenue) FROM clean_targets t WHERE t.category = g.category AND region = 'Europe' AND year = 2024 AND t.month = g.month), 0)
+      AS target,
+    (SELECT count(*) FROM clean_returns r JOIN clean_products p USING (product_id)
+     WHERE p.category = g.category AND year(return_date) = 2024 AND month(return_date) = g.month) AS returns
+  FROM grid g)
+SELECT month, category, revenue, before, ytd, new_customers,
+       CASE WHEN coalesce(all_categories, 0) = 0 THEN 0 ELSE CAST(revenue AS DOUBLE) / all_categories END,
+       CASE WHEN coalesce(all_channels, 0) = 0 THEN 0 ELSE CAST(revenue AS DOUBLE) / all_channels END,
+       target, CASE WHEN target = 0 THEN 0 ELSE CAST(revenue AS DOUBLE) / target END, returns
+FROM cells"""
+
 QUARTERLY_BUSINESS_REVIEW_SQL = SILVER_CTES + """, lines AS (
   SELECT year(s.order_date) AS year, quarter(s.order_date) AS quarter, c.region, s.order_id, s.customer_id, s.order_date, p.product_name,
          s.quantity * s.unit_price * (1 - s.discount_pct) AS revenue, s.quantity * p.unit_cost AS cost

@@ -166,18 +166,19 @@ def chi_square_independence(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def seasonal_decomposition(series: DataFrame, period: int = 30, date_col: str = "order_date",
-                           value_col: str = "revenue") -> DataFrame:
+                           value_col: str = "revenue", keys: tuple[str, ...] = ()) -> DataFrame:
     """Additive decomposition with a centred moving-average trend.
 
     For an even period the trend is the 2 × period moving average: the mean
-    of two ``period``-wide windows offset by one day. The series has one row
-    per day, so its windows are bounded by the number of days.
+    of two ``period``-wide windows offset by one day. A series has one row
+    per day, so its windows are bounded by the number of days. With ``keys``, every
+    combination of them is a series of its own; null is a key like any other.
     """
     half = period // 2
     x = F.col("observed")
-    w = Window.orderBy(date_col)
-    base = series.select(date_col, F.col(value_col).cast("double").alias("observed")).withColumns({
-        "_i": F.row_number().over(w) - 1, "_n": F.count(F.lit(1)).over(Window.partitionBy())})
+    w = Window.partitionBy(*keys).orderBy(date_col)
+    base = series.select(*keys, date_col, F.col(value_col).cast("double").alias("observed")).withColumns({
+        "_i": F.row_number().over(w) - 1, "_n": F.count(F.lit(1)).over(Window.partitionBy(*keys))})
     if period % 2 == 0:
         trend = (F.sum(x).over(w.rowsBetween(-half, half - 1))
                  + F.sum(x).over(w.rowsBetween(-half + 1, half))) / (2 * period)
@@ -186,14 +187,14 @@ def seasonal_decomposition(series: DataFrame, period: int = 30, date_col: str =
     edge = (F.col("_i") < half) | (F.col("_i") > F.col("_n") - 1 - half)
     with_trend = base.withColumn("trend", F.when(~edge, trend)).withColumn(
         "_phase", F.pmod(F.col("_i"), F.lit(period)))
-    phase_means = (with_trend.where(F.col("trend").isNotNull())
-                   .groupBy("_phase").agg(F.avg(x - F.col("trend")).alias("_m")))
-    centred = phase_means.withColumn("_seasonal", F.col("_m") - F.avg("_m").over(Window.partitionBy()))
-    out = (with_trend.join(F.broadcast(centred.select("_phase", "_seasonal")), "_phase", "left")
-           .select(date_col, "observed", "trend", F.col("_seasonal").alias("seasonal"),
-                   (x - F.col("trend") - F.col("_seasonal")).alias("residual")))
-    return conform(out, f"{date_col} date, observed double, trend double, seasonal double, "
-                        "residual double")
+    # Each phase's mean, less the mean of all phases; both are taken over the days of one series.
+    deviation = F.when(F.col("trend").isNotNull(), x - F.col("trend"))
+    in_phase = with_trend.withColumn("_m", F.avg(deviation).over(Window.partitionBy(*keys, "_phase")))
+    first_of_phase = F.when(F.col("_i") < period, F.col("_m"))
+    out = in_phase.withColumn("seasonal", F.col("_m") - F.avg(first_of_phase).over(Window.partitionBy(*keys))).select(
+        *keys, date_col, "observed", "trend", "seasonal", (x - F.col("trend") - F.col("seasonal")).alias("residual"))
+    return conform(out, "".join(f"`{k}` {series.schema[k].dataType.simpleString()}, " for k in keys)
+                   + f"{date_col} date, observed double, trend double, seasonal double, residual double")
 
 
 # Reference SQL (DuckDB dialect) for the correlation matrices, over the silver CTEs.

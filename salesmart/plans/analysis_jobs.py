@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import clustering, marts, security, statistics
 from salesmart.plans.lakehouse import Lakehouse
+from salesmart.plans.publish import publish_view
 
 
 def restrict_by_region_role(spark: SparkSession, root: str, region: str = "Europe") -> DataFrame:
+    """The role's sales lines; views ``role_sales``, ``role_targets`` and ``role_returns`` hold all it may see."""
     lh = Lakehouse(spark, root)
-    return security.restrict_region(lh.sales, lh.customers, lh.targets, lh.returns, region).sales
+    view = security.restrict_region(lh.sales, lh.customers, lh.targets, lh.returns, region)
+    publish_view(view.targets, "role_targets")
+    publish_view(view.returns, "role_returns")
+    return publish_view(view.sales, "role_sales")
 
 
 def restrict_by_user_grants(spark: SparkSession, root: str,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import marts, measures, periods, reports, reviews, rfm
+from salesmart.operators import forecast, marts, measures, periods, reports, reviews, rfm
 from salesmart.operators.evaluate import Star
 from salesmart.plans.lakehouse import Lakehouse
 
@@ -106,6 +106,19 @@ def report_page_datasets(spark: SparkSession, root: str) -> DataFrame:
         targets=measures.target_achievement_status(lh.targets, lh.sales, lh.customers, lh.products))
 
 
+def _star(spark: SparkSession, root: str) -> Star:
+    lh = Lakehouse(spark, root)
+    return Star(lh.sales, lh.customers, lh.products, lh.reps, lh.calendar, lh.returns, lh.targets)
+
+
 def quarterly_business_review(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.quarterly_business_review(_star(spark, root))
+
+
+def sliced_sales_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.sliced_sales_matrix(_star(spark, root))
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     lh = Lakehouse(spark, root)
-    return reviews.quarterly_business_review(Star(lh.sales, lh.customers, lh.products, lh.reps, lh.calendar, lh.returns, lh.targets))
+    return forecast.revenue_forecast(lh.sales, lh.products)

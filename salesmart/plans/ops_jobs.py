@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import approvals, edits, feeds, inventory, runs
 from salesmart.plans.lakehouse import Lakehouse
+from salesmart.plans.publish import write_table
 from salesmart.session import fresh_dir
 
 DEFAULT_AS_OF = "2025-07-01 00:00:00"
@@ -66,9 +67,12 @@ def update_products(spark: SparkSession, root: str) -> DataFrame:
     return conform(apply_edits(spark, _inv(spark, root), forms, fresh_dir(spark, "edited_inventory")), edits.UPDATED)
 
 
-def reorder_requests(spark: SparkSession, root: str) -> DataFrame:
+def reorder_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Requests for items that ran low; ``inventory``, the list with their new status, is written with them."""
+    out_root = out_root or fresh_dir(spark, "reorders")
     merged = inventory.merge_stock(_inv(spark, root), _moves(spark, root))
-    return inventory.reorder_requests(merged)
+    write_table(inventory.mark_reorder_pending(merged).drop("has_movement"), "inventory", out_root)
+    return write_table(inventory.reorder_requests(merged), "reorder_requests", out_root)
 
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -91,8 +95,13 @@ def run_history_latest(spark: SparkSession, root: str) -> DataFrame:
     return runs.run_history_latest(_runs(spark, root))
 
 
-def run_failure_monitor(spark: SparkSession, root: str) -> DataFrame:
-    return runs.run_failure_monitor(_runs(spark, root))
+def run_failure_monitor(spark: SparkSession, root: str, out_root: str | None = None, recipient: str | None = None) -> DataFrame:
+    """Write ``incidents``, one message for each in ``outbox``, and all other runs in ``run_log``; return the incidents."""
+    out_root = out_root or fresh_dir(spark, "run_monitor")
+    write_table(runs.run_log(_runs(spark, root)), "run_log", out_root)
+    incidents = write_table(runs.run_failure_monitor(_runs(spark, root)), "incidents", out_root)
+    write_table(feeds.incident_messages(incidents, recipient), "outbox", out_root)
+    return incidents
 
 
 def _approval_inputs(spark: SparkSession, root: str):
@@ -100,26 +109,34 @@ def _approval_inputs(spark: SparkSession, root: str):
     return lh.raw("purchase_orders"), lh.raw("approval_responses"), lh.raw("staff_directory")
 
 
-def purchase_approval_flow(spark: SparkSession, root: str) -> DataFrame:
-    return approvals.purchase_approval_flow(*_approval_inputs(spark, root))
+def purchase_approval_flow(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write ``decisions``, the request list with their outcome in ``purchase_orders``, and a message for each in ``outbox``."""
+    out_root = out_root or fresh_dir(spark, "purchase_approvals")
+    orders, responses, directory = _approval_inputs(spark, root)
+    decisions = write_table(approvals.purchase_approval_flow(orders, responses, directory), "decisions", out_root)
+    write_table(approvals.write_back(orders, decisions), "purchase_orders", out_root)
+    write_table(feeds.decision_messages(decisions, orders), "outbox", out_root)
+    return decisions
 
 
 def overdue_approvals(spark: SparkSession, root: str) -> DataFrame:
     return approvals.overdue_approvals(*_approval_inputs(spark, root), as_of=DEFAULT_AS_OF)
 
 
-def weekly_sales_report(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Report rows, exported as CSV to a dated folder below the shared folder."""
+def weekly_sales_report(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, out_root: str | None = None,
+                        recipient: str | None = None) -> DataFrame:
+    """Report rows, exported as CSV to a dated folder, with their ``summary`` and a message in ``outbox``."""
+    out_root = out_root or fresh_dir(spark, "weekly_report")
     lh = Lakehouse(spark, root)
     rows = feeds.weekly_report_rows(lh.sales, lh.customers, lh.products, as_of)
-    path = feeds.export_report(rows, fresh_dir(spark, "weekly_report"), as_of)
+    path = feeds.export_report(rows, out_root, as_of)
     from salesmart.functions.columns import conform
-    exported = spark.read.option("header", True).schema(
-        "order_id string, customer_name string, product string, quantity int, "
-        "unit_price decimal(10,2), order_date date, region string, amount decimal(21,2)").csv(path)
-    return conform(exported, "order_id string, customer_name string, product string, quantity int, "
-                             "unit_price decimal(10,2), order_date date, region string, "
-                             "amount decimal(21,2)")
+    columns = ("order_id string, customer_name string, product string, quantity int, unit_price decimal(10,2), "
+               "order_date date, region string, amount decimal(21,2)")
+    exported = conform(spark.read.option("header", True).schema(columns).csv(path), columns)
+    summary = write_table(feeds.weekly_report_summary(exported, as_of), "summary", out_root)
+    write_table(feeds.report_message(summary, as_of, recipient), "outbox", out_root)
+    return exported
 
 
 def notification_outbox(spark: SparkSession, root: str, ops_recipient: str | None = None,

@@ -4,13 +4,28 @@ from __future__ import annotations
 
 import pytest
 
+from salesmart.operators import marts, rfm
 from salesmart.plans import analysis_jobs, measure_jobs, ops_jobs, star_jobs
+from salesmart.plans.lakehouse import Lakehouse
 from tests.conftest import scale_dir
 
-FACT_QUERIES = [star_jobs.clean_sales, star_jobs.sales_denormalized, star_jobs.gold_monthly_summary,
-                star_jobs.customer_rfm, measure_jobs.kpi_by_month_region_category,
+def clean_sales(spark, root):
+    return Lakehouse(spark, root).sales
+
+
+def gold_monthly_summary(spark, root):
+    lh = Lakehouse(spark, root)
+    return marts.gold_monthly_summary(lh.sales, lh.customers, lh.products)
+
+
+def customer_rfm(spark, root):
+    lh = Lakehouse(spark, root)
+    return rfm.customer_rfm(lh.sales, lh.customers)
+
+
+FACT_QUERIES = [clean_sales, star_jobs.sales_denormalized, gold_monthly_summary, customer_rfm, measure_jobs.kpi_by_month_region_category,
                 measure_jobs.rep_leaderboard, analysis_jobs.spearman_correlation,
-                analysis_jobs.visible_revenue_by_user, ops_jobs.stock_ledger, ops_jobs.stock_reconciliation]
+                analysis_jobs.visible_revenue_by_user, ops_jobs.stock_ledger, ops_jobs.stock_reconciliation]  # silver and gold tables as they are built, before they are written
 
 
 def _executed_plan(df) -> str:
@@ -34,7 +49,7 @@ def test_single_partition_only_after_aggregation_and_no_python_on_facts(spark, j
 
 
 def test_dedupe_limits_before_the_shuffle(spark):
-    plan = _executed_plan(star_jobs.clean_sales(spark, scale_dir("sf0.001")))
+    plan = _executed_plan(Lakehouse(spark, scale_dir("sf0.001")).sales)
     assert plan.count("WindowGroupLimit") >= 2      # a partial limit before the exchange, a final one after
 
 
@@ -60,3 +75,8 @@ def test_results_ignore_partitioning(spark, job):
         assert_same_rows(job(spark, scale_dir("odd")), one)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_prior_periods_read_the_sales_once(spark):
+    plan = _executed_plan(measure_jobs.revenue_prior_periods(spark, scale_dir("sf0.001")))
+    assert sum("FileScan parquet" in line and "order_id" in line for line in plan.split("Initial Plan")[0].splitlines()) == 1

@@ -72,6 +72,23 @@ def test_run_incidents_equal_batch_windows(spark, workdir):
     assert_same_rows(got, [tuple(r) for r in monitors.incidents_by_window(first).collect()])
 
 
+def test_a_run_counts_in_the_window_of_its_first_failed_entry(spark, workdir):
+    import json
+    t = dt.datetime(2025, 3, 1, 9)
+    # made-up runs for the test
+    def poll(n, *ends):
+        runs_seen = [{"runId": r, "pipelineName": "p", "status": "Failed", "runStart": None, "runEnd": f"2025-03-01T{at}:00Z"} for r, at in ends]
+        return (n, t + dt.timedelta(minutes=30 * n), json.dumps({"value": runs_seen}))
+
+    def land(polls, name):
+        _land(spark.createDataFrame(polls, schemas.RUN_PAYLOADS), os.path.join(workdir, "landing"), name)
+        got = monitors.run_incidents_stream(spark, os.path.join(workdir, "landing"), os.path.join(workdir, "out"), os.path.join(workdir, "ckpt"))
+        return {r.window_start.strftime("%H:%M"): r.run_ids for r in got.collect()}
+
+    assert land([poll(3, ("a", "10:10"), ("b", "10:20")), poll(2, ("a", "09:40"))], "one") == {"09:30": ["a"], "10:00": ["b"]}
+    assert land([poll(4, ("a", "10:40")), poll(1, ("b", "09:50"))], "two") == {"09:30": ["a", "b"]}
+
+
 def test_reorder_stream_restart_repeats_nothing(spark, workdir):
     lh = Lakehouse(spark, scale_dir("sf0.001"))
     moves, items = lh.raw("stock_movements"), lh.raw("inventory")
