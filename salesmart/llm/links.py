@@ -20,7 +20,6 @@ BLOCK = 2048  # rows of one group compared in one task, twice
 WEIGHT = 1 << 22  # elements of the sets of a block, about
 SPREAD = 1 << 10  # tasks that the rows of a common key are dealt out to, at most
 PAIRS = 1 << 14  # pairs compared at a time, about
-BITS = 24  # filters have 2 ** BITS bits
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -30,29 +29,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bit_filter(places: DataFrame) -> np.ndarray:
-    """A filter of fixed size, in words of 32 bits, with the bits set that the column ``bit`` names."""
-    words = places.groupBy(F.shiftright("bit", 5).alias("at")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit").bitwiseAND(31).cast("int"))).alias("bits")).toArrow()
-    out = np.zeros(1 << BITS - 5, np.uint32)
-    out[words.column("at").to_numpy()] = words.column("bits").to_numpy()  # at most one row for each word
-    return out
-
-
-def likely_members(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``key``, a long, may be in ``ids``; most others are left out, so that a join needn't shuffle them."""
-    place = F.pmod(F.xxhash64(key), F.lit(1 << BITS)).alias("_bit")
-    sent = rows.sparkSession.sparkContext.broadcast(bit_filter(ids.select(place.alias("bit"))))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bit = batch.column("_bit").to_numpy()
-            held = sent.value[bit >> 5] >> (bit & 31).astype(np.uint32) & 1 == 1
-            yield batch.drop_columns(["_bit"]).filter(pa.array(held))
-
-    return rows.select("*", place).mapInArrow(run, rows.schema)
-
-
 def shared_groups(rows: DataFrame, key: str, ident: str) -> DataFrame:
     """Rows whose ``key`` occurs more than once, with ``part``: rows to compare have one in common."""
     sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")

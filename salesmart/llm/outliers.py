@@ -36,8 +36,9 @@ def repeated_words(words: Column) -> Column:
         mask = (F.pow(F.lit(2.0), bits) - 1).cast("long")
 
         def repeats(ordered: Column) -> Column:
-            same = lambda x, i: F.coalesce(F.call_function("shiftrightunsigned", F.get(ordered, i), bits)
-                                           == F.call_function("shiftrightunsigned", x, bits), F.lit(False))
+            # Neighbours lost some bits of their hash to the place, so the whole hashes are compared.
+            whole = lambda v: F.get(hashes, v.bitwiseAND(mask).cast("int"))
+            same = lambda x, i: F.coalesce(whole(F.get(ordered, i)) == whole(x), F.lit(False))
             twice = F.filter(ordered, lambda x, i: same(x, i + 1) | same(x, i - 1))
             return F.size(F.array_distinct(F.flatten(F.transform(twice, lambda x: let(
                 x.bitwiseAND(mask), lambda p: F.array(p, p + 1, p + 2))))))

@@ -3,8 +3,10 @@
 For one hash function, the smallest shingle of a stretch of text stands for it. The nodes
 of a Cartesian tree over the shingles' hashes are the shingles that are smallest in some
 stretch, and each node's subtree is the widest one: a compact window. Windows of different
-documents with the same smallest shingle may hold the same passage. Where windows of
-several hash functions overlap, the two stretches are compared shingle by shingle.
+documents with the same smallest shingle may hold the same passage. As many texts share a
+phrase, a window's key also holds the shingle half a passage before or after it; in any
+passage that two documents share, one of the two is part of it. Stretches with a common key
+are lined up on it and compared shingle by shingle.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.links import likely_members, repeated_keys, spread, stored
+from salesmart.llm.links import repeated_keys, spread, stored
 from salesmart.llm.words import mix, shingle_hashes, slices, word_hashes
 
 SIZE = 5  # words in a shingle
+SLACK = 8  # words by which inserted or lost words may shift a passage
 
 
 def smallest(values: np.ndarray, rows: np.ndarray, length: int) -> np.ndarray:
@@ -53,17 +56,20 @@ def compact_windows(values: np.ndarray, rows: np.ndarray, length: int) -> tuple[
 
 
 def windows(documents: DataFrame, length: int, hashes: int) -> DataFrame:
-    """``key, id, at, low, high, turn`` for each compact window of each document; places count shingles."""
+    """``key, id, at, low, high, turn``, twice for each compact window of each document; places count shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values, rows = shingle_hashes(*word_hashes(batch.column("text"), fold_case=True), SIZE)
             for k in range(hashes):
                 turned = mix(values + np.uint64(k + 1))
                 at, low, high = compact_windows(turned, rows, length)
-                row = np.searchsorted(rows, at, "right") - 1
-                yield pa.record_batch([pa.array(turned[at].view(np.int64)), batch.column("id").take(pa.array(row)),
-                                       *[pa.array(x - rows[row]) for x in (at, low, high)], pa.array(spread(turned[at]))],
-                                      ["key", "id", "at", "low", "high", "turn"])
+                for step in (-(length // 2), length // 2):
+                    inside = (low <= at + step) & (at + step < high)
+                    place, start, end = at[inside], low[inside], high[inside]
+                    row, key = np.searchsorted(rows, place, "right") - 1, mix(turned[place] + mix(values[place + step] + np.uint64(step > 0)))
+                    yield pa.record_batch([pa.array(key.view(np.int64)), batch.column("id").take(pa.array(row)),
+                                           *[pa.array(x - rows[row]) for x in (place, start, end)], pa.array(spread(key))],
+                                          ["key", "id", "at", "low", "high", "turn"])
 
     return documents.mapInArrow(run, "key long, id long, at long, low long, high long, turn long")
 
@@ -87,14 +93,37 @@ def dense_runs(held: np.ndarray, percent: int, least: int) -> list[tuple[int, in
     return [(start, end, int(held[start:end].sum())) for start, end, _, _ in runs if end - start >= least]
 
 
-def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 80, hashes: int = 5, agreeing: int = 3) -> DataFrame:
+def aligned_runs(mine: np.ndarray, theirs: np.ndarray, shifts: np.ndarray, percent: int, least: int) -> list[tuple[int, int, int]]:
+    """``dense_runs`` of shingles that both stretches have in the same place, once lined up by one of the shifts.
+
+    ``mine[i]`` then meets ``theirs[i + shift]``, give or take ``SLACK``. Of overlapping runs the longest stays.
+    """
+    shifts = np.unique(shifts)
+    padded = np.concatenate([theirs, np.zeros(1, theirs.dtype)])
+    runs: list[tuple[int, int, int]] = []
+    for group in np.split(shifts, np.flatnonzero(np.diff(shifts) > SLACK) + 1):
+        held = np.zeros(len(mine), bool)
+        for shift in range(int(group[0]) - SLACK, int(group[-1]) + SLACK + 1):
+            at = np.arange(len(mine)) + shift
+            inside = (at >= 0) & (at < len(theirs))
+            held |= inside & (padded[np.where(inside, at, len(theirs))] == mine)
+        runs += dense_runs(held, percent, least)
+    kept: list[tuple[int, int, int]] = []
+    for run in sorted(runs, key=lambda r: r[0] - r[1]):
+        if all(run[1] <= other[0] or run[0] >= other[1] for other in kept):
+            kept.append(run)
+    return kept
+
+
+def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 80, hashes: int = 4) -> DataFrame:
     """Passages of ``words`` words or more that an earlier document has too.
 
     Takes ``doc_id, text``; other columns are ignored. Letters A to Z count as lower case.
-    Each window is compared with the window of the smallest ``doc_id`` that has the same
-    smallest shingle, so a passage held by many documents costs one comparison for each.
-    Two stretches repeat each other if ``percent`` percent or more of the later one's shingles
-    are in the other; only documents in which at least ``agreeing`` windows meet are compared. Returns
+    Each window is compared with the window of the smallest ``doc_id`` that has the same key,
+    so a passage held by many documents costs one comparison for each. Two stretches repeat each
+    other if ``percent`` percent or more of the later one's shingles are in the same place in the
+    other. Two later copies can miss each other if an earlier document has the same keys but not
+    the whole passage; this takes such keys for all ``hashes`` functions. Returns
     ``doc_id, start, end`` (words, end exclusive), ``first_doc_id`` and ``shared``, the number of
     shingles in common, one row for every passage. Null, blank and shorter
     texts have no passages; rows without an id take no part, and rows with one ``doc_id`` count
@@ -111,11 +140,10 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 80,
     before = F.least(F.col("at") - F.col("low"), F.expr("first.at - first.low"))
     after = F.least(F.col("high") - F.col("at"), F.expr("first.high - first.at"))
     spans = met.select("id", F.col("first.id").alias("other"), "key", (F.col("at") - before).alias("low"), (F.col("at") + after).alias("high"),
-                       F.expr("first.at").alias("_at"), before.alias("_b"), after.alias("_a"))
+                       F.expr("first.at").alias("_at"), "at", "first", before.alias("_b"), after.alias("_a"))
     pairs = stored(spans.groupBy("id", "other").agg(
-        F.count("key").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"),
-        F.min(F.col("_at") - F.col("_b")).alias("other_low"), F.max(F.col("_at") + F.col("_a")).alias("other_high"))
-        .where(F.col("n") >= agreeing), "pairs")
+        F.collect_set(F.expr("first.at - at")).alias("shifts"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.min(F.col("_at") - F.col("_b")).alias("other_low"), F.max(F.col("_at") + F.col("_a")).alias("other_high")), "pairs")
     ends = F.array(F.struct(F.col("id").alias("doc"), F.col("low").alias("a"), F.col("high").alias("b")),
                    F.struct(F.col("other").alias("doc"), F.col("other_low").alias("a"), F.col("other_high").alias("b")))
     sides = pairs.select("id", "other", F.explode(ends).alias("e")).select("id", "other", "e.*")
@@ -127,20 +155,22 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 80,
             yield pa.record_batch([*[batch.column(c) for c in ("id", "other", "doc", "a")], pa.array(
                 [values[x:y].view(np.int64) for x, y in zip(low, high)], pa.list_(pa.int64()))], ["id", "other", "doc", "a", "shingles"])
 
-    held = likely_members(texts.withColumnRenamed("id", "doc"), sides, "doc")
-    stretches = sides.join(held, "doc").select("id", "other", "doc", "a", "b", "text").mapInArrow(
+    stretches = sides.join(texts.withColumnRenamed("id", "doc"), "doc").select("id", "other", "doc", "a", "b", "text").mapInArrow(
         cut, "id long, other long, doc long, a long, shingles array<long>")
-    ours, theirs = stretches.where("doc = id"), stretches.where("doc = other").select("id", "other", F.col("shingles").alias("theirs"))
+    ours, theirs = stretches.where("doc = id"), stretches.where("doc = other").select(
+        "id", "other", F.col("a").alias("start"), F.col("shingles").alias("theirs"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc, other, low, mine, their in zip(*(batch.column(c) for c in ("id", "other", "a", "shingles", "theirs"))):
-                held = np.isin(mine.values.to_numpy(), their.values.to_numpy())
-                for start, end, matched in dense_runs(held, percent, length):
+            for doc, other, low, first_low, shifts, mine, their in zip(*(batch.column(c) for c in (
+                    "id", "other", "a", "start", "shifts", "shingles", "theirs"))):
+                lined_up = shifts.values.to_numpy() + low.as_py() - first_low.as_py()
+                for start, end, matched in aligned_runs(mine.values.to_numpy(), their.values.to_numpy(), lined_up, percent, length):
                     out.append((doc.as_py(), low.as_py() + start, low.as_py() + end + SIZE - 1, other.as_py(), matched))
             columns = list(zip(*out)) or [[]] * 5
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end", "first_doc_id", "shared"])
 
-    return ours.join(theirs, ["id", "other"]).select("id", "other", "a", "shingles", "theirs").mapInArrow(
+    compared = ours.join(theirs, ["id", "other"]).join(pairs.select("id", "other", "shifts"), ["id", "other"])
+    return compared.select("id", "other", "a", "start", "shifts", "shingles", "theirs").mapInArrow(
         verify, "doc_id long, start long, end long, first_doc_id long, shared long").distinct()

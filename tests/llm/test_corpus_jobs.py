@@ -49,6 +49,28 @@ def test_every_repeated_passage_is_returned(spark):
     assert sorted((r.doc_id, r.start, r.end, r.first_doc_id) for r in got) == [(2, 0, 70, 1), (2, 220, 280, 1), (2, 480, 570, 1)]
 
 
+def test_partial_and_edited_early_copies_hide_few_later_ones(spark):
+    rng, texts, copies = random.Random(17), [], {}
+    text = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    for i in range(120):
+        passage = text(60)
+        early = [passage[:45], [*passage[:30], *text(100), *passage[30:]], ["x" if k % 16 == 9 else w for k, w in enumerate(passage)]][i % 3]
+        texts += [" ".join([*text(20), *part, *text(20)]) for part in (early, passage, passage)]
+        copies[len(texts)] = len(texts) - 1
+    got = {r.doc_id: r.first_doc_id for r in passages.repeated_passages(make_documents(spark, texts)).collect()}
+    assert sum(d in got for d in copies) >= 0.95 * len(copies)
+    assert all(first == (copies[d] if d in copies else first) or d % 9 == 0 for d, first in got.items())
+    # A document that holds a passage in scattered pieces doesn't hold the passage.
+    assert not [d for d, first in got.items() if d % 9 in (5, 6) and first % 9 == 4]
+
+
+def test_a_long_text_of_distinct_words_repeats_none(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(4_000_000)), lambda i: i.cast("string"))
+    text = spark.range(1).select(F.lit(1).alias("doc_id"), F.array_join(words, " ").alias("text"), F.lit("en").alias("lang"), F.lit("a").alias("source"))
+    found = outliers.text_statistics(text).select("n_words", "n_repeat_words").first()
+    assert tuple(found) == (4_000_000, 0)
+
+
 def test_dense_runs():
     runs = lambda marks, least: passages.dense_runs(np.array([m == "1" for m in marks]), 80, least)
     assert runs("0111110111110000000111110", 5) == [(1, 12, 10), (19, 24, 5)]
