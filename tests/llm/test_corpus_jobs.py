@@ -196,6 +196,13 @@ def test_licenses_inside_longer_lines(spark):
     assert all(r.similarity == 1 for r in got)
 
 
+def test_a_license_is_never_taken_for_its_sibling(spark):
+    texts = ["This work is licensed under the GNU General Public License, version 1.", "Licensed under the Apache License, Version 1.1.",
+             "This work is licensed under a Creative Commons Attribution 2.5 Generic License.", "Licensed under CC BY-NC-ND 3.0, as stated."]
+    got = licenses.find_licenses(make_documents(spark, texts)).collect()
+    assert [(r.doc_id, r.license) for r in got] == [(4, "CC-BY-NC-ND-3.0")]
+
+
 def test_cross_entropy_prefers_the_target(spark):
     rng = random.Random(8)
     kind = lambda letter: " ".join(f"the {letter}{rng.randrange(30)}" for _ in range(50))
