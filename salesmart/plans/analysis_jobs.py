@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import clustering, marts, security, statistics
+from salesmart.operators import audits, clustering, marts, security, statistics
 from salesmart.plans.lakehouse import Lakehouse
 from salesmart.plans.publish import publish_view
 
@@ -82,3 +82,17 @@ def cluster_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def elbow_curve(spark: SparkSession, root: str) -> DataFrame:
     return clustering.elbow_curve(rfm_standardized(spark, root))
+
+
+def refund_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    lh = Lakehouse(spark, root)
+    return audits.refund_reconciliation(lh.sales, lh.returns)
+
+
+def vendor_spend(spark: SparkSession, root: str) -> DataFrame:
+    lh = Lakehouse(spark, root)
+    return audits.vendor_spend(lh.raw("purchase_orders"), lh.raw("approval_responses"), lh.raw("staff_directory"))
+
+
+def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return audits.customer_retention_cohorts(Lakehouse(spark, root).sales)
