@@ -155,3 +155,7 @@ def notification_outbox(spark: SparkSession, root: str, ops_recipient: str | Non
 
 def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return inventory.stock_reconciliation(_moves(spark, root))
+
+
+def stock_cover(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.stock_cover(_inv(spark, root), _moves(spark, root), DEFAULT_AS_OF)
