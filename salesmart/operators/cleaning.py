@@ -200,13 +200,15 @@ def _sql_tier(d: str) -> str:
 SILVER_CTES = f"""
 WITH s_trim AS (
   SELECT {", ".join(f"trim({c}) AS {c}" for c in SALES_TEXT)}, landed_at FROM raw_sales
+), s_valid AS (
+  SELECT * FROM s_trim
+  WHERE {_sql_int("quantity")} > 0 AND {_sql_dec("total_amount", 15, 2)} > 0
+    AND coalesce(customer_id, '') <> '' AND coalesce(product_id, '') <> ''
 ), s_one AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id
                                  ORDER BY landed_at DESC, {_sql_nulls_first(SALES_TEXT)}) AS rn
-    FROM s_trim
-    WHERE {_sql_int("quantity")} > 0 AND {_sql_dec("total_amount", 15, 2)} > 0
-      AND coalesce(customer_id, '') <> '' AND coalesce(product_id, '') <> '')
+    FROM s_valid)
   WHERE rn = 1
 ), s_typed AS (
   SELECT order_id, {_sql_date("order_date")} AS order_date, {_sql_date("ship_date")} AS ship_date,

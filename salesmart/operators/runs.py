@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import conform
@@ -76,6 +76,31 @@ def run_failure_monitor(runs: DataFrame) -> DataFrame:
                         "title string, priority string, status string")
 
 
+def pipeline_outages(history: DataFrame) -> DataFrame:
+    """Every unbroken stretch of failed or cancelled runs of a pipeline, and when the next run succeeded.
+
+    Takes the latest state of each run. Runs with the same last success before them belong together: the failures
+    make the outage, and the one success among them ends it. That last success is looked up within the day and
+    among the last successes of earlier days, so no task sorts all runs of a busy pipeline.
+    """
+    done = history.where(F.col("status").isin("Succeeded", *FAILED_STATUSES)).withColumn("at", F.coalesce("run_end", "run_start"))
+    worked = F.when(F.col("status") == "Succeeded", F.struct("at", "run_id"))
+    rows = done.where("at IS NOT NULL").select("pipeline_name", "run_id", "at", "message", F.to_date("at").alias("day"), worked.alias("worked"))
+    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("pipeline_name", "day").agg(F.max("worked").alias("worked")).select(
+        F.col("pipeline_name").alias("_name"), F.col("day").alias("_day"), F.max("worked").over(earlier("pipeline_name").orderBy("day")).alias("carried"))
+    placed = rows.withColumn("within", F.max("worked").over(earlier("pipeline_name", "day").orderBy("at", "run_id"))).join(
+        days, F.col("pipeline_name").eqNullSafe(F.col("_name")) & (F.col("day") == F.col("_day")))
+    failed, order = F.col("worked").isNull(), F.struct("at", "run_id")
+    out = placed.groupBy("pipeline_name", F.coalesce("within", "carried").alias("since")).agg(
+        F.count_if(failed).alias("failed_runs"), F.min(F.when(failed, order)).alias("first"),
+        F.max_by("message", F.when(failed, order)).alias("last_message"), F.max("worked.at").alias("recovered_at")).where("failed_runs > 0")
+    minutes = F.floor((F.unix_micros("recovered_at") - F.unix_micros("down_since")) / 60_000_000)
+    return conform(out.withColumns({"first_run_id": F.col("first.run_id"), "down_since": F.col("first.at")}).withColumn("minutes_down", minutes),
+                   "pipeline_name string, first_run_id string, failed_runs bigint, down_since timestamp, recovered_at timestamp, "
+                   "minutes_down bigint, last_message string")
+
+
 def incident_html(run_ids: Column) -> Column:
     """An HTML list of the failed run ids, escaped."""
     items = F.transform(run_ids, lambda r: F.concat(F.lit("<li>"), F.regexp_replace(
@@ -125,3 +150,15 @@ WHERE status IN ('Failed', 'Cancelled')
   AND coalesce(run_end, run_start) > CAST(polled_at AS TIMESTAMP) - INTERVAL 30 MINUTE
   AND coalesce(run_end, run_start) <= CAST(polled_at AS TIMESTAMP)
 GROUP BY poll_id, polled_at"""
+
+PIPELINE_OUTAGES_SQL = f"""
+WITH runs AS (
+  SELECT *, coalesce(run_end, run_start) AS ended, status <> 'Succeeded' AS failed FROM ({RUN_HISTORY_LATEST_SQL})
+  WHERE status IN ('Succeeded', 'Failed', 'Cancelled') AND coalesce(run_end, run_start) IS NOT NULL
+), placed AS (
+  SELECT *, count(*) FILTER (WHERE NOT failed) OVER (PARTITION BY pipeline_name ORDER BY ended, run_id) AS successes,
+         min(ended) FILTER (WHERE NOT failed) OVER (PARTITION BY pipeline_name ORDER BY ended, run_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_success
+  FROM runs)
+SELECT pipeline_name, arg_min(run_id, (ended, run_id)) AS first_run_id, count(*) AS failed_runs, min(ended) AS down_since, max(next_success) AS recovered_at,
+       epoch_us(max(next_success) - min(ended)) // 60000000 AS minutes_down, last(message ORDER BY ended, run_id) AS last_message
+FROM placed WHERE failed GROUP BY pipeline_name, successes"""

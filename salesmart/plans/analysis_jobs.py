@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import audits, clustering, marts, security, statistics
+from salesmart.operators import audits, baskets, clustering, explanations, marts, security, statistics
 from salesmart.plans.lakehouse import Lakehouse
 from salesmart.plans.publish import publish_view
 
@@ -96,3 +96,21 @@ def vendor_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return audits.customer_retention_cohorts(Lakehouse(spark, root).sales)
+
+
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    lh = Lakehouse(spark, root)
+    return explanations.revenue_bridge(lh.sales, lh.products)
+
+
+def revenue_as_reported(spark: SparkSession, root: str) -> DataFrame:
+    return explanations.revenue_as_reported(Lakehouse(spark, root).raw("raw_sales"))
+
+
+def unmatched_keys(spark: SparkSession, root: str) -> DataFrame:
+    lh = Lakehouse(spark, root)
+    return explanations.unmatched_keys(lh.sales, lh.returns, lh.customers, lh.products, lh.reps, lh.calendar)
+
+
+def cross_sell_products(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.cross_sell_products(Lakehouse(spark, root).sales)

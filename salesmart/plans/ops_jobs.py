@@ -95,6 +95,10 @@ def run_history_latest(spark: SparkSession, root: str) -> DataFrame:
     return runs.run_history_latest(_runs(spark, root))
 
 
+def pipeline_outages(spark: SparkSession, root: str) -> DataFrame:
+    return runs.pipeline_outages(run_history_latest(spark, root))
+
+
 def run_failure_monitor(spark: SparkSession, root: str, out_root: str | None = None, recipient: str | None = None) -> DataFrame:
     """Write ``incidents``, one message for each in ``outbox``, and all other runs in ``run_log``; return the incidents."""
     out_root = out_root or fresh_dir(spark, "run_monitor")
