@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import forecast, marts, measures, periods, reports, reviews, rfm
+from salesmart.operators import forecast, marts, measures, periods, reports, reviews
 from salesmart.operators.evaluate import Star
 from salesmart.plans.lakehouse import Lakehouse
+from salesmart.plans.publish import write_table
 
 
 def kpi_by_month_region_category(spark: SparkSession, root: str) -> DataFrame:
@@ -95,15 +96,10 @@ def product_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_page_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Sum the sales for all pages in one scan, write the sums, and build the pages from them."""
     lh = Lakehouse(spark, root)
-    return reports.report_page_datasets(
-        kpi=measures.kpi_by_month_region_category(lh.sales, lh.customers, lh.products),
-        crosstab=marts.region_category_crosstab(lh.sales, lh.customers, lh.products),
-        rfm=rfm.customer_rfm(lh.sales, lh.customers),
-        new_customers=measures.new_customers_by_month_category(lh.sales, lh.products),
-        product_rank=measures.product_revenue_rank(lh.sales, lh.products),
-        product_perf=measures.product_performance(lh.sales, lh.returns, lh.products),
-        targets=measures.target_achievement_status(lh.targets, lh.sales, lh.customers, lh.products))
+    sums = write_table(reports.page_sums(lh.sales, lh.customers, lh.products), "page_sums")
+    return reports.report_page_datasets(sums, lh.returns, lh.products, lh.targets)
 
 
 def _star(spark: SparkSession, root: str) -> Star:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.operators import clustering, measures
+from salesmart.operators import clustering, measures, reports, rfm
+from salesmart.operators.evaluate import Star, evaluate
 from salesmart.plans import measure_jobs, star_jobs
 from salesmart.plans.lakehouse import Lakehouse
 from salesmart.sources import files
@@ -38,11 +39,60 @@ def test_more_clusters_never_fit_worse(spark):
     assert curve == sorted(curve, reverse=True) and curve[-1] < curve[0] / 2
 
 
-def test_page_datasets_agree_with_their_measures(spark):
-    root = scale_dir("sf0.001")
-    pages = measure_jobs.report_page_datasets(spark, root)
-    assert pages.select("page").distinct().count() == 5
-    lh = Lakehouse(spark, root)
-    revenue = lh.sales.agg(F.sum(measures.line_revenue())).first()[0]
-    shown = pages.where("dataset = 'monthly_kpis' AND metric = 'revenue'").agg(F.sum("value")).first()[0]
-    assert float(shown) == pytest.approx(float(revenue))
+def _page(pages, dataset):
+    """``key: {metric: value}`` of one dataset."""
+    out = {}
+    for r in pages:
+        if r.dataset == dataset:
+            out.setdefault(r.key, {})[r.metric] = r.value
+    return out
+
+
+@pytest.fixture(scope="module")
+def lakehouse(spark):
+    return Lakehouse(spark, scale_dir("sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def pages(spark):
+    return measure_jobs.report_page_datasets(spark, scale_dir("sf0.001")).collect()
+
+
+@pytest.mark.parametrize("dataset,by,names", [
+    ("monthly_kpis", ["year", "month"], {
+        "revenue": "Total Revenue", "gross_profit": "Gross Profit", "gross_margin": "Gross Margin %", "orders": "Total Orders",
+        "avg_order_value": "Average Order Value", "quantity": "Total Quantity Sold"}),
+    ("region_category_revenue", ["region", "category"], {"revenue": "Total Revenue"}),
+    ("new_customers", ["year", "month"], {"new_customers": "New Customers"}),
+    ("region_vs_target", ["region"], {"revenue": "Total Revenue", "target_revenue": "Target Revenue", "achievement_rate": "Target Achievement Rate"}),
+])
+def test_page_datasets_agree_with_their_measures(lakehouse, pages, dataset, by, names):
+    lh = lakehouse
+    star = Star(lh.sales, lh.customers, lh.products, lh.reps, lh.calendar, lh.returns, lh.targets)
+    shown, seen = _page(pages, dataset), 0
+    for r in evaluate(star, list(names.values()), by=by).collect():
+        if None not in (r[k] for k in by) and any(r[m] for m in names.values()):
+            got = shown["|".join(str(r[k]) for k in by)]
+            assert {m: float(r[name] or 0) for m, name in names.items()} == pytest.approx({m: got[m] or 0 for m in names}, rel=1e-9)
+            seen += 1
+    assert seen and len({r.page for r in pages}) == 5
+
+
+def test_customer_and_product_pages_agree_with_their_tables(lakehouse, pages):
+    lh = lakehouse
+    segments = rfm.customer_rfm(lh.sales, lh.customers).groupBy("rfm_segment").agg(F.count("*").alias("n"), F.sum("monetary").alias("m")).collect()
+    assert {k: (v["customers"], v["monetary"]) for k, v in _page(pages, "segment_mix").items()} == {r[0]: (r.n, float(r.m)) for r in segments}
+    ranks = measures.product_revenue_rank(lh.sales, lh.products).where("product_name IS NOT NULL").collect()
+    assert {k: v["revenue_rank"] for k, v in _page(pages, "product_rank").items()} == {f"{r.year}|{r.product_name}": r.revenue_rank for r in ranks}
+    returned = measures.product_performance(lh.sales, lh.returns, lh.products).collect()
+    assert {k: v["return_rate"] for k, v in _page(pages, "return_rate").items()} == {r.product_id: r.return_rate for r in returned}
+    spent = [float(r[0]) for r in lh.sales.where("order_date IS NOT NULL").groupBy("customer_id").agg(F.sum("total_amount")).select(F.col("sum(total_amount)")).collect()]
+    bands = {float(k): v["customers"] for k, v in _page(pages, "spend_distribution").items()}
+    ends = sorted({m * 10.0 ** e for m in (1, 2, 5) for e in range(-2, 12)})
+    assert bands == {low: n for low, high in zip(ends, ends[1:]) if (n := sum(low <= x < high for x in spent))}
+
+
+def test_pages_scan_sales_once(lakehouse):
+    lh = lakehouse
+    plan = reports.page_sums(lh.sales, lh.customers, lh.products)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("landed_at") and sum("Relation" in line and "landed_at" in line for line in plan.splitlines()) == 1
