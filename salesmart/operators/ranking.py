@@ -68,7 +68,13 @@ def global_ntile(df: DataFrame, order_by: list[Column], tiles: int, name: str) -
 
 def running_total_before(df: DataFrame, group_cols: list[str], order_cols: list[str],
                          weight: str, name: str, partitions: int | None = None) -> DataFrame:
-    """``name``: sum of ``weight`` over the rows before each row within its group.
+    """``name``: sum of ``weight`` over the rows before each row within its group."""
+    return running_totals_before(df, group_cols, order_cols, {name: weight}, partitions)
+
+
+def running_totals_before(df: DataFrame, group_cols: list[str], order_cols: list[str],
+                          weights: dict[str, str], partitions: int | None = None) -> DataFrame:
+    """For each name in ``weights``, the sum of its column over the rows before each row within its group.
 
     Rows are range-partitioned on (group, order) and pinned by a checkpoint;
     each partition sums locally and a small table of per-partition group
@@ -82,15 +88,13 @@ def running_total_before(df: DataFrame, group_cols: list[str], order_cols: list[
     ranged = (df.repartitionByRange(n, *keys)
                 .withColumn("_part", F.spark_partition_id())
                 .checkpoint(eager=True))
-    before = Window.unboundedPreceding
-    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(
-        Window.partitionBy("_part", *group_cols).orderBy(*order_cols).rowsBetween(before, -1)),
-        F.lit(0)))
-    totals = ranged.groupBy("_part", *group_cols).agg(F.sum(weight).alias("_t"))
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(
-        Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(before, -1)), F.lit(0))
-    ).drop("_t")
+    before = lambda c, w: F.coalesce(F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = Window.partitionBy("_part", *group_cols).orderBy(*order_cols)
+    local = ranged.withColumns({f"_local_{name}": before(weight, rows) for name, weight in weights.items()})
+    totals = ranged.groupBy("_part", *group_cols).agg(*[F.sum(weight).alias(f"_total_{name}") for name, weight in weights.items()])
+    parts = Window.partitionBy(*group_cols).orderBy("_part")
+    offsets = totals.select("_part", *group_cols, *[before(f"_total_{name}", parts).alias(f"_offset_{name}") for name in weights])
     # Offsets grow with the number of groups; adaptive execution picks the join by their size.
     return (local.join(offsets, ["_part", *group_cols])
-            .withColumn(name, F.col("_offset") + F.col("_local"))
-            .drop("_part", "_local", "_offset"))
+            .withColumns({name: F.col(f"_offset_{name}") + F.col(f"_local_{name}") for name in weights})
+            .drop("_part", *[f"_{x}_{name}" for name in weights for x in ("local", "offset")]))

@@ -6,6 +6,7 @@ one-row summaries reach the Arrow-batched UDFs that evaluate p-values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 from salesmart.functions.columns import conform
 from salesmart.operators.cleaning import SILVER_CTES
 from salesmart.functions.distributions import chi2_upper_p_udf, t_two_sided_p_udf
-from salesmart.operators.ranking import running_total_before
+from salesmart.operators.ranking import running_totals_before
+from salesmart.session import ensure_checkpoint_dir
 
 # The six numeric measures of a sales line, in matrix order.
 SALES_MEASURES = ("quantity", "unit_price", "discount_pct", "total_amount", "cost_amount", "profit")
 
 SIGNIFICANCE = 0.05
 
+BROADCAST_VALUES = 50_000  # distinct values whose ranks, a few numbers each, are sent to every task
+
 
 def _matrix(pairs: DataFrame, variables: tuple[str, ...], diag: DataFrame) -> DataFrame:
     """Symmetric long matrix from unordered off-diagonal pairs and the diagonal."""
@@ -44,66 +48,45 @@ def _pairwise_corr(x: str, y: str) -> Column:
                   F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
 
 
-def pearson_correlation(df: DataFrame, variables: tuple[str, ...] = SALES_MEASURES) -> DataFrame:
-    """Pearson matrix with pairwise deletion, all pairs in one aggregate pass; diagonal exactly 1."""
-    vals = df.select(*[F.col(v).cast("double").alias(v) for v in variables])
-    pairs = list(combinations(variables, 2))
-    aggs = [_pairwise_corr(a, b).alias(f"{a}|{b}") for a, b in pairs] + \
-           [_pairwise_corr(v, v).alias(f"{v}|{v}") for v in variables]
-    row = vals.agg(*aggs)
+def _correlations(vals: DataFrame, variables: tuple[str, ...], column: Callable[[str, str], str]) -> DataFrame:
+    """Matrix of all pairs in one aggregate pass; ``column`` names what stands for a variable beside another. Diagonal exactly 1."""
+    pairs = [*combinations(variables, 2), *[(v, v) for v in variables]]
+    row = vals.agg(*[_pairwise_corr(column(a, b), column(b, a)).alias(f"{a}|{b}") for a, b in pairs])
     stacked = row.select(F.explode(F.array(*[
         F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"`{a}|{b}`").alias("correlation"))
-        for a, b in pairs + [(v, v) for v in variables]])).alias("c")).select("c.*")
+        for a, b in pairs])).alias("c")).select("c.*")
     off = stacked.where(F.col("x") != F.col("y"))
     diag = stacked.where(F.col("x") == F.col("y")).withColumn(
         "correlation", F.when(F.col("correlation").isNotNull(), F.lit(1.0)))
     return _matrix(off, variables, diag)
 
 
+def pearson_correlation(df: DataFrame, variables: tuple[str, ...] = SALES_MEASURES) -> DataFrame:
+    """Pearson matrix with pairwise deletion."""
+    vals = df.select(*[F.col(v).cast("double").alias(v) for v in variables])
+    return _correlations(vals, variables, lambda v, other: v)
+
+
 def spearman_correlation(df: DataFrame, variables: tuple[str, ...] = SALES_MEASURES) -> DataFrame:
-    """Spearman matrix: Pearson on mid-ranks, ranked separately for each pair's rows.
+    """Spearman matrix: Pearson on mid-ranks, each variable ranked among the rows where the other is not null.
 
-    Lines are first collapsed to distinct value combinations per pair. Mid-ranks
-    come from distributed running counts over distinct values (no global
-    window), and the coefficient from centred weighted sums.
+    Every variable is ranked once. Beside a variable that has nulls its ranks differ, so distinct values carry one
+    more count and rank for each such variable. Counts run over distinct values without a global window.
     """
-    vals = df.select(*[F.col(v).cast("double").alias(v) for v in variables])
-    pairs = list(combinations(variables, 2))
-    long = vals.select(F.explode(F.array(*[
-        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
-               F.struct(F.lit(i).alias("p"), F.col(a).alias("vx"), F.col(b).alias("vy")))
-        for i, (a, b) in enumerate(pairs)])).alias("c")).where(F.col("c").isNotNull()).select("c.*")
-    combos = long.groupBy("p", "vx", "vy").agg(F.count(F.lit(1)).alias("w"))
-    counts = (combos.groupBy("p", F.lit(0).alias("s"), F.col("vx").alias("v")).agg(F.sum("w").alias("c"))
-              .unionByName(combos.groupBy("p", F.lit(1).alias("s"), F.col("vy").alias("v"))
-                           .agg(F.sum("w").alias("c"))))
-    ranked = running_total_before(counts, ["p", "s"], ["v"], "c", "before")
-    ranks = ranked.select("p", "s", "v", (F.col("before") + (F.col("c") + 1) / 2.0).alias("rank"))
-    rx = ranks.where(F.col("s") == 0).select("p", F.col("v").alias("vx"), F.col("rank").alias("rx"))
-    ry = ranks.where(F.col("s") == 1).select("p", F.col("v").alias("vy"), F.col("rank").alias("ry"))
-    n_per_pair = combos.groupBy("p").agg(F.sum("w").alias("n"))
-    j = (combos.join(rx, ["p", "vx"]).join(ry, ["p", "vy"])
-         .join(F.broadcast(n_per_pair), "p"))  # one row per pair
-    centre = (F.col("n") + 1) / 2.0
-    dx, dy, w = F.col("rx") - centre, F.col("ry") - centre, F.col("w")
-    sums = j.groupBy("p").agg(F.first("n").alias("n"), F.sum(w * dx * dy).alias("sxy"),
-                              F.sum(w * dx * dx).alias("sxx"), F.sum(w * dy * dy).alias("syy"))
-    ratio = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
-    coef = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-                  F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0)))
-    names = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y")) for a, b in pairs])
-    off = sums.select(F.element_at(names, F.col("p") + 1).alias("xy"),
-                      coef.alias("correlation")) \
-              .select("xy.x", "xy.y", "correlation")
-    # Pairs without any complete row still get a (null) cell.
-    all_pairs = df.sparkSession.createDataFrame([(a, b) for a, b in pairs], "x string, y string")
-    off = all_pairs.join(off, ["x", "y"], "left")
-    diag_row = vals.agg(*[(F.count_distinct(v) >= 2).alias(v) for v in variables])
-    diag = diag_row.select(F.explode(F.array(*[
-        F.struct(F.lit(v).alias("x"), F.lit(v).alias("y"),
-                 F.when(F.col(v), F.lit(1.0)).alias("correlation")) for v in variables])).alias("c")
-    ).select("c.*")
-    return _matrix(off, variables, diag)
+    ensure_checkpoint_dir(df.sparkSession)
+    vals = df.select(*[F.col(v).cast("double").alias(v) for v in variables]).checkpoint()
+    nulls = vals.agg(*[F.count_if(F.col(v).isNull()).alias(v) for v in variables]).first()
+    beside = {v: f"beside_{v}" for v in variables if nulls[v]} | {None: "beside_any"}
+    value = F.explode(F.array(*[F.struct(F.lit(i).alias("p"), F.col(v).alias("v")) for i, v in enumerate(variables)])).alias("c")
+    shown = [(F.col(v).isNotNull() if v else F.lit(True)).alias(name) for v, name in beside.items()]
+    counts = vals.select(value, *shown).where("c.v IS NOT NULL").groupBy("c.p", "c.v").agg(*[F.count_if(name).alias(name) for name in beside.values()])
+    before = running_totals_before(counts, ["p"], ["v"], {f"before_{name}": name for name in beside.values()}).checkpoint()
+    distinct = {r.p: r["count"] for r in before.groupBy("p").count().collect()}  # one row per variable
+    for i, v in enumerate(variables):
+        ranks = before.where(F.col("p") == i).select(F.col("v").alias(v), *[
+            (F.col(f"before_{name}") + (F.col(name) + 1) / 2.0).alias(f"{v}_{name}") for name in beside.values()])
+        vals = vals.join(F.broadcast(ranks) if distinct.get(i, 0) <= BROADCAST_VALUES else ranks, v, "left")
+    return _correlations(vals, variables, lambda v, other: f"{v}_{beside.get(other, beside[None])}")
 
 
 def welch_test(values: DataFrame, value: Column, in_a: Column, in_b: Column) -> DataFrame:

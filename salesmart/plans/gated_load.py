@@ -21,6 +21,19 @@ def _notify(spark: SparkSession, out_root: str, rows_read: int, recipient: str |
     spark.createDataFrame([row], feeds.OUTBOX).coalesce(1).write.mode("overwrite").parquet(f"{out_root}/outbox")
 
 
+def hold_back(spark: SparkSession, raw: DataFrame, out_root: str) -> int:
+    """Write refused sales rows to ``quarantine`` and, from the counts observed meanwhile, ``violations``; return the rows read."""
+    seen, judged = Observation("sales gate"), gate.with_reasons(raw)
+    counts = [F.count_if(F.array_contains("reasons", rule)).alias(rule) for rule in gate.refusal_rules()]
+    judged.observe(seen, F.count(F.lit(1)).alias("rows_read"), *counts).where(F.size("reasons") > 0).write.mode("overwrite").parquet(
+        f"{out_root}/quarantine")
+    found = dict(seen.get)
+    rows_read = found.pop("rows_read")
+    spark.createDataFrame(list(found.items()), "rule string, violations long").coalesce(1).write.mode("overwrite").parquet(
+        f"{out_root}/violations")
+    return rows_read
+
+
 def load_sales(spark: SparkSession, feed_path: str, out_root: str, recipient: str | None = None) -> DataFrame:
     """Load the good rows of a sales feed below ``out_root`` and return the refused ones.
 
@@ -32,14 +45,7 @@ def load_sales(spark: SparkSession, feed_path: str, out_root: str, recipient: st
     try:
         raw = spark.read.parquet(feed_path)
         gate.require_schema(raw.schema, schemas.struct(schemas.RAW_SALES))
-        seen, judged = Observation("sales gate"), gate.with_reasons(raw)
-        counts = [F.count_if(F.array_contains("reasons", rule)).alias(rule) for rule in gate.refusal_rules()]
-        judged.observe(seen, F.count(F.lit(1)).alias("rows_read"), *counts).where(F.size("reasons") > 0).write.mode("overwrite").parquet(
-            f"{out_root}/quarantine")
-        found = dict(seen.get)
-        rows_read = found.pop("rows_read")
-        spark.createDataFrame(list(found.items()), "rule string, violations long").coalesce(1).write.mode("overwrite").parquet(
-            f"{out_root}/violations")
+        rows_read = hold_back(spark, raw, out_root)
         files.write_parquet(cleaning.clean_sales(raw), f"{out_root}/fact_sales", partition_by=SALES_PARTITIONS)
     except Exception as error:
         _notify(spark, out_root, rows_read, recipient, f"{type(error).__name__}: {error}"[:2000])

@@ -219,6 +219,17 @@ FROM {t('fact_targets')} t LEFT JOIN actuals a
     }
 
 
+def publish_catalog(spark: SparkSession, paths: dict[str, str], rfm_path: str, out_root: str, database: str) -> list[tuple[str, str]]:
+    """Register written silver tables and (re)create the views over them; the name and kind of each object."""
+    files.create_database(spark, database, f"{out_root}/{database}.db")
+    for name, p in paths.items():
+        files.register_table(spark, f"`{database}`.{name}", p)
+    views = view_sql(database, rfm_path)
+    for name, sql in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {sql}")
+    return [(n, "table") for n in paths] + [(n, "view") for n in views]
+
+
 def register_catalog(spark: SparkSession, raw_root: str, out_root: str,
                      database: str = "sales") -> DataFrame:
     """Create the database, register the seven silver tables and (re)create five views."""
@@ -227,13 +238,7 @@ def register_catalog(spark: SparkSession, raw_root: str, out_root: str,
     s = read_silver(spark, paths)
     rfm_path = f"{out_root}/gold/gold_customer_rfm"
     files.write_parquet(rfm.customer_rfm(s["fact_sales"], s["dim_customers"]), rfm_path)
-    files.create_database(spark, database, f"{out_root}/{database}.db")
-    for name, p in paths.items():
-        files.register_table(spark, f"`{database}`.{name}", p)
-    views = view_sql(database, rfm_path)
-    for name, sql in views.items():
-        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {sql}")
-    objects = [(n, "table") for n in paths] + [(n, "view") for n in views]
+    objects = publish_catalog(spark, paths, rfm_path, out_root, database)
     return reduce(DataFrame.unionByName, [
         spark.table(f"`{database}`.{n}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(n).alias("object_name"), F.lit(kind).alias("object_type"), "row_count")
