@@ -110,11 +110,11 @@ def overlapping_items(documents: DataFrame, benchmark: DataFrame, percent: int =
     Takes ``doc_id, text`` and ``item_id, text``; other columns are ignored. A passage is a
     stretch without gaps in which at least ``percent`` percent of the words agree, letters A
     to Z in either case, and which has ``least`` matching words, or that percentage of a
-    shorter item. Items of fewer than ten words are too common to search for. Returns one row
-    for each document and item: ``doc_id, item_id, start, end`` (words of the document, end
-    exclusive) and ``matched``; of equally long passages the first. Passages over a few
-    hundred words may be reported in part. Null and blank texts on
-    either side match nothing.
+    shorter item. Items of six to nine words are sure to be found only if all their words
+    agree, and items of fewer than six words never are. Returns one row for each document and
+    item: ``doc_id, item_id, start, end`` (words of the document, end exclusive) and
+    ``matched``; of equally long passages the first. Passages over a few hundred words may be
+    reported in part. Null and blank texts on either side match nothing.
     """
     items = stored(benchmark_words(benchmark), "benchmark")
     found = stored(likely_stretches(documents, bit_filter(items.select(F.explode("bits").alias("bit")))), "stretches").withColumn("key", F.xxhash64("doc_id", "start", "words"))
@@ -150,6 +150,6 @@ def overlapping_items(documents: DataFrame, benchmark: DataFrame, percent: int =
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """Documents that hold no passage of the benchmark, with all their columns."""
+    """Documents that hold no passage of the benchmark, with all their columns; rows without ``doc_id`` stay."""
     held = overlapping_items(documents, benchmark, **options).select("doc_id")
     return documents.join(held, "doc_id", "left_anti").select(*documents.columns)

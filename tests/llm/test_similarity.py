@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.llm import decontamination, lines, links, near_duplicates
 from tests.llm.corpus import WORD, edited, fold, group, linked_sets, make_documents, odd_texts, sentence, shingles
@@ -124,3 +125,12 @@ def test_overlaps_count_shared_values():
     values, offsets = np.array(sum(sets, []), np.uint64), np.array([0, 3, 6, 7, 9, 10])
     got = {(i, int(o)): int(n) for i, others, shared in links.overlaps(np.array([1, 1, 1, 2, 2]), values, offsets) for o, n in zip(others, shared)}
     assert got == {(1, 0): 2, (4, 3): 1}
+
+
+def test_the_shortest_items_are_found_whole(spark):
+    items = [" ".join(f"i{n}w{k}" for k in range(n)) for n in range(4, 10)]
+    benchmark = spark.createDataFrame(list(enumerate(items, 4)), "item_id long, text string")
+    documents = make_documents(spark, [f"before it {item} after it" for item in items], first_id=4)
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.overlapping_items(documents, benchmark).collect()) == [(n, n) for n in range(6, 10)]
+    nameless = documents.withColumn("doc_id", F.lit(None).cast("long"))
+    assert decontamination.drop_contaminated(nameless, benchmark).count() == len(items)
