@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart import schemas
-from salesmart.functions.columns import conform, trim_all
+from salesmart.functions.columns import conform, parse_decimal, strict_date, trim_all
 from salesmart.operators import cleaning
 from salesmart.operators.dedupe import ascending_nulls_first, keep_first
 from salesmart.streaming.common import (
@@ -97,9 +97,22 @@ def incremental_sales_load(spark: SparkSession, landing_dir: str, table_dir: str
 DAILY_SCHEMA = "order_date date, revenue decimal(25,2), line_count bigint"
 
 
-def _daily(fact: DataFrame) -> DataFrame:
-    return (fact.where(F.col("order_date").isNotNull()).groupBy("order_date")
-            .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("line_count")))
+def daily_changes(versions: DataFrame, batch_id: int) -> DataFrame:
+    """How a batch moves the daily totals: versions that win with it, less those that won before.
+
+    Both winners of an order are found in one pass, and only rows that move a total are typed.
+    """
+    first = Window.partitionBy("order_id").orderBy(F.col("landed_at").desc(), *ascending_nulls_first(cleaning.SALES_TEXT))
+    first_of_side = Window.partitionBy("order_id", "_before").orderBy(
+        F.col("landed_at").desc(), *ascending_nulls_first(cleaning.SALES_TEXT))
+    ranked = versions.withColumn("_before", F.col("batch_id") < batch_id).withColumns(
+        {"_wins": F.row_number().over(first) == 1, "_won": F.col("_before") & (F.row_number().over(first_of_side) == 1)})
+    moved = ranked.where(F.col("_wins") != F.col("_won")).select(
+        strict_date("order_date").alias("order_date"), parse_decimal("total_amount", 15, 2).alias("amount"),
+        F.when(F.col("_wins"), 1).otherwise(-1).alias("sign"))
+    return (moved.where(F.col("order_date").isNotNull()).groupBy("order_date")
+            .agg(F.sum(F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount"))).alias("revenue"),
+                 F.sum("sign").alias("line_count")))
 
 
 def drop_alerts(daily: DataFrame, threshold: float = 0.15) -> DataFrame:
@@ -143,15 +156,11 @@ def revenue_drop_alerts(spark: SparkSession, landing_dir: str, state_dir: str, c
         touched = (read_batches(spark, changes_root, CHANGE_SCHEMA).where(F.col("batch_id") == batch_id)
                    .select("order_id").distinct())
         versions = log.join(touched, "order_id", "left_semi")
-        before = cleaning.clean_sales(versions.where(F.col("batch_id") < batch_id).drop("batch_id"))
-        after = cleaning.clean_sales(versions.where(F.col("batch_id") <= batch_id).drop("batch_id"))
-        delta = (_daily(after).unionByName(_daily(before).select(
-            "order_date", (-F.col("revenue")).alias("revenue"), (-F.col("line_count")).alias("line_count"))))
         previous = read_batches(spark, f"{state_dir}/daily", DAILY_SCHEMA)
         last = previous.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
         base = (previous.where(F.col("batch_id") == last).drop("batch_id") if last is not None
                 else spark.createDataFrame([], DAILY_SCHEMA))
-        totals = (base.unionByName(delta).groupBy("order_date")
+        totals = (base.unionByName(daily_changes(versions, batch_id)).groupBy("order_date")
                   .agg(F.sum("revenue").alias("revenue"), F.sum("line_count").alias("line_count")))
         write_batch(conform(totals, DAILY_SCHEMA), f"{state_dir}/daily", batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:

@@ -61,6 +61,21 @@ def test_revenue_drop_alerts_equal_batch(spark, workdir):
     assert_same_rows(got, [tuple(r) for r in sales_load.drop_alerts(daily).collect()])
 
 
+def test_a_batch_moves_daily_totals_by_what_changed(spark):
+    line = {c: None for c in cleaning.SALES_TEXT} | {"customer_id": "C", "product_id": "P", "quantity": "1"}
+
+    def version(order, day, amount, landed, batch):
+        return (*(line | {"order_id": order, "order_date": day, "total_amount": amount}).values(), dt.datetime(2025, 1, landed), batch)
+
+    versions = spark.createDataFrame([
+        version("A", "2025-01-01", "10", 1, 0), version("A", "2025-01-02", "30", 2, 1),  # moves to another day
+        version("B", "2025-01-01", "5", 3, 0), version("B", "2025-01-01", "7", 2, 1),    # an older version changes nothing
+        version("C", "2025-01-01", "4", 1, 1), version("D", None, "9", 1, 1)],
+        ", ".join(f"{c} string" for c in cleaning.SALES_TEXT) + ", landed_at timestamp, batch_id long")
+    moved = {str(r.order_date): (float(r.revenue), r.line_count) for r in sales_load.daily_changes(versions, 1).collect()}
+    assert moved == {"2025-01-01": (-6.0, 0), "2025-01-02": (30.0, 1)}
+
+
 def test_run_incidents_equal_batch_windows(spark, workdir):
     payloads = Lakehouse(spark, scale_dir("sf0.001")).raw("run_payloads")
     landing = os.path.join(workdir, "landing")
