@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -107,15 +111,108 @@ def cluster_profile(assigned: DataFrame, features: DataFrame) -> DataFrame:
                         "mean_monetary double, label string")
 
 
+SUMS = "fit int, cluster int, size double, cost double, " + ", ".join(f"{c} double" for c in FEATURES)
+DRAWN = "fit int, " + ", ".join(f"{c} double" for c in FEATURES)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest centre of each point and the squared distance to it."""
+    distances = (centres ** 2).sum(axis=1) - 2 * points @ centres.T
+    nearest = distances.argmin(axis=1)
+    return nearest, np.maximum((points ** 2).sum(axis=1) + distances[np.arange(len(points)), nearest], 0)
+
+
+def _points(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([batch.column(c).to_numpy() for c in FEATURES])
+
+
+def _cluster_sums(points: DataFrame, centres: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Size, cost and feature sums of each cluster of several fits, in one pass over the customers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {fit: np.zeros((len(c), 2 + len(FEATURES))) for fit, c in centres.items()}
+        for batch in batches:
+            found = _points(batch)
+            for fit, c in centres.items():
+                nearest, cost = _nearest(found, c)
+                for i, weights in enumerate([None, cost, *found.T]):
+                    sums[fit][:, i] += np.bincount(nearest, weights, len(c))
+        fits = np.repeat(np.array(list(sums), np.int32), [len(c) for c in sums.values()])
+        clusters = np.concatenate([np.arange(len(c), dtype=np.int32) for c in sums.values()])
+        yield pa.record_batch([pa.array(fits), pa.array(clusters), *map(pa.array, np.concatenate(list(sums.values())).T)],
+                              ["fit", "cluster", "size", "cost", *FEATURES])
+
+    columns, totals = ["size", "cost", *FEATURES], {fit: np.zeros((len(c), 2 + len(FEATURES))) for fit, c in centres.items()}
+    for row in points.mapInArrow(run, SUMS).groupBy("fit", "cluster").agg(*[F.sum(c).alias(c) for c in columns]).collect():
+        totals[row.fit][row.cluster] = [row[c] for c in columns]
+    return totals
+
+
+def _draw(points: DataFrame, centres: dict[int, np.ndarray], chances: dict[int, float], seeds: dict[int, list[int]]) -> dict[int, np.ndarray]:
+    """The centres and further customers, each drawn with a chance in proportion to its squared distance."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rngs = {fit: np.random.default_rng([*seed, TaskContext.get().partitionId()]) for fit, seed in seeds.items()}
+        for batch in batches:
+            found = _points(batch)
+            for fit, c in centres.items():
+                drawn = found[rngs[fit].random(len(found)) < chances[fit] * _nearest(found, c)[1]]
+                yield pa.record_batch([pa.array(np.full(len(drawn), fit, np.int32)), *map(pa.array, drawn.T)], ["fit", *FEATURES])
+
+    more = {fit: [c] for fit, c in centres.items()}
+    for row in sorted(points.mapInArrow(run, DRAWN).collect()):
+        more[row.fit].append(np.array([row[1:]]))
+    return {fit: np.concatenate(c) for fit, c in more.items()}
+
+
+def _starting_centres(points: DataFrame, fits: list[tuple[int, int]], rounds: int = 2) -> dict[int, np.ndarray]:
+    """Starting centres of all fits by k-means||: about ``2 * k`` customers drawn a round, then ``k`` of them by k-means++."""
+    some = [list(r) for r in points.orderBy(F.xxhash64(*FEATURES, F.lit(fits[0][1]))).limit(len(fits)).collect()]
+    if not some:
+        raise ValueError("no customers to cluster")
+    drawn = {i: np.array([some[i % len(some)]]) for i in range(len(fits))}
+    for n in range(rounds):
+        costs = {i: sums[:, 1].sum() for i, sums in _cluster_sums(points, drawn).items()}
+        drawn = _draw(points, drawn, {i: 2 * fits[i][0] / cost if cost else 0.0 for i, cost in costs.items()},
+                      {i: [*fits[i], n] for i in drawn})
+    centres = {}
+    for i, sums in _cluster_sums(points, drawn).items():
+        (k, seed), weights = fits[i], sums[:, 0]
+        rng, chance, chosen = np.random.default_rng([k, seed, rounds]), weights, []
+        while len(chosen) < k and chance.sum() > 0:  # fewer different customers than clusters leave fewer centres
+            chosen.append(rng.choice(len(weights), p=chance / chance.sum()))
+            chance = weights * ((drawn[i][:, None] - drawn[i][chosen]) ** 2).sum(axis=2).min(axis=1)
+        centres[i] = drawn[i][chosen]
+    return centres
+
+
+def fit_together(points: DataFrame, fits: list[tuple[int, int]]) -> list[float]:
+    """Within-cluster sum of squares of k-means fits, each given as ``(k, seed)`` and run until its centres stand still.
+
+    One pass over the customers moves the centres of all fits, so the number of jobs is that of
+    the slowest fit, not the sum over all.
+    """
+    moving, costs = _starting_centres(points, fits), [0.0] * len(fits)
+    while moving:
+        after = {}
+        for fit, sums in _cluster_sums(points, moving).items():
+            costs[fit] = float(sums[:, 1].sum())
+            size = sums[:, :1]  # an empty cluster keeps its centre
+            centres = np.where(size > 0, sums[:, 2:] / np.maximum(size, 1), moving[fit])
+            if np.linalg.norm(centres - moving[fit], axis=1).max() > STANDING_STILL:
+                after[fit] = centres
+        moving = after
+    return costs
+
+
 def elbow_curve(features: DataFrame, ks: range = range(2, 9), seed: int = 42,
                 restarts: int = 10) -> DataFrame:
     """Within-cluster sum of squares of the best of ``restarts`` fits for each k."""
-    vectors = _cached_vectors(features, ("features",))
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        models = list(pool.map(lambda k: best_kmeans(vectors, k, seed, restarts), ks))
-    rows = [(k, float(m.summary.trainingCost)) for k, m in zip(ks, models)]
-    vectors.unpersist()
-    return features.sparkSession.createDataFrame(rows, "k int, wcss double")
+    points = _cached_vectors(features, FEATURES)
+    fits = [(k, seed + i) for k in ks for i in range(restarts)]
+    best: dict[int, float] = {}
+    for (k, _), cost in zip(fits, fit_together(points, fits)):
+        best[k] = min(cost, best.get(k, cost))
+    points.unpersist()
+    return features.sparkSession.createDataFrame(list(best.items()), "k int, wcss double")
 
 
 # Reference SQL (DuckDB dialect) for the standardised features, over the silver CTEs.

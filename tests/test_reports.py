@@ -39,6 +39,15 @@ def test_more_clusters_never_fit_worse(spark):
     assert curve == sorted(curve, reverse=True) and curve[-1] < curve[0] / 2
 
 
+def test_fits_made_together_end_at_fixed_points(spark):
+    places = [(0.0, 0.0, 0.0), (50.0, 0.0, 0.0), (0.0, 50.0, 0.0)]
+    points = spark.createDataFrame([(x + i % 2, y, z) for x, y, z in places for i in range(10)], "recency_z double, frequency_z double, monetary_z double")
+    costs = clustering.fit_together(points, [(1, 7), (3, 7), (3, 8), (40, 7)])
+    rows = points.collect()
+    whole = sum(sum((r[i] - sum(q[i] for q in rows) / len(rows)) ** 2 for i in range(3)) for r in rows)
+    assert abs(costs[0] - whole) < 1e-6 and abs(min(costs[1:3]) - 7.5) < 1e-6 and costs[3] < 1e-6  # 30 points, 6 different ones
+
+
 def _page(pages, dataset):
     """``key: {metric: value}`` of one dataset."""
     out = {}
