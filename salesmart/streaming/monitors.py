@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesmart import schemas
 from salesmart.functions.columns import conform
@@ -37,43 +33,28 @@ def incidents_by_window(failed: DataFrame, window: str = "30 minutes") -> DataFr
     return conform(out, INCIDENT_COLUMNS)
 
 
-def _first_failure(lateness_ms: int) -> Callable:
-    def update(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Keep a run's first failed entry, and tell when an earlier one turns up."""
-        if state.hasTimedOut:
-            state.remove()
-            return
-        known = state.get if state.exists else None
-        seen = [known] if known else []
-        for batch in events:
-            seen.append(min(zip(batch["polled_us"].tolist(), batch["event_us"].tolist())))
-        first = min(seen)
-        state.update(first)
-        state.setTimeoutTimestamp(max(first[1] // 1000, state.getCurrentWatermarkMs()) + lateness_ms)
-        if first != known:
-            yield pd.DataFrame({"run_id": [key[0]], "event_us": [first[1]]})
-
-    return update
+FAILURE_COLUMNS = "run_id string, polled_at timestamp, event_time timestamp"
 
 
 def run_incidents_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                          lateness: str = "1 hour", files_per_trigger: int = 1) -> DataFrame:
     """Failed runs in 30-minute event-time windows; state is bounded by the watermark.
 
-    A run counts once, in the window of its first failed entry by poll time. If an earlier entry
-    arrives later, the run moves to its window. Every micro-batch writes the runs whose first
-    entry changed into a folder of its own, so replays repeat nothing.
+    A run counts once, in the window of its first failed entry by poll time. The stream keeps the
+    first entry of each run in each window until the watermark passes that window. Every micro-batch
+    writes those that changed into a folder of its own, so replays repeat nothing; the first of a
+    run's entries over all windows is picked when they are read.
     """
     stream = file_stream(spark, landing_dir, schemas.RUN_PAYLOADS, files_per_trigger)
-    failed = failed_run_events(runs.parse_runs(stream)).withWatermark("event_time", lateness).withColumns(
-        {"polled_us": F.unix_micros("polled_at"), "event_us": F.unix_micros("event_time")})
-    lateness_ms = int(pd.Timedelta(lateness).total_seconds() * 1000)
-    firsts = failed.groupBy("run_id").applyInPandasWithState(
-        _first_failure(lateness_ms), "run_id string, event_us long", "polled_us long, event_us long", "update", GroupStateTimeout.EventTimeTimeout)
+    failed = failed_run_events(runs.parse_runs(stream)).withWatermark("event_time", lateness)
+    firsts = failed.groupBy(F.window("event_time", "30 minutes"), "run_id").agg(
+        F.min(F.struct("polled_at", F.col("event_time").alias("at"))).alias("first")).select(
+        "run_id", "first.polled_at", F.col("first.at").alias("event_time"))
     run_until_done(firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-                   .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{out_dir}/failures", batch_id)))
-    found = keep_first(read_batches(spark, f"{out_dir}/failures", "run_id string, event_us long"), ["run_id"], [F.col("batch_id").desc()])
-    return incidents_by_window(found.select("run_id", F.timestamp_micros("event_us").alias("event_time")))
+                   .foreachBatch(lambda batch, batch_id: write_batch(batch, f"{out_dir}/failures", batch_id)),
+                   state_partitions=spark.sparkContext.defaultParallelism)
+    found = read_batches(spark, f"{out_dir}/failures", FAILURE_COLUMNS)
+    return incidents_by_window(keep_first(found, ["run_id"], [F.col("polled_at").asc(), F.col("event_time").asc()]))
 
 
 REORDER_COLUMNS = ("movement_id bigint, item_id bigint, sku string, supplier string, new_stock int, "

@@ -104,6 +104,20 @@ def test_a_run_counts_in_the_window_of_its_first_failed_entry(spark, workdir):
     assert land([poll(4, ("a", "10:40")), poll(1, ("b", "09:50"))], "two") == {"09:30": ["a", "b"]}
 
 
+def test_small_state_is_kept_in_few_partitions(spark, workdir):
+    _land(Lakehouse(spark, scale_dir("sf0.001")).raw("run_payloads").limit(5), os.path.join(workdir, "landing"), "one")
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, "32")
+    try:
+        monitors.run_incidents_stream(spark, os.path.join(workdir, "landing"), os.path.join(workdir, "out"), os.path.join(workdir, "ckpt"))
+        assert spark.conf.get(key) == "32"
+    finally:
+        spark.conf.set(key, usual)
+    kept = [name for name in os.listdir(os.path.join(workdir, "ckpt", "state", "0")) if name.isdigit()]
+    assert 0 < len(kept) <= spark.sparkContext.defaultParallelism
+
+
 def test_reorder_stream_restart_repeats_nothing(spark, workdir):
     lh = Lakehouse(spark, scale_dir("sf0.001"))
     moves, items = lh.raw("stock_movements"), lh.raw("inventory")
