@@ -31,13 +31,18 @@ def read_inferred_csv(spark: SparkSession, path: str, date_cols: tuple[str, ...]
                            for c in date_cols})
 
 
+# In a local or mounted folder, Hadoop's usual file system adds a checksum file to each file and starts further
+# processes to set the permissions of both, which counts where files are many. Other stores are not affected.
+PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 def write_csv(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Delimited text with a header, values exactly as given.
 
     Spark trims values by default when writing and writes null and empty text
     alike; here nothing is trimmed and null is written as ``\\N``.
     """
-    writer = (df.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL)
+    writer = (df.write.mode("overwrite").options(**PLAIN_LOCAL_FILES).option("header", True).option("nullValue", CSV_NULL)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

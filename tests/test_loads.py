@@ -86,6 +86,13 @@ def test_ingest_copies_every_row_per_file(spark, workdir):
     assert ordered.exceptAll(raw).count() == 0 and raw.exceptAll(ordered).count() == 0
 
 
+def test_ingest_writes_one_file_for_each_delivered_file(spark, workdir):
+    raw = Lakehouse(spark, scale_dir("sf0.001")).raw("raw_sales").where("landed_at < '2023-03-01'")
+    delivered = {r.source_file: r.rows_copied for r in load_jobs.ingest_raw(spark, raw, os.path.join(workdir, "raw")).collect()}
+    written = [name for folder, _, names in os.walk(os.path.join(workdir, "raw")) for name in names if name != "_SUCCESS"]
+    assert len(written) == len(delivered) > 1 and all(name.endswith(".csv") for name in written)
+
+
 def test_validation_rules(spark):
     t = dt.datetime(2024, 1, 1)
     rows = [("O1", "2024-02-30", None, "", "P1", None, None, None, "0", None, "1.01", "-1", None,
