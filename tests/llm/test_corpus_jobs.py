@@ -77,6 +77,30 @@ def test_dense_runs():
     assert runs("0111110111110000000111110", 6) == [(1, 12, 10)] and runs("", 1) == runs("000", 1) == []
 
 
+def test_no_dense_stretch_is_left_out():
+    rng, least = np.random.default_rng(5), 12
+    for _ in range(150):
+        held = np.repeat(rng.random(30) < 0.75, rng.integers(1, 6, 30))
+        found, total = passages.dense_runs(held, 80, least), np.concatenate([[0], np.cumsum(held)])
+        assert all(end - start >= least and matched >= 0.8 * (end - start) for start, end, matched in found)
+        assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
+        places = np.flatnonzero(held)
+        for i in places:
+            for j in places[places >= i + least - 1] + 1:
+                if total[j] - total[i] >= 0.8 * (j - i):
+                    assert any(start < j and i < end for start, end, _ in found)
+
+
+def test_a_changed_word_near_the_end_hides_no_passage(spark):
+    rng, texts = random.Random(23), []
+    text = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    for _ in range(20):
+        passage = text(60)
+        texts += [" ".join([*text(20), *part, *text(20)]) for part in (passage, [*passage[:40], "changed", *passage[41:]])]
+    got = passages.repeated_passages(make_documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.first_doc_id, r.shared) for r in got) == [(d, 20, 80, d - 1, 51) for d in range(2, 41, 2)]
+
+
 def plain_secrets(text: str | None) -> list[tuple[int, int, int]]:
     out = []
     for rank, rule in enumerate(secrets.RULES):
