@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,13 +55,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                   max_records_per_file: int = 5_000_000) -> None:
     """Overwrite Snappy Parquet, optionally laid out in partition folders.
 
-    Partitioned output is range-partitioned on the partition columns and a hash of
-    the row, so each task writes a few folders and a large partition value is split
-    over several tasks and files instead of one.
+    Rows of one partition folder are dealt out to a few tasks that follow each other, so each
+    task writes a few folders and a large one is split over several files. Ranges would balance
+    tasks as well, but finding them computes all rows once more.
     """
     if partition_by:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *partition_by, F.xxhash64(*df.columns))
+        share = F.pmod(F.xxhash64(*df.columns), F.lit(math.ceil(math.sqrt(n))))
+        df = df.repartitionById(n, F.pmod(F.xxhash64(*partition_by) % n + share, F.lit(n)).cast("int"))
     writer = (df.write.mode("overwrite").option("compression", "snappy")
               .option("maxRecordsPerFile", max_records_per_file))
     if partition_by:

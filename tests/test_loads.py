@@ -167,6 +167,19 @@ def test_one_month_is_written_by_several_tasks(spark, workdir):
     assert files.read_partition(spark, f"{workdir}/months", {"year": 2024, "month": 3}).count() == 4000
 
 
+def test_a_partitioned_write_computes_each_row_once(spark, workdir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(4000).selectExpr("id", "id % 12 AS month").mapInArrow(count, "id long, month long")
+    files.write_parquet(rows, f"{workdir}/months", partition_by=("month",))
+    assert seen.value == 4000 == spark.read.parquet(f"{workdir}/months").count()
+
+
 def test_inferred_csv_parses_named_dates(spark, workdir):
     spark.createDataFrame([("2024-02-29", 1), ("2024-02-30", 2)], "day string, n int").write.option("header", True).csv(f"{workdir}/csv")
     got = files.read_inferred_csv(spark, f"{workdir}/csv", ("day",)).orderBy("n").collect()
